@@ -235,10 +235,19 @@ def header_sections(headers: DataFrame, index: CodeIndex, settings: DocumentSett
     )
 
 
-# Sort order of a claim's items: line number (NULL last), then the other item columns.
+# Sort order of a claim's items: line number, then the other item columns, NULL last.
 _ITEM_ORDER = [S.STATUS, S.CREATED, S.UPDATED, *S.ITEM_FACTS]
 
 
+def nulls_last(columns: list[str], source=F.col) -> list[Column]:
+    """Struct fields that sort each column ascending with NULL after every value."""
+    fields = []
+    for c in columns:
+        fields.append(source(c).isNull().alias(f"_null_{c}"))
+        fields.append(source(c).alias(c))
+    return fields
+
+
 def nested_items(items: DataFrame, index: CodeIndex) -> DataFrame:
     """Per claim key, its distinct item rows (exact repeats once) as one list sorted by
     line number, NULL last, then by the remaining columns; care types are decoded first."""
@@ -247,9 +256,7 @@ def nested_items(items: DataFrame, index: CodeIndex) -> DataFrame:
         if c not in labeled.columns:
             labeled = labeled.withColumn(c, F.lit(None).cast("string"))
     entry = F.struct(
-        F.col(S.LINE_NUMBER).isNull().alias("_nulls_last"),
-        F.col(S.LINE_NUMBER).alias(S.LINE_NUMBER),
-        *[F.col(c) for c in _ITEM_ORDER],
+        *nulls_last([S.LINE_NUMBER, *_ITEM_ORDER]),
         F.col(label_col("TIPO_ATENDIMENTO")).alias("label"),
     )
     return labeled.groupBy(S.CLAIM_KEY).agg(F.array_sort(F.collect_set(entry)).alias("_items"))
@@ -337,12 +344,7 @@ def nest_items(items: DataFrame) -> DataFrame:
     ordered by line number (NULL last) then the struct fields; item_count its length."""
     keyed = items.where(F.col(S.CLAIM_KEY).isNotNull())
     rest = [c for c in keyed.columns if c not in (S.CLAIM_KEY, S.LINE_NUMBER, *ITEM_STRUCT_FIELDS)]
-    entry = F.struct(
-        F.col(S.LINE_NUMBER).isNull().alias("_nulls_last"),
-        F.col(S.LINE_NUMBER),
-        *[F.col(c) for c in ITEM_STRUCT_FIELDS],
-        *[F.col(c) for c in rest],
-    )
+    entry = F.struct(*nulls_last([S.LINE_NUMBER, *ITEM_STRUCT_FIELDS, *rest]))
     grouped = keyed.groupBy(S.CLAIM_KEY).agg(F.array_sort(F.collect_set(entry)).alias("_sorted"))
     as_items = F.transform(
         F.col("_sorted"),
@@ -368,11 +370,7 @@ def attach_items(headers: DataFrame, nested: DataFrame) -> DataFrame:
 def item_sequence(items: DataFrame) -> DataFrame:
     """Each distinct item row numbered 1..n within its claim, in line-number order."""
     keyed = items.where(F.col(S.CLAIM_KEY).isNotNull())
-    entry = F.struct(
-        F.col(S.LINE_NUMBER).isNull().alias("_nulls_last"),
-        F.col(S.LINE_NUMBER),
-        *[F.col(c) for c in _ITEM_ORDER],
-    )
+    entry = F.struct(*nulls_last([S.LINE_NUMBER, *_ITEM_ORDER]))
     grouped = keyed.groupBy(S.CLAIM_KEY).agg(F.array_sort(F.collect_set(entry)).alias("_sorted"))
     exploded = grouped.select(S.CLAIM_KEY, F.posexplode("_sorted").alias("pos", "x"))
     return exploded.select(

@@ -26,7 +26,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
 
     The batch must be unique on keys. A NULL key part never matches, so such target
     rows are kept as they are."""
-    untouched = target.join(batch.select(*keys), list(keys), "left_anti")
+    untouched = target.join(batch.select(*keys), list(keys), "left_anti").select(*target.columns)
     return untouched.unionByName(batch.select(*target.columns))
 
 
@@ -113,7 +113,7 @@ def reopen_headers(headers: DataFrame, view: DataFrame, reopen: DataFrame, run_t
         )
     )
     kept = headers.join(reopen, S.CLAIM_KEY, "left_anti")
-    return kept.unionByName(fresh)
+    return kept.unionByName(fresh).select(*headers.columns)
 
 
 def upsert_headers(headers: DataFrame, view: DataFrame, run_ts: datetime) -> DataFrame:
@@ -147,7 +147,7 @@ def upsert_items(items: DataFrame, view: DataFrame, run_ts: datetime) -> DataFra
         )
     )
     untouched = items.join(view.select(*S.LINE_KEY), S.LINE_KEY, "left_anti")
-    return untouched.unionByName(kept).unionByName(fresh)
+    return untouched.unionByName(kept).unionByName(fresh).select(*items.columns)
 
 
 def reopen_items(items: DataFrame, reopen: DataFrame, run_ts: datetime) -> DataFrame:
