@@ -55,7 +55,7 @@ class Layers:
 
     def exists(self, table: str) -> bool:
         layer = self.TABLES[table][0]
-        return self.spark.catalog.tableExists(table, self.databases[layer])
+        return self.spark.catalog.tableExists(f"`{self.databases[layer]}`.`{table}`")
 
     def _new_folder(self, table: str) -> str:
         return f"{self.root}/{self.TABLES[table][0]}/{table}/v-{uuid.uuid4().hex}"
