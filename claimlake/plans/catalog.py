@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from claimlake import schema as S
 from claimlake.functions.jsonout import leaf, to_json_text
-from claimlake.functions.text import day_first, parse_clock, payor_prefix
+from claimlake.functions.text import day_first, instant, parse_clock, payor_prefix
 from claimlake.operators import codes as C
 from claimlake.operators import documents as D
 from claimlake.operators import merge as M
