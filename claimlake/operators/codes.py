@@ -44,6 +44,17 @@ ALL_LOOKUPS = HEADER_LOOKUPS + ITEM_LOOKUPS
 
 # Largest code table that is broadcast to every task.
 CODE_TABLE_ROW_LIMIT = 200_000
+# Largest code table that is kept as a local relation in the plan.
+LOCAL_ROW_LIMIT = 20_000
+_SEP = "\u0000"
+
+
+def _inline_table(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:
+    """A small table held in the plan itself, evaluated in the JVM."""
+    if not rows:
+        return spark.createDataFrame([], ", ".join(f"{n} string" for n in names))
+    entries = F.array(*[F.struct(*[F.lit(v).cast("string").alias(n) for v, n in zip(row, names)]) for row in rows])
+    return spark.range(1).select(F.inline(entries))
 
 
 def label_col(column: str) -> str:
@@ -51,11 +62,29 @@ def label_col(column: str) -> str:
 
 
 class CodeIndex:
-    """Code tables unique on (domain, code), with the broadcast decision made once."""
-
-    def __init__(self, codes: DataFrame, row_limit: int = CODE_TABLE_ROW_LIMIT):
-        self.df = codes.select("domain", "code", "display").dropDuplicates(["domain", "code"])
-        self.small = bounded(self.df, row_limit)
+    """Code tables unique on (domain, code), with the join strategy chosen once.
+
+    Code tables are configuration: a few hundred entries that do not grow with claim
+    volume. An index of at most LOCAL_ROW_LIMIT entries (read with a bounded limit,
+    never the whole table) is kept as a local relation, so every lookup is a broadcast
+    hash join whose build side needs no shuffle or scan. A larger index is broadcast
+    once its size is proven under CODE_TABLE_ROW_LIMIT, and joined without a hint
+    beyond that."""
+
+    def __init__(self, codes: DataFrame, row_limit: int = CODE_TABLE_ROW_LIMIT, local_limit: int = LOCAL_ROW_LIMIT):
+        unique = codes.select("domain", "code", "display").dropDuplicates(["domain", "code"])
+        head = unique.limit(local_limit + 1).collect()
+        self.keyed = None
+        if len(head) <= local_limit:
+            spark = codes.sparkSession
+            self.df = _inline_table(spark, [(r["domain"], r["code"], r["display"]) for r in head], ["domain", "code", "display"])
+            self.keyed = _inline_table(
+                spark, [(r["domain"] + _SEP + r["code"], r["display"]) for r in head], ["_entry", "_display"]
+            )
+            self.small = True
+        else:
+            self.df = unique
+            self.small = bounded(unique, row_limit)
 
     def side(self, frame: DataFrame) -> DataFrame:
         return F.broadcast(frame) if self.small else frame
@@ -69,7 +98,20 @@ class CodeIndex:
 
 def add_labels(df: DataFrame, index: CodeIndex, lookups: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Append label__<column> for each lookup: the display of the cleaned-up code, or NULL
-    when the code is unknown or NULL. Raw columns are left as they are."""
+    when the code is unknown or NULL. Raw columns are left as they are.
+
+    With a local index every lookup probes the same broadcast relation on one combined
+    (domain, code) key, so Spark broadcasts it once and reuses it for all columns."""
+    if index.keyed is not None:
+        columns = list(df.columns)
+        for i, (column, domain, cleanup) in enumerate(lookups):
+            side = F.broadcast(index.keyed).alias(f"_codes{i}")
+            probe = F.concat(F.lit(domain + _SEP), lookup_key(df[column], cleanup))
+            df = df.alias("_row").join(side, probe == F.col(f"_codes{i}._entry"), "left").select(
+                *[F.col(f"_row.`{c}`") for c in columns], F.col(f"_codes{i}._display").alias(label_col(column))
+            )
+            columns.append(label_col(column))
+        return df
     for i, (column, domain, cleanup) in enumerate(lookups):
         key_name = f"_code{i}"
         side = index.domain(domain, key_name, label_col(column))
