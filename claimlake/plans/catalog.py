@@ -170,6 +170,35 @@ def audit_append(spark: SparkSession, folder: str) -> DataFrame:
     return layers.read("ingest_log")
 
 
+def create_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Create both databases and all layer tables from the inputs; list each table's rows."""
+    inp = Inputs(spark, folder)
+    layers = inp.layers("create", "bronze_lines", "ingest_log", "silver_header", "silver_item")
+    counts = [
+        layers.read(t).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(layers.databases[layers.TABLES[t][0]]).alias("database"), F.lit(t).alias("table_name"), "row_count"
+        )
+        for t in layers.TABLES
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out.checkpoint()
+
+
+def drop_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the layers from the inputs and their views, drop them again, and list which
+    of the objects still exist (none should)."""
+    inp = Inputs(spark, folder)
+    layers = inp.layers("drop", "bronze_lines", "silver_header", "silver_item")
+    layers.register_views()
+    names = list(layers.TABLES) + list(layers.VIEWS)
+    before = {n: spark.catalog.tableExists(layers.name(n).replace("`", "")) for n in names}
+    layers.drop()
+    after = [(n, before[n], spark.catalog.tableExists(layers.name(n).replace("`", ""))) for n in names]
+    return spark.createDataFrame(after, "object_name string, existed boolean, exists_now boolean")
+
+
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The silver header table as stored, read through the catalog."""
     layers = Inputs(spark, folder).layers("scan", "silver_header")
@@ -180,7 +209,7 @@ def register_views(spark: SparkSession, folder: str) -> DataFrame:
     """Register the bronze projections as views and count what each returns."""
     inp = Inputs(spark, folder)
     layers = inp.layers("views", "bronze_lines")
-    inp.claim_lines.createOrReplaceTempView("landing_batch")
+    X.extract_incremental(inp.claim_lines, incremental_mark(inp), RUN_TS).createOrReplaceTempView("landing_batch")
     counts = [
         spark.table(layers.name(v)).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(v).alias("view_name"), "row_count")
         for v in layers.register_views()
