@@ -50,11 +50,8 @@ _SEP = "\u0000"
 
 
 def _inline_table(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:
-    """A small table held in the plan itself, evaluated in the JVM."""
-    if not rows:
-        return spark.createDataFrame([], ", ".join(f"{n} string" for n in names))
-    entries = F.array(*[F.struct(*[F.lit(v).cast("string").alias(n) for v, n in zip(row, names)]) for row in rows])
-    return spark.range(1).select(F.inline(entries))
+    """A small table built from rows already read on the driver."""
+    return spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
 
 
 def label_col(column: str) -> str:
@@ -105,13 +102,10 @@ def add_labels(df: DataFrame, index: CodeIndex, lookups: Sequence[tuple[str, str
     if index.keyed is not None:
         columns = list(df.columns)
         for i, (column, domain, cleanup) in enumerate(lookups):
-            side = F.broadcast(index.keyed).alias(f"_codes{i}")
-            probe = F.concat(F.lit(domain + _SEP), lookup_key(df[column], cleanup))
-            df = df.alias("_row").join(side, probe == F.col(f"_codes{i}._entry"), "left").select(
-                *[F.col(f"_row.`{c}`") for c in columns], F.col(f"_codes{i}._display").alias(label_col(column))
-            )
-            columns.append(label_col(column))
-        return df
+            side = F.broadcast(index.keyed.toDF(f"_entry{i}", label_col(column)))
+            probe = F.concat(F.lit(domain + _SEP), lookup_key(F.col(column), cleanup))
+            df = df.join(side, probe == F.col(f"_entry{i}"), "left")
+        return df.select(*columns, *[label_col(c) for c, _, _ in lookups])
     for i, (column, domain, cleanup) in enumerate(lookups):
         key_name = f"_code{i}"
         side = index.domain(domain, key_name, label_col(column))
