@@ -9,6 +9,7 @@ the same bronze changes nothing.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -33,16 +34,20 @@ def promoted(bronze: DataFrame, headers: DataFrame, items: DataFrame, run_ts: da
 def promote_to_silver(layers: Layers, run_ts: datetime) -> int:
     """Run a promotion on the layers; returns the number of reopened claims.
 
-    The reopened keys are written first, so both silver tables are derived from one
-    fixed set, and the two new versions are switched in together."""
+    The header and item views are reduced from bronze once and written beside the
+    tables, and so are the reopened keys; both silver tables are then derived from these
+    fixed inputs, and their two new versions are switched in together."""
+    spark = layers.spark
+    work = f"{layers.root}/promotions/{run_ts:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     bronze = layers.read("bronze_lines")
+    header_view(bronze).write.parquet(f"{work}/header_view")
+    item_view(bronze).write.parquet(f"{work}/item_view")
+    hv = spark.read.parquet(f"{work}/header_view")
+    iv = spark.read.parquet(f"{work}/item_view")
     headers = layers.read("silver_header")
     items = layers.read("silver_item")
-    hv = header_view(bronze)
-    iv = item_view(bronze)
-    marks = f"{layers.root}/promotions/{run_ts:%Y%m%dT%H%M%S%f}"
-    reopen_changed_claims(hv, iv, headers, items).write.mode("overwrite").parquet(marks)
-    reopened = layers.spark.read.parquet(marks)
+    reopen_changed_claims(hv, iv, headers, items).write.parquet(f"{work}/reopened")
+    reopened = spark.read.parquet(f"{work}/reopened")
     keys = reopened.select(S.CLAIM_KEY)
     layers.replace(
         {
