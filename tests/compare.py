@@ -42,12 +42,12 @@ def norm(value, column: str):
         return int(value) if value == value.to_integral_value() else float(value)
     if isinstance(value, bool):
         return value
+    if hasattr(value, "asDict"):
+        return tuple((k, norm(v, column)) for k, v in value.asDict().items())
     if isinstance(value, (list, tuple)):
         return tuple(norm(v, column) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, norm(v, column)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return tuple((k, norm(v, column)) for k, v in value.asDict().items())
+        return tuple((k, norm(v, column)) for k, v in value.items())
     return value
 
 
