@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from claimlake import schema as S
 from claimlake.functions.text import service_time_error
 from claimlake.operators.projections import clock_text, run_clock
+from claimlake.session import broadcast_if_bounded
 
 
 def with_key_flag(df: DataFrame, keys: DataFrame, flag: str = "_listed") -> DataFrame:
@@ -126,7 +127,11 @@ def reexport_claims(headers: DataFrame, items: DataFrame, cards: DataFrame, run_
     """Reopen the claims of the listed member cards: their Processed or Failed headers go
     back to Pending with a new reopenedAt, and all their items to Pending."""
     listed = cards.select(S.MEMBER_CARD).where(F.col(S.MEMBER_CARD).isNotNull()).distinct()
-    keys = headers.where(F.col(S.CLAIM_KEY).isNotNull()).join(listed, S.MEMBER_CARD, "left_semi").select(S.CLAIM_KEY)
+    keys = (
+        headers.where(F.col(S.CLAIM_KEY).isNotNull())
+        .join(broadcast_if_bounded(listed), S.MEMBER_CARD, "left_semi")
+        .select(S.CLAIM_KEY)
+    )
     h = with_key_flag(headers, keys)
     hit = F.coalesce(F.col("_listed") & F.col(S.STATUS).isin(S.PROCESSED, S.FAILED), F.lit(False))
     new_headers = set_status(h, hit, S.PENDING, run_ts, reopen=True).drop("_listed")

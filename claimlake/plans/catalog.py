@@ -36,7 +36,7 @@ from claimlake.operators.reduce import claim_representative, current_headers, re
 from claimlake.plans.export import ExportSettings, claim_outcomes, export_summary, export_to_queue
 from claimlake.plans.ingest import IngestSettings, backfill_catch_up, ingest_incremental, ingest_keys, quarantine_null_keys
 from claimlake.plans.promote import promote_to_silver, promoted
-from claimlake.session import new_workspace, use_utc
+from claimlake.session import broadcast_if_bounded, new_workspace, use_utc
 from claimlake.sources import extract as X
 from claimlake.sources import runlog as L
 from claimlake.sources.layers import Layers
@@ -406,7 +406,7 @@ def member_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Current documents of the claims of the members on the key lists."""
     inp = Inputs(spark, folder)
     cards = inp.member_keys.select(S.MEMBER_CARD).distinct()
-    headers = current_headers(inp.silver_header).join(cards, S.MEMBER_CARD, "left_semi")
+    headers = current_headers(inp.silver_header).join(broadcast_if_bounded(cards), S.MEMBER_CARD, "left_semi")
     docs = D.claim_documents(headers, inp.silver_item, inp.codes(), DOCS)
     return docs.select(S.CLAIM_KEY, "document")
 

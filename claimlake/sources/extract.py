@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimlake import schema as S
 from claimlake.functions.text import instant, parse_whole_clock, silver_text, utc
-from claimlake.session import broadcast_if_bounded
+from claimlake.session import broadcast_if_bounded, shared_folder
 
 
 def conform_lines(df: DataFrame) -> DataFrame:
@@ -119,6 +119,7 @@ def number_sorted(sorted_df: DataFrame, name: str) -> DataFrame:
     shared checkpoint folder so both passes see one fixed order; one small aggregate gives
     each partition's row count, and a running sum over those counts (one row per partition)
     gives each partition's offset. No task ever holds more than its own partition."""
+    shared_folder(sorted_df.sparkSession)
     fixed = sorted_df.withColumn("_part", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id()
     ).checkpoint()
