@@ -70,7 +70,27 @@ def deliver_to_outbox(spark: SparkSession, records: DataFrame, path: str) -> Non
     fresh.select(*S.outbox_schema().fieldNames()).write.mode("append").partitionBy("batchId").parquet(path)
 
 
-def deliver_to_store(records: DataFrame, fmt: str, options: dict[str, str]) -> None:
-    """Insert records into an external document store through its Spark connector, one
-    document per message; the connector decides how inserts are batched per task."""
-    records.write.format(fmt).options(**options).mode("append").save()
+def store_documents(records: DataFrame) -> DataFrame:
+    """Queue records as store documents: the message id as `_id`, the claim document as a
+    nested value (parsed from its JSON text), and the envelope fields."""
+    return records.select(
+        F.col("messageId").alias("_id"),
+        "batchId",
+        "fileName",
+        "createdSource",
+        F.parse_json(F.col("jsonObject")).alias("jsonObject"),
+        "retries",
+        "status",
+        "additionalInfo",
+        "dateCreated",
+        "lastUpdated",
+    )
+
+
+def deliver_to_store(records: DataFrame, fmt: str, options: dict[str, str], delivered: DataFrame | None = None) -> None:
+    """Insert records into an external document store through a Spark data source, one
+    document per message, from the executors. Messages whose id is among `delivered`
+    (ids the store already holds) are skipped, so a replay inserts nothing twice."""
+    if delivered is not None:
+        records = records.join(delivered.select(F.col("_id").alias("messageId")), "messageId", "left_anti")
+    store_documents(records).write.format(fmt).options(**options).mode("append").save()

@@ -23,7 +23,7 @@ from claimlake.operators import documents as D
 from claimlake.operators import merge as M
 from claimlake.operators import reports as R
 from claimlake.operators import status as ST
-from claimlake.operators.outbox import new_batch_id, queue_envelope, read_outbox
+from claimlake.operators.outbox import deliver_to_store, new_batch_id, queue_envelope, read_outbox
 from claimlake.operators.projections import (
     header_view,
     item_view,
@@ -503,6 +503,20 @@ def export_to_queue_q(spark: SparkSession, folder: str) -> DataFrame:
     return read_outbox(spark, layers.outbox_path)
 
 
+def queue_delivery_external(spark: SparkSession, folder: str) -> DataFrame:
+    """Export once, then deliver the outbox to a document store through a Spark data
+    source (a JSON-lines store in the workspace here), twice; the store is read back and
+    holds every message once."""
+    inp = Inputs(spark, folder)
+    layers = inp.layers("store", "silver_header", "silver_item")
+    export_to_queue(layers, inp.code_tables, EXPORT)
+    store = f"{layers.root}/document_store"
+    outbox = read_outbox(spark, layers.outbox_path)
+    deliver_to_store(outbox, "json", {"path": store})
+    deliver_to_store(outbox, "json", {"path": store}, spark.read.json(store).select("_id"))
+    return spark.read.json(store)
+
+
 def export_summary_q(spark: SparkSession, folder: str) -> DataFrame:
     """Processed and failed claims of one export run."""
     inp = Inputs(spark, folder)
