@@ -5,6 +5,11 @@ therefore computed as the table's next state, written to a new folder beside the
 old one, and the table is pointed at it with `ALTER TABLE ... SET LOCATION`. Plans
 that are still reading keep reading the old folder, which is never overwritten, and
 a job that dies before the pointer moves leaves the table as it was.
+
+The claim tables are bucketed by claim key (`CLUSTERED BY ... INTO n BUCKETS`) and
+every version is written with the same bucketing, so grouping a claim's rows and
+joining headers, items and lines on the claim key read co-located buckets instead of
+shuffling the tables again.
 """
 
 from __future__ import annotations
@@ -35,15 +40,20 @@ class Layers:
         "silver_item": ("silver", S.item_schema),
         "claim_documents": ("silver", S.document_schema),
     }
+    # Tables bucketed by claim key; the others are plain append tables.
+    BUCKETED = {"bronze_lines", "silver_header", "silver_item", "claim_documents"}
     VIEWS = {
         "header_view": ("bronze", "bronze_lines", [S.CLAIM_KEY, *S.HEADER_FACTS]),
         "item_view": ("bronze", "bronze_lines", S.ITEM_PROJECTION),
     }
 
-    def __init__(self, spark: SparkSession, root: str, bronze_db: str = "bronze", silver_db: str = "silver"):
+    def __init__(
+        self, spark: SparkSession, root: str, bronze_db: str = "bronze", silver_db: str = "silver", buckets: int = 16
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.databases = {"bronze": bronze_db, "silver": silver_db}
+        self.buckets = buckets
 
     @property
     def outbox_path(self) -> str:
@@ -69,20 +79,42 @@ class Layers:
             if self.exists(table):
                 continue
             content = tables.get(table)
-            if content is None:
-                content = self.spark.createDataFrame([], schema())
             folder = self._new_folder(table)
-            content.select(*schema().fieldNames()).write.parquet(folder)
-            self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{folder}'")
+            if content is None:
+                self.spark.createDataFrame([], schema()).write.parquet(folder)
+            else:
+                self._write(table, content, folder)
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema().fields)
+            layout = (
+                f"CLUSTERED BY (`{S.CLAIM_KEY}`) SORTED BY (`{S.CLAIM_KEY}`) INTO {self.buckets} BUCKETS "
+                if table in self.BUCKETED
+                else ""
+            )
+            self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet {layout}LOCATION '{folder}'")
         create_outbox(self.spark, self.outbox_path)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def _write(self, table: str, content: DataFrame, folder: str) -> None:
+        rows = content.select(*self.TABLES[table][1]().fieldNames())
+        if table not in self.BUCKETED:
+            rows.write.parquet(folder)
+            return
+        staging = f"`{self.databases[self.TABLES[table][0]]}`.`_stage_{uuid.uuid4().hex}`"
+        (
+            rows.write.format("parquet")
+            .bucketBy(self.buckets, S.CLAIM_KEY)
+            .sortBy(S.CLAIM_KEY)
+            .option("path", folder)
+            .saveAsTable(staging)
+        )
+        self.spark.sql(f"DROP TABLE {staging}")
+
     def stage(self, table: str, content: DataFrame) -> str:
         """Write the table's next state to a new folder and return it; the table is unchanged."""
         folder = self._new_folder(table)
-        content.select(*self.TABLES[table][1]().fieldNames()).write.parquet(folder)
+        self._write(table, content, folder)
         return folder
 
     def commit(self, folders: Mapping[str, str]) -> None:
