@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimlake import schema as S
 from claimlake.functions.jsonout import coding, leaf, to_json_text
-from claimlake.functions.text import day_first, has_fraction, parse_clock, parse_whole_clock, payor_prefix
+from claimlake.functions.text import day_first, parse_clock, parse_whole_clock, payor_prefix
 from claimlake.operators.codes import (
     FORM_NUMBER_SLOT,
     HEADER_LOOKUPS,

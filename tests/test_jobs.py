@@ -11,6 +11,7 @@ from conftest import data
 from pyspark.sql import functions as F
 
 from claimlake import schema as S
+from claimlake.functions.text import instant
 from claimlake.operators import status as ST
 from claimlake.operators.merge import upsert_landing
 from claimlake.operators.outbox import read_outbox
@@ -72,7 +73,7 @@ def test_second_ingest_changes_nothing(spark):
     assert second.outcome == "empty" and second.count == 0
     assert rows(layers.read("bronze_lines")) == after_first
     second_row = layers.read("ingest_log").where(
-        (F.col("mode") == "incremental") & (F.col("queryStartDate") == K.instant(K.RUN_TS))
+        (F.col("mode") == "incremental") & (F.col("queryStartDate") == instant(K.RUN_TS))
     ).collect()
     assert [(r["outcome"], r["data_count"]) for r in second_row] == [("empty", 0)]
 
