@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake import schema as S
+from claimlake.sources.extract import number_within
 from claimlake.functions.jsonout import coding, leaf, to_json_text
 from claimlake.functions.text import day_first, parse_clock, parse_whole_clock, payor_prefix
 from claimlake.operators.codes import (
@@ -368,14 +369,10 @@ def attach_items(headers: DataFrame, nested: DataFrame) -> DataFrame:
 
 
 def item_sequence(items: DataFrame) -> DataFrame:
-    """Each distinct item row numbered 1..n within its claim, in line-number order."""
-    keyed = items.where(F.col(S.CLAIM_KEY).isNotNull())
-    entry = F.struct(*nulls_last([S.LINE_NUMBER, *_ITEM_ORDER]))
-    grouped = keyed.groupBy(S.CLAIM_KEY).agg(F.array_sort(F.collect_set(entry)).alias("_sorted"))
-    exploded = grouped.select(S.CLAIM_KEY, F.posexplode("_sorted").alias("pos", "x"))
-    return exploded.select(
-        S.CLAIM_KEY,
-        F.col("x").getField(S.LINE_NUMBER).alias(S.LINE_NUMBER),
-        F.col("x").getField("CD_SERVICO").alias("CD_SERVICO"),
-        (F.col("pos") + 1).cast("int").alias("sequence"),
-    )
+    """Each distinct item row numbered 1..n within its claim, in line-number order (NULL
+    last), then by the other item columns (NULL last). The numbering never gathers a
+    claim's rows into one task, so a claim with very many lines is spread over many."""
+    keyed = items.where(F.col(S.CLAIM_KEY).isNotNull()).dropDuplicates()
+    order = [F.col(c).asc_nulls_last() for c in [S.LINE_NUMBER, *_ITEM_ORDER]]
+    numbered = number_within(keyed, [S.CLAIM_KEY], order, "sequence")
+    return numbered.select(S.CLAIM_KEY, S.LINE_NUMBER, "CD_SERVICO", "sequence")

@@ -135,6 +135,32 @@ def number_sorted(sorted_df: DataFrame, name: str) -> DataFrame:
     )
 
 
+def number_within(df: DataFrame, keys: list[str], order: list, name: str) -> DataFrame:
+    """Number each key's rows 1..n in the given order, without gathering a key's rows.
+
+    Rows are range-partitioned on (keys, order), so a key with very many rows spans many
+    tasks. The sorted rows are checkpointed; one aggregate counts each key's rows per
+    partition, a running sum over those counts (one row per key and partition it spans)
+    gives each piece its offset, and a join on (keys, partition) adds it back."""
+    shared_folder(df.sparkSession)
+    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    fixed = (
+        df.orderBy(*sort)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    pieces = fixed.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(*keys, "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    left = fixed.alias("l")
+    right = offsets.alias("r")
+    cond = [F.col(f"l.`{k}`").eqNullSafe(F.col(f"r.`{k}`")) for k in keys] + [F.col("l._part") == F.col("r._part")]
+    joined = left.join(right, cond)
+    number = (F.col("r._offset") + F.col("l._pos") - F.col("r._first") + 1).cast("int").alias(name)
+    return joined.select(*[F.col(f"l.`{c}`") for c in df.columns], number)
+
+
 def render_as_text(lines: DataFrame) -> DataFrame:
     """Every column as text, the way an untyped extract delivers it."""
     return lines.select(*[silver_text(c).alias(c) for c in lines.columns])
