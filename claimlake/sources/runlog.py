@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimlake import schema as S
 from claimlake.functions.text import from_micros, instant, utc
+from claimlake.session import shared_folder
 
 INCREMENTAL = "incremental"
 BACKFILL = "backfill"
@@ -69,20 +70,28 @@ def coverage_gaps(log: DataFrame) -> DataFrame:
     """(mode, gap_start, gap_end): spans between a mode's earliest start and latest end that
     no good window covers. Overlapping or touching windows merge.
 
-    Windows are sorted within each mode and a running maximum of window ends finds where
-    coverage breaks; the run log grows by a few rows per run, not with claim volume."""
+    Windows are range-partitioned by (mode, start, end). Within one partition's slice a
+    running maximum of earlier ends gives each window's reach; the reach of all earlier
+    partitions comes from one small table of per-partition maxima. A gap opens where the
+    reach falls short of a window's start. No mode's whole log is gathered into one task."""
+    spark = log.sparkSession
+    shared_folder(spark)
     w = _good(log).where(F.col("mode").isin(*WINDOWED_MODES) & F.col("queryStartDate").isNotNull())
-    order = Window.partitionBy("mode").orderBy("queryStartDate", "queryEndDate")
-    running = Window.partitionBy("mode").orderBy("queryStartDate", "queryEndDate").rowsBetween(
-        Window.unboundedPreceding, -1
+    fixed = (
+        w.select("mode", "queryStartDate", "queryEndDate")
+        .orderBy("mode", "queryStartDate", "queryEndDate")
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint()
     )
-    covered = w.select(
-        "mode",
-        "queryStartDate",
-        "queryEndDate",
-        F.max("queryEndDate").over(running).alias("_reach"),
-        F.row_number().over(order).alias("_n"),
+    slice_before = Window.partitionBy("mode", "_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    parts_before = Window.partitionBy("mode").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = fixed.groupBy("mode", "_part").agg(F.max("queryEndDate").alias("_slice_reach")).select(
+        "mode", "_part", F.max("_slice_reach").over(parts_before).alias("_earlier_reach")
     )
-    return covered.where(F.col("_reach") < F.col("queryStartDate")).select(
-        "mode", F.col("_reach").alias("gap_start"), F.col("queryStartDate").alias("gap_end")
+    local = fixed.withColumn("_local_reach", F.max("queryEndDate").over(slice_before))
+    joined = local.join(earlier, ["mode", "_part"])
+    reach = F.greatest(F.col("_local_reach"), F.col("_earlier_reach"))
+    return joined.where(reach < F.col("queryStartDate")).select(
+        "mode", reach.alias("gap_start"), F.col("queryStartDate").alias("gap_end")
     )
