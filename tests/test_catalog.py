@@ -109,3 +109,56 @@ def test_queue_envelopes(spark):
     assert (r["fileName"], r["createdSource"], r["retries"], r["status"]) == ("temporary", "exchange", 0, "PENDING")
     assert r["additionalInfo"]["resourceType"] == "ExplanationOfBenefit"
     assert r["dateCreated"].replace(tzinfo=None) == RUN.replace(tzinfo=None)
+
+
+def test_export_documents_and_failures(spark):
+    import docref
+    from datetime import datetime
+
+    path = data("odd")
+    inp = K.Inputs(spark, path)
+    codes = {(r["domain"], r["code"]): r["display"] for r in inp.code_tables.collect()}
+
+    def as_pending(d):
+        d = dict(d)
+        if d["processStatus"] == "Processing":
+            d["processStatus"] = "Pending"
+        return d
+
+    def stamp(text):
+        if not text or not docref.CLOCK.match(text):
+            return (False, datetime.min, 0)
+        head, _, frac = text.partition(".")
+        return (True, datetime.strptime(head, "%Y-%m-%d %H:%M:%S"), int(frac.ljust(6, "0") or 0))
+
+    current = {}
+    for r in inp.silver_header.collect():
+        d = as_pending(r.asDict())
+        if d["CHAVE_NOTA"] is None:
+            continue
+        rank = (stamp(r["lastUpdated"]), tuple((d[c] is not None, d[c] or "") for c in d if c != "reopenedAt"))
+        if d["CHAVE_NOTA"] not in current or rank > current[d["CHAVE_NOTA"]][0]:
+            current[d["CHAVE_NOTA"]] = (rank, d)
+    claimed = {k: h for k, (_, h) in current.items() if h["processStatus"] == "Pending"}
+    items = {}
+    for r in inp.silver_item.collect():
+        d = as_pending(r.asDict())
+        if d["CHAVE_NOTA"] in claimed and d["processStatus"] == "Pending":
+            items.setdefault(d["CHAVE_NOTA"], []).append(d)
+
+    def bad(t):
+        return t is None or not docref.CLOCK.match(t) or docref.served(t) is None
+
+    failed = {k for k in claimed if any(bad(i["DT_ATENDIMENTO"]) for i in items.get(k, []))}
+    preview = {r["CHAVE_NOTA"]: r for r in K.export_preview(spark, path).collect()}
+    assert set(preview) == set(claimed)
+    assert {k for k, r in preview.items() if r["failed"]} == failed
+    outbox = K.export_to_queue_q(spark, path).collect()
+    by_claim = {json.loads(r["jsonObject"])["ExplanationOfBenefit"]["identifier"][0]["value"]["value"]: r for r in outbox}
+    assert set(by_claim) == set(claimed) - failed
+    for key, rec in by_claim.items():
+        # Claimed items as the tables hold them after the claim; their status and update
+        # time only order ties, and the document is the same as from their earlier state.
+        claimed_items = [dict(i, processStatus="Processing", lastUpdated="2024-02-01 12:00:00") for i in items.get(key, [])]
+        want = docref.document(claimed[key], claimed_items, codes, RUN, "Example")
+        assert ordered(rec["jsonObject"]) == ordered(json.dumps(want)), key
