@@ -34,8 +34,9 @@ STRICT_DROPPED_SLOTS = {3, 9, 12}
 @dataclass(frozen=True)
 class DocumentSettings:
     """Run clock, the insurer name written as identifier system, and strict parity, which
-    reproduces the legacy output: three supporting slots never emitted, and claims failing
-    on an unknown requester council or a service time that is not whole seconds."""
+    keeps the earlier document output that existing consumers may rely on: three
+    supporting slots never emitted, and claims failing on an unknown requester council or
+    a service time that is not whole seconds."""
 
     run_ts: datetime
     insurer_system: str
