@@ -38,6 +38,7 @@ SEED = [
     ("TIPO_TABELA", "22", "Procedures"),
 ]
 
+# A made-up claim (key, member card, practitioners) for the test.
 GOLDEN_HEADER = {
     "CHAVE_NOTA": "CLM-A", "COD_BENEFICIARIO": "09010000000000007", "CD_UNIMED_ORIGEM": "101",
     "CD_UNIMED_DESTINO": "901", "TP_GUIA": "2", "CD_CID": "J10", "TIPO_ACIDENTE": "9",

@@ -22,6 +22,7 @@ def brute_gaps(rows):
 
 
 def test_gaps_match_interval_merge(spark):
+    # A made-up run log: random windows, overlaps, gaps and outcomes.
     rng = random.Random(7)
     base = datetime(2023, 1, 1, tzinfo=timezone.utc)
     rows = []
