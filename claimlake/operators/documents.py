@@ -171,15 +171,13 @@ def _supporting_info(strict: bool) -> Column:
     return F.filter(F.array(*[c for _, c in entries]), lambda x: x.isNotNull())
 
 
-def header_sections(headers: DataFrame, index: CodeIndex, settings: DocumentSettings) -> DataFrame:
-    """Claim key plus every header-derived section as a nested column (items excluded)."""
-    decoded = add_labels(headers, index, HEADER_LOOKUPS)
+def _section_expressions(settings: DocumentSettings) -> dict[str, Column]:
     card = F.col(S.MEMBER_CARD)
     claim_type = F.struct(
         F.array(F.struct(F.lit(settings.insurer_system).alias("system"), F.lit("uc").alias("code"),
                          F.lit("Claim Id").alias("display"))).alias("coding")
     )
-    sections = {
+    return {
         "identifier": F.array(F.struct(claim_type.alias("type"), _value(F.col(S.CLAIM_KEY)).alias("value"))),
         "type": coding(F.col("TP_GUIA"), F.col("TP_GUIA")),
         "patient": F.struct(F.array(_ident(card)).alias("identifier")),
@@ -213,6 +211,24 @@ def header_sections(headers: DataFrame, index: CodeIndex, settings: DocumentSett
             )
         ),
     }
+
+
+# Section expressions are plain column expressions that depend only on the settings, so
+# they are built once per Spark application instead of once per query.
+_EXPRESSIONS: dict[tuple[str, DocumentSettings], dict[str, Column]] = {}
+
+
+def section_expressions(spark, settings: DocumentSettings) -> dict[str, Column]:
+    key = (spark.sparkContext.applicationId, settings)
+    if key not in _EXPRESSIONS:
+        _EXPRESSIONS[key] = _section_expressions(settings)
+    return _EXPRESSIONS[key]
+
+
+def header_sections(headers: DataFrame, index: CodeIndex, settings: DocumentSettings) -> DataFrame:
+    """Claim key plus every header-derived section as a nested column (items excluded)."""
+    decoded = add_labels(headers, index, HEADER_LOOKUPS)
+    sections = section_expressions(headers.sparkSession, settings)
     council_known = F.col(label_col("SG_CONSELHO_PROFISSIONAL_SOLICITANTE")).isNotNull()
     extra = [F.col(S.REOPENED)] if S.REOPENED in headers.columns else []
     return decoded.select(
