@@ -208,7 +208,7 @@ def _python_documents(spark, folder, strict=False):
     return {k: docref.document(h, items.get(k, []), codes, RUN, "Example", strict) for k, (_, h) in pick.items()}
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize("folder", ["odd", "sf0.001", "sf0.01"])
 def test_documents_match_plain_python(spark, folder):
     path = data(folder)
     expected = _python_documents(spark, path)
