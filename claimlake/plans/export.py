@@ -27,6 +27,9 @@ from claimlake.sources.layers import Layers
 
 @dataclass(frozen=True)
 class ExportSettings:
+    """Run clock, insurer name for claim identifiers, the queue feed name written as each
+    record's source, and whether documents keep the strict-parity output."""
+
     run_ts: datetime
     insurer_system: str
     feed: str
@@ -76,6 +79,9 @@ def claim_outcomes(headers: DataFrame, items: DataFrame, index: CodeIndex, setti
 
 @dataclass
 class ExportReport:
+    """One export run: its batch id, where its per-claim outcomes were written, and how
+    many claims were delivered and how many failed."""
+
     batch_id: str
     outcomes_path: str
     processed: int

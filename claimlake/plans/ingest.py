@@ -26,6 +26,9 @@ from claimlake.sources.runlog import BACKFILL, BACKFILL_STEP, INCREMENTAL, KEYS,
 
 @dataclass(frozen=True)
 class IngestSettings:
+    """Run clock (the end of every window), the start used before a mode has a mark, the
+    backfill slice length, and how many backfill slices one pass may merge."""
+
     run_ts: datetime
     initial_date: datetime = datetime(1995, 1, 1)
     backfill_step: timedelta = BACKFILL_STEP
@@ -35,6 +38,8 @@ class IngestSettings:
 
 @dataclass
 class RunReport:
+    """One logged extraction: mode, window, rows extracted and outcome."""
+
     mode: str
     lo: datetime | None
     hi: datetime | None
