@@ -58,3 +58,22 @@ def test_projection_reads_only_its_columns(spark):
 def test_code_lookups_are_broadcast(spark):
     text = plan(K.claim_document(spark, data("sf0.001")))
     assert text.count("BroadcastHashJoin") >= 18
+
+
+def _shuffles(df) -> int:
+    text = plan(df)
+    return sum(text.count(f"Exchange {kind}") for kind in ("hashpartitioning", "rangepartitioning", "SinglePartition"))
+
+
+def test_bucketed_layers_avoid_shuffles(spark):
+    from claimlake.operators.merge import reopen_changed_claims
+    from claimlake.operators.projections import header_view, item_view
+    from claimlake.plans.export import claim_outcomes
+
+    inp = K.Inputs(spark, data("sf0.001"))
+    layers = inp.layers("plans", "bronze_lines", "silver_header", "silver_item")
+    headers, items, bronze = layers.read("silver_header"), layers.read("silver_item"), layers.read("bronze_lines")
+    assert _shuffles(claim_outcomes(headers, items, inp.codes(), K.EXPORT)) <= 1
+    assert _shuffles(reopen_changed_claims(header_view(bronze), item_view(bronze), headers, items)) <= 2
+    plain = claim_outcomes(inp.silver_header, inp.silver_item, inp.codes(), K.EXPORT)
+    assert _shuffles(plain) > 1
