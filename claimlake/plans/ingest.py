@@ -9,6 +9,7 @@ that stopped after merging and before logging leaves nothing to undo.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
@@ -58,15 +59,30 @@ def quarantine_null_keys(lines: DataFrame) -> DataFrame:
     return null_key_rows(lines, S.LINE_KEY).withColumn("reason", quarantine_reason())
 
 
+def land(layers: Layers, batch: DataFrame) -> DataFrame:
+    """Read the extract from the source once and keep it as a landing snapshot beside the
+    tables, so counting, quarantining and merging all see the same rows and the source
+    is queried only once. The snapshot is also exposed to SQL as `landing_batch`."""
+    folder = f"{layers.root}/landing/{uuid.uuid4().hex}"
+    batch.write.parquet(folder)
+    landed = layers.spark.read.parquet(folder)
+    landed.createOrReplaceTempView("landing_batch")
+    return landed
+
+
 def merge_batch(layers: Layers, batch: DataFrame) -> int:
-    """Quarantine NULL-key lines, upsert the rest into bronze; returns the batch's row count.
+    """Land the extract, quarantine NULL-key lines and upsert the rest into bronze; returns
+    the extract's row count."""
+    return merge_landed(layers, land(layers, batch))
+
 
-    The count reads only the columns the batch's filter needs."""
-    count = batch.count()
+def merge_landed(layers: Layers, landed: DataFrame) -> int:
+    """Quarantine NULL-key lines of a landed extract and upsert the rest into bronze."""
+    count = landed.count()
     if count == 0:
         return 0
-    layers.append("quarantine", quarantine_null_keys(batch))
-    layers.replace({"bronze_lines": upsert_landing(layers.read("bronze_lines"), batch)})
+    layers.append("quarantine", quarantine_null_keys(landed))
+    layers.replace({"bronze_lines": upsert_landing(layers.read("bronze_lines"), landed)})
     return count
 
 
@@ -120,18 +136,15 @@ def backfill_catch_up(layers: Layers, source: DataFrame, settings: IngestSetting
         lo_us = int((lo0 - utc(datetime(1970, 1, 1))) / timedelta(microseconds=1))
         run_us = int((run_ts - utc(datetime(1970, 1, 1))) / timedelta(microseconds=1))
         batch = extract_changed(source, lo0, hi)
-
-        def work(batch=batch) -> int:
-            return merge_batch(layers, batch)
-
         if not layers.exists("bronze_lines"):
             layers.append("ingest_log", run_row(spark, lo0, hi, None, "bronze table is missing", BACKFILL, "missing_target"))
             reports.append(RunReport(BACKFILL, lo0, hi, 0, "missing_target"))
             break
         try:
-            count = work()
+            landed = land(layers, batch)
+            count = merge_landed(layers, landed)
             slice_no = F.floor((F.unix_micros(F.col(S.CHANGE_TIME)) - F.lit(lo_us)) / F.lit(step_us)).cast("bigint")
-            counts = batch.groupBy(slice_no.alias("k")).agg(F.count(F.lit(1)).alias("data_count")) if count else None
+            counts = landed.groupBy(slice_no.alias("k")).agg(F.count(F.lit(1)).alias("data_count")) if count else None
             slices = spark.range(n).withColumnRenamed("id", "k")
             start = F.timestamp_micros(F.lit(lo_us) + F.col("k") * F.lit(step_us))
             end = F.timestamp_micros(F.least(F.lit(lo_us) + (F.col("k") + 1) * F.lit(step_us), F.lit(run_us)))
