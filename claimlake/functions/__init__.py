@@ -1,0 +1 @@
+"""Column expressions: lookup keys, silver text, clock parsing and JSON leaves."""

@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame building blocks: reductions, merges, decoding, documents,
+processing states, the outbox and reports."""

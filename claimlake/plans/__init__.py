@@ -1,0 +1 @@
+"""Whole jobs (ingest, promote, export) and the catalogue of named queries."""

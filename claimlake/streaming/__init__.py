@@ -1,0 +1 @@
+"""Continuous ingest of claim lines and continuous claim documents."""
