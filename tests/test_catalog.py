@@ -162,3 +162,14 @@ def test_export_documents_and_failures(spark):
         claimed_items = [dict(i, processStatus="Processing", lastUpdated="2024-02-01 12:00:00") for i in items.get(key, [])]
         want = docref.document(claimed[key], claimed_items, codes, RUN, "Example")
         assert ordered(rec["jsonObject"]) == ordered(json.dumps(want)), key
+
+
+def test_promotion_preview_equals_promotion(spark):
+    from compare import spark_rows
+
+    path = data("odd")
+    preview = K.promotion_preview(spark, path)
+    inp = K.Inputs(spark, path)
+    layers = inp.layers("preview", "bronze_lines", "silver_header", "silver_item")
+    K.promote_to_silver(layers, K.RUN_TS)
+    assert spark_rows(preview)[1] == spark_rows(layers.read("silver_item"))[1]
