@@ -139,7 +139,10 @@ class Layers:
         return names
 
     def drop(self) -> None:
-        """Drop the views, tables and databases this object manages, and nothing else."""
+        """Drop the views, tables and databases this object manages, and nothing else.
+
+        The tables are external, so their version folders stay on storage; retention of
+        old versions is left to the storage's own lifecycle rules."""
         for view in self.VIEWS:
             self.spark.sql(f"DROP VIEW IF EXISTS {self.name(view)}")
         for table in self.TABLES:
