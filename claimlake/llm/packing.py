@@ -15,8 +15,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
 from claimlake.session import new_workspace
@@ -49,15 +51,16 @@ def pack_documents(
     vocabulary = Path(tokenizer_file).read_text(encoding="utf-8")
     docs = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     schema = f"id {docs.schema['id'].dataType.simpleString()}, {FIELDS}"
+    types = to_arrow_schema(spark.createDataFrame([], schema).schema)
 
     def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _packed(_pieces(batches, _encoder(vocabulary), sequence_length, end_id), sequence_length, open_sequences, 0)
+        return _packed(_pieces(batches, _encoder(vocabulary), sequence_length, end_id), sequence_length, open_sequences, types)
 
     def pack_leftovers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (tuple(row.values()) for batch in batches for row in batch.select(NAMES[:5]).to_pylist())
-        return _packed(rows, sequence_length, open_sequences, 1)
+        return _packed(rows, sequence_length, open_sequences, types, last=True)
 
-    home = new_workspace(spark, "packing")
+    home = new_workspace(spark, "packing") + "/pieces"
     docs.mapInArrow(pack_texts, schema).write.option("compression", "zstd").parquet(home)
     packed = spark.read.schema(schema).parquet(home)
     leftovers = packed.where("open")
@@ -74,32 +77,32 @@ def pack_documents(
 def _encoder(vocabulary: str) -> Callable[[list[str]], Iterator[bytes]]:
     """Token ids of texts as bytes, with the ids of space-separated words kept in memory.
 
-    A space that follows a word and precedes another starts a token group of its own, so a
-    text without runs of white space has the ids of its words, each with its space.
+    A space between two other characters always starts a new group of tokens, so a text has
+    the ids of its space-separated words, each with its space. Texts in which a space meets
+    other white space are encoded as a whole.
     """
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
-    known: dict[str, bytes] = {}
+    known: dict[str, bytes | None] = {}
 
     def ids(texts: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def learn(words: set[str]) -> None:
+        whole = [word for word in words if (bare := word.removeprefix(" ")) and not bare[0].isspace() and not bare[-1].isspace()]
+        known.update(dict.fromkeys(words))
+        known.update(zip(whole, ids(whole)))
+
     def encode(texts: list[str]) -> Iterator[bytes]:
         for text in texts:
-            if len(text.split()) != text.count(" ") + text.count("\n") + 1:
-                yield ids([text])[0]
-                continue
-            first, *words = text.split(" ")
-            words = [" " + word for word in words]
-            words.append(first)
-            if new := list({word for word in words if word not in known}):
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                    new = list(set(words))
-                known.update(zip(new, ids(new)))
+            words = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [""]
+            if len(known) > CACHED_WORDS:
+                known.clear()
+            if new := {word for word in words if word not in known}:
+                learn(new)
             found = [known[word] for word in words]
-            yield b"".join([found[-1], *found[:-1]])
+            yield ids([text])[0] if None in found else b"".join(found)
 
     return encode
 
@@ -117,10 +120,8 @@ def _pieces(batches: Iterator[pa.RecordBatch], encode: Callable, longest: int, e
                 yield doc, start, len(part) // 4, part, total
 
 
-def _packed(pieces: Iterator[tuple], longest: int, most_open: int, last: int) -> Iterator[pa.RecordBatch]:
-    """Pieces with their places. Sequence ids are unique over tasks; last: 1 in the round that leaves nothing open."""
-    from pyspark import TaskContext
-
+def _packed(pieces: Iterator[tuple], longest: int, most_open: int, types: pa.Schema, last: bool = False) -> Iterator[pa.RecordBatch]:
+    """Pieces with their places. Sequence ids are unique over tasks; last: the round that leaves nothing open."""
     numbers = count((last << 62) | (TaskContext.get().partitionId() << 32))
     by_room: dict[int, list[list[tuple]]] = {}
     rooms = 0  # bit r is set when a sequence with room r is open
@@ -163,14 +164,14 @@ def _packed(pieces: Iterator[tuple], longest: int, most_open: int, last: int) ->
             else:
                 close(sequence, False)
         if size > 2_000_000 and done:
-            yield _batch(done)
+            yield _batch(done, types)
             done, size = [], 0
     for room in sorted(by_room):
         for sequence in by_room[room]:
             close(sequence, not last)
     if done:
-        yield _batch(done)
+        yield _batch(done, types)
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], NAMES)
+def _batch(rows: list[tuple], types: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), types.types)], schema=types)
