@@ -48,6 +48,19 @@ def match_spans(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
 
 
+def span_text(spans: Column, kinds: tuple[str, ...], chosen: tuple[str, ...]) -> Column:
+    """Spans (start, kind, end) of the chosen kinds as `kind:start:end`, comma-joined; a kind is a place in kinds."""
+    names = F.array(*(F.lit(kind) for kind in kinds))
+    wanted = F.filter(spans, lambda s: s["kind"].isin([kinds.index(kind) for kind in chosen]))
+    return F.array_join(F.transform(wanted, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+
+
+def span_counts(spans: Column, kinds: tuple[str, ...]) -> list[Column]:
+    """The number of spans of each kind, as n_kind."""
+    count = lambda k: F.size(F.filter(spans, lambda s: s["kind"] == k)).cast("long")
+    return [count(k).alias(f"n_{kind}") for k, kind in enumerate(kinds)]
+
+
 def lookup_table(rows: DataFrame, bits: int) -> Column:
     """The rows (place, value) as a constant array of 2^bits numbers, NaN where no row is.
 

@@ -7,9 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.llm import corpus_rules, mixing, packing, parity_join, quality, secrets
+from claimlake.llm import (
+    corpus_rules,
+    mixing,
+    packing,
+    parity_join,
+    personal_data,
+    quality,
+    secrets,
+    url_filter,
+    vector_search,
+)
+from claimlake.llm.expressions import span_counts, span_text
 
-BASE_SECRETS = ("assign", "access", "hex")
 ACCEPTED_SCORE = 0.3
 
 
@@ -34,12 +44,9 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts and positions by kind."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     found = secrets.find_secrets(docs, tokenizer_file("byte_bpe_50k.tiktoken")).drop("text")
-    counts = [
-        F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-        for k, kind in enumerate(secrets.KINDS)
-    ]
-    digest = F.sha2(secrets.span_text(F.col("secrets"), BASE_SECRETS), 256).alias("base_sha256")
-    return found.select("doc_id", *counts, digest, secrets.span_text(F.col("secrets")).alias("spans"))
+    counts = span_counts(F.col("secrets"), secrets.KINDS)
+    digest = F.sha2(span_text(F.col("secrets"), secrets.KINDS, secrets.KINDS[:3]), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, span_text(F.col("secrets"), secrets.KINDS, secrets.KINDS).alias("spans"))
 
 
 def held_out(id_column: str = "doc_id"):
@@ -75,3 +82,21 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's rule counts and verdict; documents labelled good are the trusted ones."""
     trusted = table(spark, folder, "labels").where("quality = 1")
     return corpus_rules.judge_texts(table(spark, folder, "documents"), trusted)
+
+
+def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's URL allowed or blocked, by rule or by the character models."""
+    return url_filter.judge_urls(table(spark, folder, "pages"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector, among all others."""
+    return vector_search.top_inner_products(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def scan_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and positions by kind."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents"))
+    counts = span_counts(F.col("spans"), personal_data.KINDS)
+    text = lambda kinds: span_text(F.col("spans"), personal_data.KINDS, kinds)
+    return found.select("doc_id", *counts, F.sha2(text(personal_data.KINDS[:4]), 256).alias("base_sha256"), text(personal_data.KINDS).alias("spans"))

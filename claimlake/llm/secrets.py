@@ -83,13 +83,6 @@ def _token_counter(ranks: bytes) -> Callable[[str], int]:
     return lambda text: len(encoding.encode_ordinary(text))
 
 
-def span_text(spans: Column, kinds: tuple[str, ...] = KINDS) -> Column:
-    """Spans of the given kinds as `kind:start:end`, comma-joined."""
-    names = F.array(*(F.lit(kind) for kind in KINDS))
-    chosen = F.filter(spans, lambda s: s["kind"].isin([KINDS.index(kind) for kind in kinds]))
-    return F.array_join(F.transform(chosen, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
-
-
 def redact_secrets(docs: DataFrame, ranks_file: str, text_column: str = "text", mask: str = "[secret]") -> DataFrame:
     """docs with every secret in its text replaced by mask; overlapping secrets become one mask.
 
