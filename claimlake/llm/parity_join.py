@@ -1,18 +1,20 @@
 """Similarity join of texts by the Jaccard index of their word shingles.
 
 Two sets with index t or more differ in at most (1 - t) / (1 + t) of their summed sizes.
-The join rests on parity sketches, which bound that difference from below:
-
-1. A set's shingle hashes are dealt into cells, and a cell's value is the XOR of its
-   hashes. Sets that differ in d shingles differ in at most d cells.
-2. By the pigeonhole principle, two linked sets of one size band agree in one of their
-   d + 1 first cells, whatever order all sets use. The order here is rarest first, from a
-   fixed-size table of shingle counts over all texts, so passages that many texts share
-   rarely bring texts together. Sets near a band's edge also take part in the next band.
-3. Texts that share a cell value are paired along a random order of each cell's members,
-   which needs one pair per member, not all pairs of a group. Pairs whose bit sketches
-   have a Hamming distance above the bound are dropped; the rest are checked exactly.
-4. What these links leave apart is compared in full: every pair that shares a cell but
+The join rests on parity sketches, bit vectors in which each shingle's hash flips one bit. The
+Hamming distance of two sketches never exceeds the difference of their sets.
+
+1. A full-length sketch has a position for every 64-bit hash. Of sets of sizes a and b, a
+   linked pair leaves at most a - i of the first set's bits unmatched, where i is the least
+   intersection that the sizes allow.
+2. By the pigeonhole principle the pair agrees in one of the first a - i + 1 bits of either
+   set, whatever order all sets use. The order here is rarest first, from a fixed-size table
+   of shingle counts over all texts, so passages that many texts share rarely bring texts
+   together. Only sets of one size band, within the index of each other, count as pairs.
+3. Texts that share a bit are paired along a random order of each bit's members,
+   which needs one pair per member, not all pairs of a group. Pairs whose short
+   sketches have a Hamming distance above the bound are dropped; the rest are checked exactly.
+4. What these links leave apart is compared in full: every pair that shares a bit but
    not a component. So no link between components is missed.
 
 Equal sets are one node throughout: copies cost one row each. Hashes have 64 bits; two
@@ -29,12 +31,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlake.llm.components import connected_components
-from claimlake.llm.shingles import mix, shingle_sets
+from claimlake.llm.shingles import mix, shingle_sets, small_batches
 from claimlake.session import new_workspace
 
 COUNT_BITS = 20
 BLOCK = 1 << 14
-BAND_BITS = 4
 MEMBER_BITS = 24
 
 
@@ -61,14 +62,14 @@ def near_duplicates(
     texts = profiles.where("block IS NULL").select("id", "size", "node", "sketch")
 
     levels = _count_levels(profiles)
-    cells = docs.select("text").mapInArrow(
-        lambda batches: _first_cells(batches, width, percent, levels), "cell long, node long, size int"
+    bits = docs.select("text").mapInArrow(
+        lambda batches: _first_bits(batches, width, percent, levels), "bit long, node long, size int, place int"
     )
-    by_cell = Window.partitionBy("cell").orderBy(F.xxhash64("node", "cell"), "node")
+    by_bit = Window.partitionBy("bit").orderBy(F.xxhash64("node", "bit"), "node")
     # A copy of a set in another task gives an equal row, so neighbours may be the same node.
-    cells.withColumns({"next": F.lead("node").over(by_cell), "previous": F.lag("node").over(by_cell)}).where(
+    bits.withColumns({"next": F.lead("node").over(by_bit), "previous": F.lag("node").over(by_bit)}).where(
         "next != node OR previous != node"
-    ).select("cell", "node", "size", "next").write.parquet(f"{home}/shared")
+    ).select("bit", "node", "size", "place", "next").write.parquet(f"{home}/shared")
     shared = spark.read.parquet(f"{home}/shared")
 
     nodes = texts.where("node IS NOT NULL").groupBy("node").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch"))
@@ -76,12 +77,16 @@ def near_duplicates(
     links = _checked(neighbours, nodes, texts, docs, percent, width, f"{home}/first")
     roots = connected_components(links)
 
-    apart = shared.select("cell", "node", "size").distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = apart.groupBy("cell").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    apart = apart.join(mixed.select("cell"), "cell", "left_semi")
-    other = apart.select("cell", *(F.col(c).alias(f"{c}_b") for c in ("node", "size", "root")))
-    rest = apart.join(other, "cell").where(
-        f"root < root_b AND 100 * least(size, size_b) >= {percent} * greatest(size, size_b)"
+    apart = shared.select("bit", "node", "size", "place").distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = apart.groupBy("bit").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    apart = apart.join(mixed.select("bit"), "bit", "left_semi")
+    other = apart.select("bit", *(F.col(c).alias(f"{c}_b") for c in ("node", "size", "place", "root")))
+    common = F.ceil(percent * (F.col("size") + F.col("size_b")) / (100 + percent))
+    rest = apart.join(other, "bit").where(
+        (F.col("root") < F.col("root_b"))
+        & (100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b"))
+        & (F.col("place") <= F.col("size") - common)
+        & (F.col("place_b") <= F.col("size_b") - common)
     )
     late = _checked(rest.select(F.col("node").alias("a"), F.col("node_b").alias("b")), nodes, texts, docs, percent, width, f"{home}/rest")
     roots = connected_components(links.unionByName(late))
@@ -176,7 +181,7 @@ def _profiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
     """Each text's size, node and sketch, then this task's shingle counts in fixed blocks."""
     counts = np.zeros(1 << COUNT_BITS, np.uint32)
     names = ["id", "size", "node", "sketch", "block", "counts"]
-    for batch in batches:
+    for batch in small_batches(batches):
         sizes, nodes, sketches = [], [], []
         for members in shingle_sets(batch["text"], width):
             sizes.append(len(members))
@@ -212,42 +217,28 @@ def _summed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch([pa.array(list(sums), pa.int32()), held], ["block", "levels"])
 
 
-def _bands(size: int, percent: int) -> list[int]:
-    """The size bands of a set: its own, and the next one when a larger partner may lie there."""
-    own = (size.bit_length() - 1) // BAND_BITS
-    edge = 1 << (BAND_BITS * (own + 1))
-    return [own, own + 1] if 100 * size >= percent * edge else [own]
-
-
-def _first_cells(batches: Iterator[pa.RecordBatch], width: int, percent: int, levels: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each set's rarest cells, one more than the shingles it may differ in from a partner.
+def _first_bits(batches: Iterator[pa.RecordBatch], width: int, percent: int, levels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each set's rarest members in order, one more than the most that a linked set may lack.
 
-    A band up to size s has s cells, so a set fills over half as many cells as it has
-    members, more than it needs. Sets of the lowest band have a cell for each member.
     Copies within a task are written once.
     """
     seen: set[int] = set()
-    for batch in batches:
-        cells, nodes, sizes = [], [], []
+    for batch in small_batches(batches):
+        bits, nodes, sizes, places = [], [], [], []
         for members in shingle_sets(batch["text"], width):
             if not len(members) or (node := _node(members)) in seen:
                 continue
-            if len(seen) < 1_000_000:
+            if len(seen) < 200_000:
                 seen.add(node)
             rarity = levels[(members >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
-            take = len(members) * (100 - percent) // percent + 1
-            for band in _bands(len(members), percent):
-                bits = BAND_BITS * (band + 1) if band else 64
-                at = members >> np.uint64(64 - bits)
-                first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
-                values = mix(np.bitwise_xor.reduceat(members, first) + np.uint64(band))
-                order = np.lexsort((values, np.minimum.reduceat(rarity, first)))[:take]
-                cells.append(values[order])
-                nodes.append(np.full(len(order), node, np.int64))
-                sizes.append(np.full(len(order), len(members), np.int32))
-        if cells:
-            columns = [np.concatenate(cells).view(np.int64), np.concatenate(nodes), np.concatenate(sizes)]
-            yield pa.record_batch([pa.array(c) for c in columns], ["cell", "node", "size"])
+            first = np.lexsort((members, rarity))[: len(members) * (100 - percent) // 100 + 1]
+            bits.append(members[first])
+            nodes.append(np.full(len(first), node, np.int64))
+            sizes.append(np.full(len(first), len(members), np.int32))
+            places.append(np.arange(len(first), dtype=np.int32))
+        if bits:
+            columns = [np.concatenate(bits).view(np.int64), *map(np.concatenate, (nodes, sizes, places))]
+            yield pa.record_batch([pa.array(c) for c in columns], ["bit", "node", "size", "place"])
 
 
 def _close_sketches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -263,7 +254,7 @@ def _close_sketches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator
 
 
 def _chosen_sets(batches: Iterator[pa.RecordBatch], width: int, chosen: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         slots = batch["slot"].to_numpy().astype(np.uint64)
         held = (chosen[(slots >> np.uint64(6)).astype(np.int64)] >> (slots & np.uint64(63))) & np.uint64(1)
         texts = batch["text"].filter(pa.array(held.astype(bool)))
@@ -273,7 +264,7 @@ def _chosen_sets(batches: Iterator[pa.RecordBatch], width: int, chosen: np.ndarr
 
 
 def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         keep = []
         for x, y in zip(batch["set_a"], batch["set_b"]):
             a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.llm.shingles import text_chunks, word_hashes
+from claimlake.llm.shingles import small_batches, text_chunks, word_hashes
 
 WORD_BITS = 15
 STEPS = 16
@@ -144,7 +144,7 @@ def train(
 
 
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         features, values = [], []
         for index, starts, x in text_features(batch["text"], _lengths(batch)):
             features += np.split(index.astype(np.int32), starts[1:])
@@ -171,7 +171,7 @@ def score(
     schema = f"row {rest.schema['row'].dataType.simpleString()}, score double"
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             scores = [model.score(*features) for features in text_features(batch["text"], _lengths(batch))]
             found = pa.array(np.concatenate([np.zeros(0), *scores]), pa.float64())
             yield pa.record_batch([batch["row"], found], ["row", "score"])
