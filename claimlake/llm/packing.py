@@ -8,8 +8,7 @@ second round over all tasks' leftovers, largest pieces first.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 from itertools import count
 from pathlib import Path
 
@@ -19,11 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from tokenizers import Tokenizer
 
+from claimlake.llm.tokens import encoding
 from claimlake.session import new_workspace
 
-CACHED_WORDS = 400_000
 LEFTOVER_TOKENS = 16_000_000
 FIELDS = "start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long, open boolean"
 NAMES = ["id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset", "open"]
@@ -31,7 +29,7 @@ NAMES = ["id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "off
 
 def pack_documents(
     docs: DataFrame,
-    tokenizer_file: str,
+    ranks_file: str,
     id_column: str = "doc_id",
     text_column: str = "text",
     sequence_length: int = 2048,
@@ -44,17 +42,17 @@ def pack_documents(
     ordinary text, and a NULL text as an empty one. Documents longer than a sequence are cut
     into whole sequences and a rest. token_ids holds the piece's ids as little-endian
     unsigned 32-bit numbers. Rows with equal or NULL ids are packed as separate documents;
-    other columns are dropped; an empty table gives no pieces. tokenizer_file is read once,
-    on the session's side, and sent along with the work.
+    other columns are dropped; an empty table gives no pieces. ranks_file is read once, on the
+    session's side, and sent along with the work.
     """
     spark = docs.sparkSession
-    vocabulary = Path(tokenizer_file).read_text(encoding="utf-8")
+    ranks = Path(ranks_file).read_bytes()
     docs = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     schema = f"id {docs.schema['id'].dataType.simpleString()}, {FIELDS}"
     types = to_arrow_schema(spark.createDataFrame([], schema).schema)
 
     def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _packed(_pieces(batches, _encoder(vocabulary), sequence_length, end_id), sequence_length, open_sequences, types)
+        return _packed(_pieces(batches, ranks, sequence_length, end_id), sequence_length, open_sequences, types)
 
     def pack_leftovers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (tuple(row.values()) for batch in batches for row in batch.select(NAMES[:5]).to_pylist())
@@ -73,47 +71,13 @@ def pack_documents(
     return packed.where("NOT open").unionByName(merged).drop("open").withColumnRenamed("id", id_column)
 
 
-@lru_cache(maxsize=1)
-def _encoder(vocabulary: str) -> Callable[[list[str]], Iterator[bytes]]:
-    """Token ids of texts as bytes, with the ids of space-separated words kept in memory.
-
-    A space between two other characters always starts a new group of tokens, so a text has
-    the ids of its space-separated words, each with its space. Texts in which a space meets
-    other white space are encoded as a whole.
-    """
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
-    known: dict[str, bytes | None] = {}
-
-    def ids(texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def learn(words: set[str]) -> None:
-        whole = [word for word in words if (bare := word.removeprefix(" ")) and not bare[0].isspace() and not bare[-1].isspace()]
-        known.update(dict.fromkeys(words))
-        known.update(zip(whole, ids(whole)))
-
-    def encode(texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            words = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [""]
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            if new := {word for word in words if word not in known}:
-                learn(new)
-            found = [known[word] for word in words]
-            yield ids([text])[0] if None in found else b"".join(found)
-
-    return encode
-
-
-def _pieces(batches: Iterator[pa.RecordBatch], encode: Callable, longest: int, end_id: int) -> Iterator[tuple]:
+def _pieces(batches: Iterator[pa.RecordBatch], ranks: bytes, longest: int, end_id: int) -> Iterator[tuple]:
     """(id, start, length, token_ids, doc_tokens) of each document, cut to fit a sequence."""
     end = np.array([end_id], "<u4").tobytes()
+    encode = encoding(ranks).encode_ordinary
     for batch in batches:
-        texts = (text.as_py() for text in batch["text"])
-        for doc, ids in zip(batch["id"].to_pylist(), encode(texts)):
-            ids += end
+        for doc, text in zip(batch["id"], batch["text"]):
+            doc, ids = doc.as_py(), np.array(encode(text.as_py()), "<u4").tobytes() + end
             total = len(ids) // 4
             for start in range(0, total, longest):
                 part = ids[4 * start : 4 * (start + longest)]

@@ -34,7 +34,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Every document packed into sequences of 2048 tokens: a row per piece, with a checksum of its ids."""
-    packed = packing.pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    packed = packing.pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return packed.select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

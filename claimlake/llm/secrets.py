@@ -7,22 +7,19 @@ it is a digest or an identifier of a known form.
 
 from __future__ import annotations
 
-import base64
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.llm.tokens import encoding
+
 KINDS = ("assign", "access", "hex", "random")
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
-# The vocabulary's own rule for splitting text before its byte pairs are merged.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
 )
@@ -51,7 +48,7 @@ def find_secrets(
     schema = f"row {rest.schema['row'].dataType.simpleString()}, found {SPANS}"
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = _token_counter(ranks)
+        count = lambda text: len(encoding(ranks).encode_ordinary(text))
         kind = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
             found = pa.array((spans(text.as_py() or "", count, chars_per_token) for text in batch["text"]), kind)
@@ -76,13 +73,6 @@ def spans(text: str, count_tokens: Callable[[str], int], chars_per_token: float)
     return [{"start": start, "kind": kind, "end": end} for start, kind, end in sorted(found)]
 
 
-@lru_cache(maxsize=1)
-def _token_counter(ranks: bytes) -> Callable[[str], int]:
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
-    return lambda text: len(encoding.encode_ordinary(text))
-
-
 def redact_secrets(docs: DataFrame, ranks_file: str, text_column: str = "text", mask: str = "[secret]") -> DataFrame:
     """docs with every secret in its text replaced by mask; overlapping secrets become one mask.
 

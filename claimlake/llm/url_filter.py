@@ -48,10 +48,10 @@ def judge_urls(
     """(id, host, path, rule, score, verdict) per row of pages; verdict is `allow` or `block`.
 
     The longest rule decides whose host is the URL's or a parent of it and whose path starts
-    the URL's. Other URLs are blocked when they score below both accepted_share of the accepted
-    examples and half of the rejected ones. Examples are the URLs that rules decide; those with
-    a word of REJECTED_WORDS count as rejected ones. Without examples of either kind every
-    other URL is allowed. A NULL URL or one without `://` has an empty host and path
+    the URL's. Examples are the URLs that rules decide, and as rejected ones all whose host has
+    a word of REJECTED_WORDS. Other URLs are blocked when they score below the middle between
+    accepted_share of the accepted examples and as many of those with such a word. Without
+    examples of either kind every other URL is allowed. A NULL URL or one without `://` has an empty host and path
     and no rule. Repeated URLs get equal verdicts; other columns are dropped.
     """
     after = F.coalesce(F.regexp_extract(url_column, r"(?s)^.*?://(.*)$", 1), F.lit(""))
@@ -69,14 +69,14 @@ def judge_urls(
     characters = F.split(F.translate(F.concat("host", "path"), "123456789", "000000000"), "")
     unwanted = F.col("host").rlike("|".join(REJECTED_WORDS))
     sign = F.when(unwanted, False).when(F.col("rule").isNotNull(), allowed)
-    parts = parts.withColumns({"accepted": sign, "characters": characters})
+    parts = parts.withColumns({"unwanted": unwanted, "accepted": sign, "characters": characters})
     model = character_model(parts.where("accepted IS NOT NULL").select("accepted", "characters"))
     scored = parts.withColumn("score", _score(F.col("characters"), model)).drop("characters").checkpoint()
     limits = scored.agg(
         F.percentile_approx(F.when(F.col("accepted"), F.col("score")), 1 - accepted_share, 10_000),
-        F.percentile_approx(F.when(~F.col("accepted"), F.col("score")), 0.5, 10_000),
+        F.percentile_approx(F.when(F.col("unwanted"), F.col("score")), accepted_share, 10_000),
     ).first()
-    by_model = F.col("score") >= (min(limits) if None not in limits else float("-inf"))
+    by_model = F.col("score") >= (sum(limits) / 2 if None not in tuple(limits) else float("-inf"))
     verdict = F.when(F.when(F.col("rule").isNotNull(), allowed).otherwise(by_model), "allow").otherwise("block")
     return scored.select(id_column, "host", "path", "rule", "score", verdict.alias("verdict"))
 
