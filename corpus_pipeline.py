@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Training sequences of 2048 tokens, one row per piece of a document."""
-    return packing.pack_documents(docs, queries.tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack_documents(docs, queries.tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 STAGES = [
