@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.text import lookup_key, silver_text
-from claimlake.session import bounded
 
 # Claim-level coded columns: (column, code-table domain, key clean-up). Both
 # practitioners share the occupation and council domains.
@@ -42,8 +41,6 @@ ITEM_LOOKUPS: list[tuple[str, str, str]] = [
 ]
 ALL_LOOKUPS = HEADER_LOOKUPS + ITEM_LOOKUPS
 
-# Largest code table that is broadcast to every task.
-CODE_TABLE_ROW_LIMIT = 200_000
 # Largest code table that is kept as a local relation in the plan.
 LOCAL_ROW_LIMIT = 20_000
 _SEP = "\u0000"
@@ -64,12 +61,11 @@ class CodeIndex:
     Code tables are configuration: a few hundred entries that do not grow with claim
     volume. An index of at most LOCAL_ROW_LIMIT entries (read with a bounded limit,
     never the whole table) is kept as a local relation, so every lookup is a broadcast
-    hash join whose build side needs no shuffle or scan. A larger index is broadcast
-    once its size is proven under CODE_TABLE_ROW_LIMIT, and joined without a hint
-    beyond that."""
+    hash join whose build side needs no shuffle or scan. A larger index is
+    joined without a hint. Entries without a domain or code match nothing and are left out."""
 
-    def __init__(self, codes: DataFrame, row_limit: int = CODE_TABLE_ROW_LIMIT, local_limit: int = LOCAL_ROW_LIMIT):
-        unique = codes.select("domain", "code", "display").dropDuplicates(["domain", "code"])
+    def __init__(self, codes: DataFrame, local_limit: int = LOCAL_ROW_LIMIT):
+        unique = codes.where("domain IS NOT NULL AND code IS NOT NULL").select("domain", "code", "display").dropDuplicates(["domain", "code"])
         head = unique.limit(local_limit + 1).collect()
         self.keyed = None
         if len(head) <= local_limit:
@@ -81,7 +77,7 @@ class CodeIndex:
             self.small = True
         else:
             self.df = unique
-            self.small = bounded(unique, row_limit)
+            self.small = False
 
     def side(self, frame: DataFrame) -> DataFrame:
         return F.broadcast(frame) if self.small else frame

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from claimlake import schema as S
 from claimlake.functions.text import service_time_error
 from claimlake.operators.projections import clock_text, run_clock
-from claimlake.session import broadcast_if_bounded
 
 
 def with_key_flag(df: DataFrame, keys: DataFrame, flag: str = "_listed") -> DataFrame:
@@ -129,7 +128,7 @@ def reexport_claims(headers: DataFrame, items: DataFrame, cards: DataFrame, run_
     listed = cards.select(S.MEMBER_CARD).where(F.col(S.MEMBER_CARD).isNotNull()).distinct()
     keys = (
         headers.where(F.col(S.CLAIM_KEY).isNotNull())
-        .join(broadcast_if_bounded(listed), S.MEMBER_CARD, "left_semi")
+        .join(listed, S.MEMBER_CARD, "left_semi")
         .select(S.CLAIM_KEY)
     )
     h = with_key_flag(headers, keys)

@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder, the clock zone and size-checked broadcasts."""
+"""Session helpers: the shared work folder and the clock zone."""
 
 from __future__ import annotations
 
@@ -6,11 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Broadcast a join side only when it has at most this many rows.
-BROADCAST_ROW_LIMIT = 100_000
+from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -42,13 +38,3 @@ def new_workspace(spark: SparkSession, name: str = "run") -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
-
-
-def bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when df has at most max_rows rows; reads no more than max_rows + 1 of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark df for broadcast when its size is proven small; otherwise leave the join to Spark."""
-    return F.broadcast(df) if bounded(df, max_rows) else df

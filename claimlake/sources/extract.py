@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimlake import schema as S
 from claimlake.functions.text import instant, parse_whole_clock, silver_text, utc
-from claimlake.session import broadcast_if_bounded, shared_folder
+from claimlake.session import shared_folder
 
 
 def conform_lines(df: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def extract_by_keys(lines: DataFrame, keys: DataFrame) -> DataFrame:
     broadcast once its size is proven small; otherwise the semi-join is shuffled and
     adaptive execution splits the partition of a hot card."""
     cards = keys.select(S.MEMBER_CARD).where(F.col(S.MEMBER_CARD).isNotNull()).distinct()
-    return lines.join(broadcast_if_bounded(cards), S.MEMBER_CARD, "left_semi").select(*lines.columns)
+    return lines.join(cards, S.MEMBER_CARD, "left_semi").select(*lines.columns)
 
 
 def extract_incremental(lines: DataFrame, lo: datetime, hi: datetime) -> DataFrame:

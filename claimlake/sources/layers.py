@@ -102,7 +102,8 @@ class Layers:
             return
         staging = f"`{self.databases[self.TABLES[table][0]]}`.`_stage_{uuid.uuid4().hex}`"
         (
-            rows.write.format("parquet")
+            rows.repartition(self.buckets, S.CLAIM_KEY)  # each task then writes one bucket's file
+            .write.format("parquet")
             .bucketBy(self.buckets, S.CLAIM_KEY)
             .sortBy(S.CLAIM_KEY)
             .option("path", folder)

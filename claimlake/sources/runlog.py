@@ -68,7 +68,8 @@ def run_row(spark: SparkSession, lo: datetime | None, hi: datetime | None, count
 
 def coverage_gaps(log: DataFrame) -> DataFrame:
     """(mode, gap_start, gap_end): spans between a mode's earliest start and latest end that
-    no good window covers. Overlapping or touching windows merge.
+    no good window covers. Overlapping or touching windows merge; a window that doesn't end
+    after its start covers nothing and is left out.
 
     Windows are range-partitioned by (mode, start, end). Within one partition's slice a
     running maximum of earlier ends gives each window's reach; the reach of all earlier
@@ -76,7 +77,7 @@ def coverage_gaps(log: DataFrame) -> DataFrame:
     reach falls short of a window's start. No mode's whole log is gathered into one task."""
     spark = log.sparkSession
     shared_folder(spark)
-    w = _good(log).where(F.col("mode").isin(*WINDOWED_MODES) & F.col("queryStartDate").isNotNull())
+    w = _good(log).where(F.col("mode").isin(*WINDOWED_MODES) & (F.col("queryStartDate") < F.col("queryEndDate")))
     fixed = (
         w.select("mode", "queryStartDate", "queryEndDate")
         .orderBy("mode", "queryStartDate", "queryEndDate")

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 from compare import spark_rows
 from conftest import data
+import pytest
 from pyspark.sql import functions as F
 
 from claimlake import schema as S
@@ -181,6 +182,22 @@ def test_stream_ingest_equals_batch_upsert(spark, tmp_path):
     assert quarantined == inp.claim_lines.where("CHAVE_NOTA IS NULL OR NR_SEQ_ITEM IS NULL").count()
 
 
+def test_stream_stopped_before_compaction_loses_nothing(spark, tmp_path, monkeypatch):
+    inp = K.Inputs(spark, data(ODD))
+    src = str(tmp_path / "lines")
+    inp.claim_lines.repartition(4).write.parquet(src)
+    layers = inp.layers("stopped_stream", "bronze_lines")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(streams, "compact_changes", stop)
+        streams.ingest_stream(layers, streams.line_stream(spark, src), str(tmp_path / "ck"))
+    streams.ingest_stream(layers, streams.line_stream(spark, src), str(tmp_path / "ck"))
+    assert rows(layers.read("bronze_lines")) == rows(upsert_landing(inp.bronze_lines, inp.claim_lines))
+
+
 def test_stream_documents_are_current(spark, tmp_path):
     inp = K.Inputs(spark, data(ODD))
     src = str(tmp_path / "lines")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlake import schema as S
 from claimlake.plans import catalog as K
+from claimlake.sources.layers import Layers
 
 
 def test_empty_bucketed_tables_group_by_claim(spark):
@@ -29,3 +30,11 @@ def test_versions_switch_and_views_follow(spark):
     assert layers.read("ingest_log").count() == 3
     layers.drop()
     assert not layers.exists("bronze_lines")
+
+
+def test_full_write_gives_one_file_per_bucket(spark, tmp_path):
+    layers = Layers(spark, str(tmp_path), "files_bronze", "files_silver", buckets=4)
+    layers.create({"bronze_lines": spark.read.parquet(f"{data('odd')}/bronze_lines.parquet").repartition(6)})
+    files = layers.read("bronze_lines").inputFiles()
+    assert 0 < len(files) <= 4
+    layers.drop()

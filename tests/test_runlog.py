@@ -12,7 +12,7 @@ from claimlake.sources.runlog import coverage_gaps
 def brute_gaps(rows):
     out = []
     for mode in ("incremental", "backfill"):
-        spans = sorted((s, e) for s, e, c, x, m, o in rows if m == mode and o in ("ok", "empty") and s and e)
+        spans = sorted((s, e) for s, e, c, x, m, o in rows if m == mode and o in ("ok", "empty") and s and e and s < e)
         reach = None
         for s, e in spans:
             if reach is not None and reach < s:
@@ -35,6 +35,8 @@ def test_gaps_match_interval_merge(spark):
             rows.append((t, t + length, 1, None, mode, outcome))
             t += length
     rows.append((None, base, 1, None, "incremental", "ok"))
+    far = base + timedelta(days=400)
+    rows += [(far, far - timedelta(days=3), 0, None, "backfill", "empty"), (far, far, 0, None, "incremental", "ok")]
     log = spark.createDataFrame(rows, S.log_schema()).repartition(7)
     got = sorted(
         (r["mode"], r["gap_start"].replace(tzinfo=timezone.utc), r["gap_end"].replace(tzinfo=timezone.utc))
