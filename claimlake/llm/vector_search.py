@@ -71,8 +71,9 @@ def _for_blocks(rows: DataFrame, blocks: int) -> DataFrame:
 
 
 def _grouped(rows: DataFrame, keys: list[str]):
+    """rows by their keys; new aliases keep both sides of a cogroup apart."""
     columns = [*keys, "id", "parts", *(["least"] if "least" in rows.columns else [])]
-    return rows.select(columns).groupBy(*keys)
+    return rows.select(*(F.col(c).alias(c) for c in columns)).groupBy(*keys)
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
