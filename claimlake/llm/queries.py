@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimlake.llm import (
     corpus_rules,
+    licenses,
     mixing,
     packing,
     parity_join,
@@ -100,3 +101,8 @@ def scan_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = span_counts(F.col("spans"), personal_data.KINDS)
     text = lambda kinds: span_text(F.col("spans"), personal_data.KINDS, kinds)
     return found.select("doc_id", *counts, F.sha2(text(personal_data.KINDS[:4]), 256).alias("base_sha256"), text(personal_data.KINDS).alias("spans"))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in every document, with their positions and matched share."""
+    return licenses.find_licenses(table(spark, folder, "documents"))
