@@ -29,20 +29,41 @@ def _grams(words: np.ndarray) -> np.ndarray:
 
 def _aligned(template: list[str], words: list[str], start: int) -> list[int]:
     """Places of the words that match the template in order, at most BAND from the diagonal at start."""
-    best: dict[int, list[int]] = {-1: []}
+    best: dict[int, list[int]] = {-1: []}  # the longest match so far that ends at a place
     for i, wanted in enumerate(template):
+        longer = {}
         for j in range(max(start + i - BAND, 0), min(start + i + BAND + 1, len(words))):
-            if words[j].lower().strip(".,;:") == wanted.lower().strip(".,;:"):
-                before = max((path for end, path in best.items() if end < j), key=len)
-                if len(before) >= len(best.get(j, [])):
-                    best[j] = [*before, j]
+            if _plain(words[j]) == _plain(wanted):
+                longer[j] = [*max((path for end, path in best.items() if end < j), key=len), j]
+        best |= {j: path for j, path in longer.items() if len(path) >= len(best.get(j, []))}
     return max(best.values(), key=len)
 
 
-def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, id_column: str = "doc_id", text_column: str = "text", coverage: float = 0.8) -> DataFrame:
+def _plain(word: str) -> str:
+    return word.lower().strip(".,;:")
+
+
+def _apart(notices: set[tuple]) -> list[tuple]:
+    """Notices (license, start, end, coverage) of one text, without those that overlap a better one of their license."""
+    kept: list[tuple] = []
+    for notice in sorted(notices, key=lambda n: (-n[3], n)):
+        if all(notice[0] != k[0] or notice[2] <= k[1] or k[2] <= notice[1] for k in kept):
+            kept.append(notice)
+    return sorted(kept, key=lambda n: (n[1], n))
+
+
+def find_licenses(
+    docs: DataFrame,
+    templates: dict[str, str] = TEMPLATES,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    coverage: float = 0.8,
+) -> DataFrame:
     """(id, license, start, end, coverage) per notice that holds enough of a template's words in order.
 
-    Positions count code points. NULL and empty texts have no notices; other columns are dropped.
+    Positions count code points. Of overlapping notices of one license, the one with the greatest
+    coverage counts. Repeated rows and rows with a NULL id give their notices too; NULL and empty
+    texts and an empty table have none. Other columns are dropped.
     """
     index: dict[int, list[tuple[str, int]]] = {}
     for name, text in templates.items():
@@ -56,7 +77,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, id_col
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            found = set()
+            found = []
             for first, raw, offsets in text_chunks(batch["text"]):
                 hashes, at = word_hashes(raw, offsets)
                 grams = _grams(hashes)
@@ -66,13 +87,15 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, id_col
                     text = batch["text"][first + row].as_py()
                     spans = [m.span() for m in WORD.finditer(text)]
                     words = [text[a:b] for a, b in spans]
+                    notices = set()
                     for hit in hits[owners == row].tolist():
                         for name, place in index[int(grams[hit])]:
                             template = templates[name].split()
                             path = _aligned(template, words, hit - int(at[row]) - place)
                             if path and len(path) >= coverage * len(template):
-                                found.add((batch["id"][first + row].as_py(), name, spans[path[0]][0], spans[path[-1]][1], len(path) / len(template)))
-            columns = list(zip(*sorted(found, key=str))) or [()] * 5
+                                notices.add((name, spans[path[0]][0], spans[path[-1]][1], len(path) / len(template)))
+                    found += [(batch["id"][first + row].as_py(), *notice) for notice in _apart(notices)]
+            columns = list(zip(*found)) or [()] * 5
             kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "license", "start", "end", "coverage"])
 

@@ -1,6 +1,49 @@
-"""License notices in small made-up texts."""
+"""License notices: whole, changed, repeated and partial ones."""
 
-from claimlake.llm.licenses import find_licenses
+from __future__ import annotations
+
+from claimlake.llm.licenses import TEMPLATES, find_licenses
+
+SCHEMA = "doc_id long, text string, license string, row int"
+
+
+def test_notices_are_found_with_their_positions(spark):
+    notice = TEMPLATES["GPL-3.0"]
+    changed = notice.replace("work", "program").upper()
+    texts = ["intro\n" + notice + " end", "é " + changed, notice + "\n\n" + notice, "a public license", None, "", notice]
+    docs = spark.createDataFrame([(i, text, "x", 0) for i, text in enumerate(texts)] + [(6, notice, "x", 0), (None, notice, "x", 0)], SCHEMA)
+    found = sorted((tuple(r) for r in find_licenses(docs).collect()), key=str)
+    n, words = len(notice), len(notice.split())
+    assert found == sorted(
+        [
+            (0, "GPL-3.0", 6, 6 + n, 1.0),
+            (1, "GPL-3.0", 2, 2 + len(changed), (words - 1) / words),
+            (2, "GPL-3.0", 0, n, 1.0),
+            (2, "GPL-3.0", n + 2, 2 * n + 2, 1.0),
+            (6, "GPL-3.0", 0, n, 1.0),
+            (6, "GPL-3.0", 0, n, 1.0),
+            (None, "GPL-3.0", 0, n, 1.0),
+        ],
+        key=str,
+    )
+
+
+def test_repeated_words_count_once(spark):
+    text = "one two three four " + "five " * 9
+    docs = spark.createDataFrame([(1, text, "x", 0)], SCHEMA)
+    templates = {"made up": "one two three four five six seven eight"}
+    assert find_licenses(docs, templates).count() == 0
+    assert find_licenses(docs, templates, coverage=0.6).first()["coverage"] == 5 / 8
+
+
+def test_a_notice_in_a_very_long_text(spark):
+    text = "word " * 300_000 + TEMPLATES["MIT"]
+    found = find_licenses(spark.createDataFrame([(1, text, "x", 0)], SCHEMA)).collect()
+    assert [(r["start"], r["end"]) for r in found] == [(1_500_000, len(text))]
+
+
+def test_an_empty_table(spark):
+    assert find_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
 def test_notices_with_changes_and_odd_rows(spark):
