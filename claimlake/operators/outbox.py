@@ -27,11 +27,9 @@ def new_batch_id(run_ts: datetime) -> str:
     return f"{run_ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
-def message_id(settings: DocumentSettings) -> F.Column:
+def message_id() -> F.Column:
     """Hash of claim key, reopen time and the document text without its clock fields."""
-    created = f'"created":"{settings.created_text}"'
-    accident = f'"date":"{settings.accident_date_text}"'
-    stable = F.replace(F.replace(F.col("document"), F.lit(created), F.lit("")), F.lit(accident), F.lit(""))
+    stable = F.regexp_replace("document", r'"(created|date)":"[^"]*"', "")
     reopened = F.coalesce(F.col(S.REOPENED).cast("string"), F.lit("-"))
     return F.sha2(F.concat_ws("\u0000", F.col(S.CLAIM_KEY), reopened, stable), 256)
 
@@ -40,7 +38,7 @@ def queue_envelope(docs: DataFrame, settings: DocumentSettings, feed: str, batch
     """One queue record per document row (CHAVE_NOTA, reopenedAt, document)."""
     now = instant(settings.run_ts)
     return docs.select(
-        message_id(settings).alias("messageId"),
+        message_id().alias("messageId"),
         F.lit(batch_id).alias("batchId"),
         F.lit(FILE_NAME).alias("fileName"),
         F.lit(feed).alias("createdSource"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import reduce as fold
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake import schema as S
@@ -18,6 +18,7 @@ from claimlake.functions.text import instant, parse_whole_clock, service_time_er
 from claimlake.operators.codes import CodeIndex
 from claimlake.operators.reduce import latest_line_versions, without_null_keys
 from claimlake.operators.status import is_status
+from claimlake.sources.runlog import BACKFILL, GOOD_OUTCOMES, INCREMENTAL, WINDOWED_MODES
 
 
 def _count_row(name_col: str, name: str, df: DataFrame, value: F.Column, value_name: str) -> DataFrame:
@@ -203,3 +204,42 @@ def reconcile_layers(bronze: DataFrame, headers: DataFrame, items: DataFrame) ->
         F.coalesce(F.col("has_header"), F.lit(False)).alias("has_header"),
     )
     return out.where((F.col("bronze_lines") != F.col("silver_items")) | ~F.col("has_header"))
+
+
+def duplicate_billing(lines: DataFrame) -> DataFrame:
+    """Services billed under more than one claim: same member, provider, service and day."""
+    same = [S.MEMBER_CARD, "CNPJ_CONTRATADO_EXECUTANTE", "CD_SERVICO", "service_day"]
+    billed = latest_line_versions(lines).withColumn("service_day", F.to_date(S.SERVICE_TIME))
+    groups = without_null_keys(billed, same).groupBy(*same).agg(
+        F.count(F.lit(1)).alias("line_count"), F.array_sort(F.collect_set(S.CLAIM_KEY)).alias("claim_keys")
+    )
+    return groups.where(F.size("claim_keys") > 1)
+
+
+def ingest_window_audit(log: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each logged window's count against the source lines it covers, and how many of these
+    another window of its mode covers too.
+
+    Lines are counted per second of load or change time first, and meet the windows day by day."""
+    window = ["mode", "queryStartDate", "queryEndDate"]
+    logged = log.where(F.col("mode").isin(*WINDOWED_MODES) & F.col("outcome").isin(*GOOD_OUTCOMES)).dropna(subset=window)
+    clocks = {INCREMENTAL: parse_whole_clock(S.LOAD_TIME), BACKFILL: F.col(S.CHANGE_TIME)}
+    times = _union([lines.select(F.lit(mode).alias("mode"), t.alias("t")).dropna() for mode, t in clocks.items()])
+    counts = times.groupBy("mode", "t").agg(F.count(F.lit(1)).alias("n")).withColumn("day", F.to_date("t"))
+    days = F.explode(F.sequence(F.to_date("queryStartDate"), F.to_date("queryEndDate"))).alias("day")
+    windows = logged.where("queryStartDate < queryEndDate").groupBy(*window).agg(F.count(F.lit(1)).alias("copies"))
+    covered = windows.select("*", days).join(counts, ["mode", "day"]).where("queryStartDate <= t AND t < queryEndDate")
+    readers = F.sum("copies").over(Window.partitionBy("mode", "t"))
+    found = covered.withColumn("readers", readers).groupBy(*window).agg(
+        F.sum("n").alias("source_lines"), F.sum(F.when(F.col("readers") > 1, F.col("n")).otherwise(0)).alias("shared_lines")
+    )
+    lines_of = lambda name: F.coalesce(F.col(name), F.lit(0)).alias(name)
+    out = logged.select(*window, F.col("data_count").cast("long")).join(found, window, "left")
+    out = out.select(*window, "data_count", lines_of("source_lines"), lines_of("shared_lines"))
+    finding = (
+        F.when(F.col("data_count").isNull(), "unknown")
+        .when(F.col("data_count") < F.col("source_lines"), "lost")
+        .when(F.col("data_count") > F.col("source_lines"), "extra")
+        .otherwise("equal")
+    )
+    return out.withColumn("finding", finding)

@@ -10,7 +10,8 @@ insurer name "Example" and queue feed name "exchange".
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from dataclasses import replace
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from claimlake import schema as S
 from claimlake.functions.jsonout import leaf, to_json_text
 from claimlake.functions.text import day_first, parse_clock, payor_prefix
 from claimlake.operators import codes as C
+from claimlake.operators import deliveries as V
 from claimlake.operators import documents as D
 from claimlake.operators import merge as M
 from claimlake.operators import reports as R
@@ -34,7 +36,15 @@ from claimlake.operators.projections import (
 )
 from claimlake.operators.reduce import claim_representative, current_headers, repair_bronze_duplicates, repair_silver_items
 from claimlake.plans.export import ExportSettings, claim_outcomes, export_summary, export_to_queue
-from claimlake.plans.ingest import IngestSettings, backfill_catch_up, ingest_incremental, ingest_keys, quarantine_null_keys
+from claimlake.plans.daily import run_chain
+from claimlake.plans.ingest import (
+    IngestSettings,
+    backfill_catch_up,
+    ingest_incremental,
+    ingest_keys,
+    quarantine_null_keys,
+    reprocess_quarantine,
+)
 from claimlake.plans.promote import promote_to_silver, promoted
 from claimlake.session import new_workspace, use_utc
 from claimlake.sources import extract as X
@@ -67,6 +77,10 @@ class Inputs:
     def claim_lines(self) -> DataFrame:
         return X.read_lines(self.spark, f"{self.folder}/claim_lines.parquet")
 
+    @property
+    def claim_lines_later(self) -> DataFrame:
+        return X.read_lines(self.spark, f"{self.folder}/claim_lines_later.parquet")
+
     @property
     def bronze_lines(self) -> DataFrame:
         return X.read_lines(self.spark, f"{self.folder}/bronze_lines.parquet")
@@ -564,12 +578,30 @@ def end_to_end_run(spark: SparkSession, folder: str) -> DataFrame:
     """The queue records of one whole run: ingest, promote, export."""
     inp = Inputs(spark, folder)
     layers = inp.layers("e2e", "bronze_lines", "ingest_log", "silver_header", "silver_item")
-    ingest_incremental(layers, inp.claim_lines, INGEST)
-    promote_to_silver(layers, RUN_TS)
-    export_to_queue(layers, inp.code_tables, EXPORT)
+    run_chain(layers, inp.claim_lines, inp.code_tables, INGEST, EXPORT)
     return read_outbox(spark, layers.outbox_path)
 
 
+def next_day_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The queue records that a second day's run adds, when the source holds later lines too."""
+    inp = Inputs(spark, folder)
+    layers = inp.layers("days", "bronze_lines", "ingest_log", "silver_header", "silver_item")
+    run_chain(layers, inp.claim_lines, inp.code_tables, INGEST, EXPORT)
+    next_day = RUN_TS + timedelta(days=1)
+    source = inp.claim_lines.unionByName(inp.claim_lines_later)
+    second = run_chain(layers, source, inp.code_tables, replace(INGEST, run_ts=next_day), replace(EXPORT, run_ts=next_day))
+    return read_outbox(spark, layers.outbox_path).where(F.col("batchId") == second.batch_id)
+
+
+def reprocess_quarantine_q(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze after merging the quarantined lines that a later extract holds with their keys."""
+    inp = Inputs(spark, folder)
+    layers = inp.layers("reprocess", "bronze_lines")
+    layers.append("quarantine", quarantine_null_keys(inp.claim_lines))
+    reprocess_quarantine(layers, inp.claim_lines_later)
+    return layers.read("bronze_lines")
+
+
 # --- reports ---------------------------------------------------------------------------------
 
 
@@ -642,3 +674,30 @@ def export_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Per claim an export would take: whether it fails, why, and its document."""
     inp = Inputs(spark, folder)
     return claim_outcomes(inp.silver_header, inp.silver_item, inp.codes(), EXPORT)
+
+
+def duplicate_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """Services billed under more than one claim."""
+    return R.duplicate_billing(Inputs(spark, folder).claim_lines)
+
+
+def ingest_window_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged extraction windows against the source lines they cover."""
+    inp = Inputs(spark, folder)
+    return R.ingest_window_audit(inp.ingest_log, inp.claim_lines)
+
+
+def claim_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document version sent per claim."""
+    return V.claim_history(Inputs(spark, folder).table("outbox"))
+
+
+def load_sent_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest document sent per claim, as flat rows."""
+    return V.load_sent_documents(Inputs(spark, folder).table("outbox"))
+
+
+def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims whose delivery disagrees with silver."""
+    inp = Inputs(spark, folder)
+    return V.delivery_audit(inp.silver_header, inp.silver_item, inp.table("outbox"))

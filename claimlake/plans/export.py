@@ -4,8 +4,9 @@ Order of work, so that no transaction is needed across the tables and the queue:
 requeue leftovers and claim the batch (one write of each silver table), deliver the
 documents of claims that did not fail (skipping message ids already delivered), then
 settle the claimed rows as Processed or Failed. The per-claim outcome (document or
-error) is written once before any table changes, so every later step reads one
-fixed result and a rerun after a crash rebuilds the same messages.
+error) is written once before any table changes, and the header table names the open
+batch until it is settled. The next run finishes a stopped batch from these outcomes,
+so its messages stay the same and none is sent twice.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from claimlake.operators.status import claim, is_status, item_errors, requeue_st
 from claimlake.sources.layers import Layers
 
 
+OPEN_BATCH = "claimlake.export"
+
+
 @dataclass(frozen=True)
 class ExportSettings:
     """Run clock, insurer name for claim identifiers, the queue feed name written as each
@@ -43,11 +47,10 @@ class ExportSettings:
 def claimable(headers: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The claims an export takes, after leftovers count as Pending again.
 
-    Per key the current header (greatest lastUpdated, then greatest row) decides: the
-    claim is taken when that header is Pending. Its items are its Pending rows."""
+    A claim is taken when any of its headers is Pending, with the current one of these
+    (greatest lastUpdated, then greatest row). Its items are its Pending rows."""
     as_pending = F.when(is_status(S.PROCESSING), F.lit(S.PENDING)).otherwise(F.col(S.STATUS))
-    current = current_headers(headers.withColumn(S.STATUS, as_pending))
-    taken = current.where(is_status(S.PENDING))
+    taken = current_headers(headers.withColumn(S.STATUS, as_pending).where(is_status(S.PENDING)))
     its_items = (
         items.withColumn(S.STATUS, as_pending)
         .where(is_status(S.PENDING))
@@ -89,40 +92,49 @@ class ExportReport:
 
 
 def export_to_queue(layers: Layers, codes: DataFrame, settings: ExportSettings, batch_id: str | None = None) -> ExportReport:
-    """Requeue, claim, build, deliver and settle one export batch."""
-    spark = layers.spark
+    """Finish a stopped export, if there is one; then requeue, claim, build, deliver and settle a new batch."""
+    layers.finish_switch()
+    if stopped := layers.note("silver_header", OPEN_BATCH):
+        finish_batch(layers, settings, stopped)
+    return finish_batch(layers, settings, start_batch(layers, codes, settings, batch_id))
+
+
+def start_batch(
+    layers: Layers, codes: DataFrame, settings: ExportSettings, batch_id: str | None = None, claims: DataFrame | None = None
+) -> str:
+    """Build the outcome of every claim to export (of those among claims, if given) and mark
+    them as Processing; returns the batch id, under which finish_batch finds the outcomes."""
     batch_id = batch_id or new_batch_id(settings.run_ts)
+    headers, items = layers.read("silver_header"), layers.read("silver_item")
+    wanted = headers if claims is None else headers.join(claims.select(S.CLAIM_KEY), S.CLAIM_KEY, "left_semi")
+    claim_outcomes(wanted.select(headers.columns), items, CodeIndex(codes), settings).write.parquet(outcomes_path(layers, batch_id))
+    claimed = layers.spark.read.parquet(outcomes_path(layers, batch_id)).select(S.CLAIM_KEY)
     run_ts = settings.run_ts
-    headers = layers.read("silver_header")
-    items = layers.read("silver_item")
-
-    outcomes_path = f"{layers.root}/exports/{batch_id}/outcomes"
-    claim_outcomes(headers, items, CodeIndex(codes), settings).write.mode("overwrite").parquet(outcomes_path)
-    outcomes = spark.read.parquet(outcomes_path)
-    claimed = outcomes.select(S.CLAIM_KEY)
-
-    layers.replace(
-        {
-            "silver_header": claim(requeue_stuck(headers, run_ts), claimed, run_ts),
-            "silver_item": claim(requeue_stuck(items, run_ts), claimed, run_ts),
-        }
-    )
+    folders = {
+        "silver_header": layers.stage("silver_header", claim(requeue_stuck(headers, run_ts), claimed, run_ts)),
+        "silver_item": layers.stage("silver_item", claim(requeue_stuck(items, run_ts), claimed, run_ts)),
+    }
+    layers.set_note("silver_header", OPEN_BATCH, batch_id)
+    layers.commit(folders)
+    return batch_id
+
 
-    delivered = outcomes.where(~F.col("failed"))
-    records = queue_envelope(delivered, settings.documents, settings.feed, batch_id)
+def finish_batch(layers: Layers, settings: ExportSettings, batch_id: str) -> ExportReport:
+    """Deliver a started batch and settle its claims. Repeating it delivers and changes nothing."""
+    spark = layers.spark
+    outcomes = spark.read.parquet(outcomes_path(layers, batch_id))
+    records = queue_envelope(outcomes.where(~F.col("failed")), settings.documents, settings.feed, batch_id)
     deliver_to_outbox(spark, records, layers.outbox_path)
 
-    failed_keys = outcomes.where(F.col("failed")).select(S.CLAIM_KEY)
-    claimed_headers = layers.read("silver_header")
-    claimed_items = layers.read("silver_item")
-    layers.replace(
-        {
-            "silver_header": settle(claimed_headers, failed_keys, run_ts, claimed),
-            "silver_item": settle(claimed_items, failed_keys, run_ts, claimed),
-        }
-    )
+    claimed, failed_keys = outcomes.select(S.CLAIM_KEY), outcomes.where("failed").select(S.CLAIM_KEY)
+    layers.replace({t: settle(layers.read(t), failed_keys, settings.run_ts, claimed) for t in ("silver_header", "silver_item")})
+    layers.set_note("silver_header", OPEN_BATCH, "")
     counts = {r["failed"]: r["n"] for r in outcomes.groupBy("failed").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return ExportReport(batch_id, outcomes_path, counts.get(False, 0), counts.get(True, 0))
+    return ExportReport(batch_id, outcomes_path(layers, batch_id), counts.get(False, 0), counts.get(True, 0))
+
+
+def outcomes_path(layers: Layers, batch_id: str) -> str:
+    return f"{layers.root}/exports/{batch_id}/outcomes"
 
 
 def export_summary(outcomes: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from claimlake import schema as S
 from claimlake.functions.text import utc
 from claimlake.operators.merge import upsert_landing
-from claimlake.operators.reduce import null_key_rows
+from claimlake.operators.reduce import null_key_rows, without_null_keys
 from claimlake.sources.extract import extract_by_keys, extract_changed, extract_incremental
 from claimlake.sources.layers import Layers
 from claimlake.sources.runlog import BACKFILL, BACKFILL_STEP, INCREMENTAL, KEYS, mark_of, run_row
@@ -81,7 +81,8 @@ def merge_landed(layers: Layers, landed: DataFrame) -> int:
     count = landed.count()
     if count == 0:
         return 0
-    layers.append("quarantine", quarantine_null_keys(landed))
+    # A repeated ingest finds its quarantined lines stored already.
+    layers.append("quarantine", quarantine_null_keys(landed).exceptAll(layers.read("quarantine")))
     layers.replace({"bronze_lines": upsert_landing(layers.read("bronze_lines"), landed)})
     return count
 
@@ -164,3 +165,19 @@ def backfill_catch_up(layers: Layers, source: DataFrame, settings: IngestSetting
             raise
         reports.append(RunReport(BACKFILL, lo0, hi, count, "ok" if count else "empty", {"slices": n}))
     return reports
+
+
+def reprocess_quarantine(layers: Layers, source: DataFrame) -> None:
+    """Merge quarantined lines into bronze once the source holds them with their claim key and
+    line number. Lines are recognised by their unique item code; the others stay in quarantine.
+    Bronze and the quarantine change together, so a repeated run changes nothing."""
+    layers.finish_switch()
+    item = "CD_ITEM_UNICO"
+    waiting = layers.read("quarantine")
+    repaired = without_null_keys(source, S.LINE_KEY).join(waiting.select(item).distinct(), item, "left_semi").select(source.columns)
+    layers.replace(
+        {
+            "bronze_lines": upsert_landing(layers.read("bronze_lines"), repaired),
+            "quarantine": waiting.join(repaired.select(item).distinct(), item, "left_anti"),
+        }
+    )

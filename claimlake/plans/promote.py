@@ -36,7 +36,9 @@ def promote_to_silver(layers: Layers, run_ts: datetime) -> int:
 
     The header and item views are reduced from bronze once and written beside the
     tables, and so are the reopened keys; both silver tables are then derived from these
-    fixed inputs, and their two new versions are switched in together."""
+    fixed inputs, and their two new versions are switched in together. A switch that an
+    earlier run left halfway is completed first."""
+    layers.finish_switch()
     spark = layers.spark
     work = f"{layers.root}/promotions/{run_ts:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     bronze = layers.read("bronze_lines")

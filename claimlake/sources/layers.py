@@ -14,6 +14,7 @@ shuffling the tables again.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Mapping
 
@@ -42,6 +43,7 @@ class Layers:
     }
     # Tables bucketed by claim key; the others are plain append tables.
     BUCKETED = {"bronze_lines", "silver_header", "silver_item", "claim_documents"}
+    SWITCH = "claimlake.switch"
     VIEWS = {
         "header_view": ("bronze", "bronze_lines", [S.CLAIM_KEY, *S.HEADER_FACTS]),
         "item_view": ("bronze", "bronze_lines", S.ITEM_PROJECTION),
@@ -118,10 +120,36 @@ class Layers:
         return folder
 
     def commit(self, folders: Mapping[str, str]) -> None:
-        """Point each table at its staged folder."""
+        """Point each table at its staged folder.
+
+        While several tables are switched, the first one carries a note of all their folders;
+        finish_switch completes a switch that stopped halfway."""
+        first = next(iter(folders))
+        if len(folders) > 1:
+            self.set_note(first, self.SWITCH, json.dumps(dict(folders)))
         for table, folder in folders.items():
-            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
-            self.spark.catalog.refreshTable(self.name(table))
+            self.switch(table, folder)
+        if len(folders) > 1:
+            self.set_note(first, self.SWITCH, "")
+
+    def switch(self, table: str, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def finish_switch(self) -> None:
+        """Complete a switch of several tables that stopped halfway; jobs start with this."""
+        for table in filter(self.exists, self.TABLES):
+            if folders := self.note(table, self.SWITCH):
+                self.commit(json.loads(folders))
+
+    def note(self, table: str, key: str) -> str:
+        """A short text kept with a table for the next job; empty if there is none."""
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()
+        return next((value for name, value in properties if name == key), "")
+
+    def set_note(self, table: str, key: str, text: str) -> None:
+        escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('{key}' = '{escaped}')")
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Stage every table's next state, then switch them together."""

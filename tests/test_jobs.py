@@ -17,6 +17,7 @@ from claimlake.operators import status as ST
 from claimlake.operators.merge import upsert_landing
 from claimlake.operators.outbox import read_outbox
 from claimlake.plans import catalog as K
+from claimlake.plans import export
 from claimlake.plans.export import export_to_queue
 from claimlake.plans.ingest import IngestSettings, backfill_catch_up, ingest_incremental
 from claimlake.plans.promote import promote_to_silver
@@ -209,3 +210,61 @@ def test_stream_documents_are_current(spark, tmp_path):
                                                K.C.CodeIndex(inp.code_tables), K.DOCS)
     expected = {r["CHAVE_NOTA"]: json.loads(r["document"]) for r in batch.collect()}
     assert got == expected
+
+
+def test_promotion_stopped_between_its_tables_equals_a_clean_one(spark, monkeypatch):
+    inp = K.Inputs(spark, data(ODD))
+    clean = inp.layers("clean_promotion", "bronze_lines", "silver_header", "silver_item")
+    promote_to_silver(clean, K.RUN_TS)
+    layers = inp.layers("stopped_promotion", "bronze_lines", "silver_header", "silver_item")
+    switch = layers.switch
+
+    def stop(table, folder):
+        if table == "silver_item":
+            raise InterruptedError
+        switch(table, folder)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(layers, "switch", stop)
+        promote_to_silver(layers, K.RUN_TS)
+    promote_to_silver(layers, K.RUN_TS)
+    for table in ("silver_header", "silver_item"):
+        assert rows(layers.read(table)) == rows(clean.read(table))
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", ODD])
+def test_export_stopped_before_settling_sends_each_claim_once(spark, monkeypatch, folder):
+    inp = K.Inputs(spark, data(folder))
+    clean = inp.layers("clean_export", "silver_header", "silver_item")
+    export_to_queue(clean, inp.code_tables, K.EXPORT)
+    layers = inp.layers("stopped_export", "silver_header", "silver_item")
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(export, "settle", stop)
+        export_to_queue(layers, inp.code_tables, K.EXPORT)
+    export_to_queue(layers, inp.code_tables, K.EXPORT)
+    sent = lambda x: Counter(r[0] for r in read_outbox(spark, x.outbox_path).select("jsonObject").collect())
+    assert sent(layers) == sent(clean)
+    for table in ("silver_header", "silver_item"):
+        assert rows(layers.read(table)) == rows(clean.read(table))
+
+
+def test_export_takes_a_claim_with_an_older_pending_header(spark):
+    inp = K.Inputs(spark, data(ODD))
+    taken = {r[0] for r in K.export_preview(spark, data(ODD)).select(S.CLAIM_KEY).collect()}
+    waiting = inp.silver_header.where("processStatus IN ('Pending', 'Processing') AND CHAVE_NOTA IS NOT NULL")
+    assert "NT0000000000044" in taken
+    assert taken == {r[0] for r in waiting.select(S.CLAIM_KEY).distinct().collect()}
+
+
+def test_repeated_ingest_quarantines_lines_once(spark):
+    inp = K.Inputs(spark, data(ODD))
+    layers = inp.layers("quarantined_once", "bronze_lines")
+    for _ in range(2):
+        K.ingest_keys(layers, inp.claim_lines, inp.claim_lines.select(S.MEMBER_CARD))
+    assert rows(layers.read("quarantine")) == rows(
+        K.quarantine_null_keys(inp.claim_lines.where("COD_BENEFICIARIO IS NOT NULL"))
+    )
