@@ -137,9 +137,11 @@ def test_export_documents_and_failures(spark):
         if d["CHAVE_NOTA"] is None:
             continue
         rank = (stamp(r["lastUpdated"]), tuple((d[c] is not None, d[c] or "") for c in d if c != "reopenedAt"))
+        if d["processStatus"] != "Pending":
+            continue  # a claim with any pending header is sent, from these headers alone
         if d["CHAVE_NOTA"] not in current or rank > current[d["CHAVE_NOTA"]][0]:
             current[d["CHAVE_NOTA"]] = (rank, d)
-    claimed = {k: h for k, (_, h) in current.items() if h["processStatus"] == "Pending"}
+    claimed = {k: h for k, (_, h) in current.items()}
     items = {}
     for r in inp.silver_item.collect():
         d = as_pending(r.asDict())
