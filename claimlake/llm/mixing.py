@@ -8,7 +8,7 @@ buckets, again and again, and nothing is sorted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_BITS = 12
@@ -35,18 +35,51 @@ def mix_sources(
     depends on ids and texts only, not on order or partitions. Copies of a row are taken
     alike, an empty table gives an empty result, and other columns play no part.
     """
+    sized, cuts = _sized_and_cut(docs, id_column, text_column, source_column, weights, share, most_repeats)
+    mixed = sized.join(cuts, sized["source"].eqNullSafe(cuts["of"]), "left")
+    return mixed.select(
+        F.col("id").alias(id_column), F.col("source").alias(source_column), "size", "source_size", "target", _repeats(F.col("place")).alias("repeats")
+    )
+
+
+def repeated(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
+    weights: tuple[float, ...] = (5, 2, 1),
+    share: float = 1.5,
+    most_repeats: float = 2.0,
+) -> DataFrame:
+    """docs with each row as often as mix_sources takes it, whatever its id: NULL and repeated ids too.
+
+    The thresholds, one row per source, go to the rows, so no row is looked up by its id.
+    """
+    _, cuts = _sized_and_cut(docs, id_column, text_column, source_column, weights, share, most_repeats)
+    turns = F.sequence(F.lit(1), _repeats(_place(id_column, text_column)).cast("int"))
+    mixed = docs.join(F.broadcast(cuts.select("of", "whole", "cut")), docs[source_column].eqNullSafe(F.col("of")))
+    taken = mixed.where(_repeats(_place(id_column, text_column)) > 0)
+    return taken.select(*(docs[c] for c in docs.columns), F.explode(turns).alias("_turn")).drop("_turn")
+
+
+def _place(id_column: str, text_column: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(id_column, text_column), 64 - HASH_BITS)
+
+
+def _repeats(place: Column) -> Column:
+    return F.col("whole") + (place < F.col("cut")).cast("long")
+
+
+def _sized_and_cut(
+    docs: DataFrame, id_column: str, text_column: str, source_column: str, weights: tuple[float, ...], share: float, most_repeats: float
+) -> tuple[DataFrame, DataFrame]:
+    """(id, source, size, place) per row of docs, and the thresholds of each source."""
     words = F.coalesce(F.regexp_count(text_column, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    place = F.shiftrightunsigned(F.xxhash64(id_column, text_column), 64 - HASH_BITS)
     sized = docs.select(
-        F.col(id_column).alias("id"), F.col(source_column).alias("source"), words.alias("size"), place.alias("place")
+        F.col(id_column).alias("id"), F.col(source_column).alias("source"), words.alias("size"), _place(id_column, text_column).alias("place")
     ).checkpoint()
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_repeats)
-    cuts = _thresholds(sized, targets.checkpoint())
-    mixed = sized.join(cuts, sized["source"].eqNullSafe(cuts["of"]), "left")
-    repeats = F.col("whole") + (F.col("place") < F.col("cut")).cast("long")
-    return mixed.select(
-        F.col("id").alias(id_column), F.col("source").alias(source_column), "size", "source_size", "target", repeats.alias("repeats")
-    )
+    return sized, _thresholds(sized, targets.checkpoint())
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most_repeats: float) -> DataFrame:
@@ -103,9 +136,3 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return cuts.join(last, F.col("of").eqNullSafe(F.col("last_of")), "left").select(
         "of", "source_size", "target", "whole", (F.col("cut") + nearer.cast("long")).alias("cut")
     )
-
-
-def repeated(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """docs with each row as often as the mix takes its id; mix must name each id once."""
-    taken = mix.where("repeats > 0").select(id_column, F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int"))).alias("_turn"))
-    return docs.join(taken, id_column).select(docs.columns)

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlake.llm.components import connected_components
+from claimlake.llm.expressions import WORD
 from claimlake.llm.shingles import mix, shingle_sets, small_batches
 from claimlake.session import new_workspace
 
@@ -103,13 +104,19 @@ def near_duplicates(
 def one_per_component(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """docs with one row of each group of near duplicates, the one with the smallest id.
 
-    Rows that repeat an id count as copies when they are linked: one of them stays. Rows
-    without a NULL id are treated alike; every row with a NULL id stays.
+    Only their texts link rows: those that share an id, or have none, all stay unless they are
+    near duplicates. A NULL id comes after all others. Rows without words all stay.
     """
-    found = near_duplicates(docs, id_column, text_column)
-    kept = found.where(F.col(id_column) == F.col("component_id")).select(id_column).distinct()
-    named = docs.where(F.col(id_column).isNotNull()).join(kept, id_column, "left_semi").dropDuplicates([id_column])
-    return named.select(docs.columns).unionByName(docs.where(F.col(id_column).isNull()))
+    # Rows are told apart by a hash of id and text; rows equal in both are copies, of which one stays.
+    keyed = docs.withColumn("_row", F.xxhash64(id_column, text_column))
+    worded = F.coalesce(F.col(text_column).rlike(WORD), F.lit(False))
+    texts = keyed.where(worded)
+    groups = near_duplicates(texts, "_row", text_column).select("_row", "component_id")
+    ids = texts.select("_row", F.col(id_column).alias("id")).distinct()
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_row"))
+    kept = groups.join(ids, "_row").groupBy("component_id").agg(first.alias("first")).select(F.col("first._row").alias("_row"))
+    single = texts.join(kept, "_row", "left_semi").dropDuplicates(["_row", id_column])
+    return single.select(docs.columns).unionByName(docs.where(~worded))
 
 
 def _checked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, docs: DataFrame, percent: int, width: int, home: str) -> DataFrame:

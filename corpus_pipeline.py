@@ -32,7 +32,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in the amounts that the sources' weights ask for: some twice, some not at all."""
-    return mixing.repeated(docs, mixing.mix_sources(docs))
+    return mixing.repeated(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -138,10 +139,24 @@ def test_mix_meets_targets(spark, docs, none):
     assert all(abs(s.taken - s.target) <= 9 and s.target <= 2 * s["size"] + 1e-6 for s in sources)
     again = mix_sources(many.repartition(7)).select("doc_id", "repeats")
     assert mixed.select("doc_id", "repeats").exceptAll(again).count() == 0
-    assert repeated(many, mixed).count() == mixed.agg(F.sum("repeats")).first()[0]
+    assert repeated(many).count() == mixed.agg(F.sum("repeats")).first()[0]
     assert mix_sources(docs).count() == docs.count() and mix_sources(none).count() == 0
 
 
+def test_rows_are_kept_whatever_their_ids(spark):
+    texts = [f"text {i} " + " ".join(f"w{i}x{k}" for k in range(30)) for i in range(40)]
+    rows = [(None if i % 4 == 0 else i // 4, text, "a" if i % 2 else None, i) for i, text in enumerate(texts)]
+    rows += [(None, texts[1] + " end", "a", 40), (7, None, "a", 41), (7, None, "a", 42), (None, texts[4], None, 43)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, number int")
+    single = {r.number for r in one_per_component(table).collect()}
+    assert single - {4, 43} == {*range(43)} - {4, 40} and len(single & {4, 43}) == 1
+    taken = Counter(r.number for r in repeated(table, share=2.0).collect())
+    assert taken == {r[3]: 2 for r in rows}
+    one = repeated(table, share=1.2)
+    expected = mix_sources(table, share=1.2).where("repeats > 0").select("doc_id", "source", F.explode(F.expr("sequence(1, int(repeats))")))
+    assert one.select("doc_id", "source").exceptAll(expected.select("doc_id", "source")).count() == 0 and one.count() == expected.count()
+
+
 def test_quality_on_held_out_texts(spark, docs, none):
     rng = random.Random(9)
     good = [" ".join(rng.choices(["the", "sea", "was", "calm", "and", "wide"], k=40)) + "." for _ in range(150)]
