@@ -26,9 +26,9 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# Hexadecimal digests (MD5, SHA-1, SHA-2) and UUIDs; words, also joined ones, without digits.
+# Hexadecimal digests (MD5, SHA-1, SHA-2), UUIDs, and numbers.
 DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.IGNORECASE)
-IDENTIFIER = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[^0-9]*|[0-9+/_=-]*", re.IGNORECASE)
+IDENTIFIER = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]*", re.IGNORECASE)
 
 
 def find_secrets(

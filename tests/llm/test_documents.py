@@ -103,6 +103,15 @@ def test_secrets(spark, none):
 def test_personal_data(spark, none):
     seeds = [f"write to reader{i}@mail.example now, member 1.2.3.{i} and member AB-{i}1734-X" for i in range(8)]
     texts = [*seeds, "card 4111 1111 1111 1111, 999.1.1.1, +1 (555) 010-9999", "a@b.c.d_e@f.g", None, "", "9" * 30_000, "a" * 200_000, "a@b" + ".c" * 20_000]
+def test_random_keys_of_letters_only(spark):
+    rng = random.Random(8)
+    keys = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", k=32)) for _ in range(20)]
+    texts = [*keys, "getElementsByClassName", "internationalization", "usr/share/documentation/licenses", "-" * 40]
+    docs = spark.createDataFrame([(i, f"see {t} there") for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.kind, s.end) for s in r.secrets] for r in find_secrets(docs, RANKS).collect()}
+    assert found == {i: [(4, 3, 36)] if i < 20 else [] for i in range(len(texts))}
+
+
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: [(KINDS[s.kind], texts[r.doc_id][s.start : s.end]) for s in r.spans] for r in find_personal_data(docs).collect()}
     assert found[3] == [("email", "reader3@mail.example"), ("ip", "1.2.3.3"), ("context", "AB-31734-X")]
