@@ -9,6 +9,7 @@ second round over all tasks' leftovers, largest pieces first.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -38,8 +39,8 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece of a document: where it starts there, and where it lies in a sequence.
 
-    A document is its text's token ids followed by end_id; special tokens in a text count as
-    ordinary text, and a NULL text as an empty one. Documents longer than a sequence are cut
+    A document is its text's token ids followed by end_id; `<|endoftext|>` in a text is
+    the vocabulary's token of that name, and a NULL text counts as an empty one. Documents longer than a sequence are cut
     into whole sequences and a rest. token_ids holds the piece's ids as little-endian
     unsigned 32-bit numbers. Rows with equal or NULL ids are packed as separate documents;
     other columns are dropped; an empty table gives no pieces. ranks_file is read once, on the
@@ -74,7 +75,7 @@ def pack_documents(
 def _pieces(batches: Iterator[pa.RecordBatch], ranks: bytes, longest: int, end_id: int) -> Iterator[tuple]:
     """(id, start, length, token_ids, doc_tokens) of each document, cut to fit a sequence."""
     end = np.array([end_id], "<u4").tobytes()
-    encode = encoding(ranks).encode_ordinary
+    encode = partial(encoding(ranks).encode, allowed_special="all")
     for batch in batches:
         for doc, text in zip(batch["id"], batch["text"]):
             doc, ids = doc.as_py(), np.array(encode(text.as_py()), "<u4").tobytes() + end

@@ -70,7 +70,6 @@ def test_near_duplicates_equal_brute_force(docs, none):
 
 def test_packing_holds_every_token_once(docs, none):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = pack_documents(docs, RANKS).orderBy("doc_id", "start").collect()
     ids = {}
     for piece in pieces:
@@ -85,6 +84,10 @@ def test_packing_holds_every_token_once(docs, none):
         end[piece.sequence_id] = piece.offset + piece.length
     assert max(end.values()) <= 2048 and sum(end.values()) > 0.9 * 2048 * (len(end) - 1)
     assert pack_documents(none, RANKS).count() == 0
+    text = "one <|endoftext|> two<|endoftext|>"
+    piece = pack_documents(none.sparkSession.createDataFrame([(1, text)], "doc_id long, text string"), RANKS).first()
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(piece.token_ids, "<u4").tolist() == [*expected, 1] and expected.count(50256) == 2
 
 
 def test_secrets(spark, none):
