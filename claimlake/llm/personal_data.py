@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.llm.expressions import match_spans, words
+from claimlake.llm.expressions import let, match_spans, words
 from claimlake.session import new_workspace
 
 KINDS = ("email", "ip", "card", "phone", "context")
@@ -58,9 +58,9 @@ def find_personal_data(
 
     entities = found.select("row", F.explode("found").alias("e")).select("row", "e.*")
     graph = entities.where("before != ''").groupBy("before", "value").agg(F.count("*").alias("n"), F.min("kind").alias("kind")).checkpoint()
-    seeds = graph.where("kind < 4").select("before").distinct()
+    contexts = graph.select("before").distinct()
     said = docs.select(F.explode(words(F.col(text_column))).alias("before")).groupBy("before")
-    totals = said.agg(F.count("*").alias("total")).join(seeds, "before", "left_semi").checkpoint()
+    totals = said.agg(F.count("*").alias("total")).join(contexts, "before", "left_semi").checkpoint()
     patterns = _confident_patterns(graph, totals, rounds, confidence, support)
 
     unseen = entities.where("kind = 4").join(patterns, "before", "left_semi")
@@ -90,9 +90,15 @@ def _of_kind(kind: int, spans: Column) -> Column:
 
 
 def _word_before(text: Column, start: Column) -> Column:
-    """The word before a position, or its last 60 characters; empty at the text's start."""
+    """The word before a position and any white space, or its last 60 characters; empty at the text's start."""
     near = F.substring(text, F.greatest(start - 62, F.lit(0)) + 1, F.least(start, F.lit(62)))
-    return F.regexp_extract(near, r"([^\x20\x09-\x0D]{1,60})[\x20\x09-\x0D][(\x22']?$", 1)
+    unquoted = lambda head: F.when(F.right(head, F.lit(1)).isin("(", '"', "'"), F.left(head, F.length(head) - 1)).otherwise(head)
+    word = lambda head: F.regexp_extract(F.right(F.rtrim(head, F.lit(" \t\n\v\f\r")), F.lit(60)), r"[^\x20\x09-\x0D]+$", 0)
+    # White space may be longer than what is near, so the whole text before is looked at.
+    far = let(let(F.substring(text, F.lit(1), start), unquoted), word)
+    return F.when(near.rlike(r"[\x20\x09-\x0D]{2}[(\x22']?$"), far).otherwise(
+        F.regexp_extract(near, r"([^\x20\x09-\x0D]{1,60})[\x20\x09-\x0D][(\x22']?$", 1)
+    )
 
 
 def _known_formats(text: Column) -> list[Column]:

@@ -124,6 +124,16 @@ def test_random_keys_of_letters_only(spark):
     assert find_personal_data(none).count() == 0
 
 
+def test_new_contexts_come_from_identifiers_found_before(spark):
+    texts = [f"member 1.2.3.{i} and member AB-{i}1734-X" for i in range(8)]
+    texts += [f"passport{gap}AB-{i}1734-X" for i, gap in enumerate(["  ", "\n    ", " " * 90, "\t", " ", " "])]
+    texts += ["passport \n ZZ-99887-Q", "x" * 70 + "  ZZ-99887-Q"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans if KINDS[s.kind] == "context"] for r in find_personal_data(docs).collect()}
+    assert [found[i] for i in range(8, 14)] == [[f"AB-{i}1734-X"] for i in range(6)]
+    assert found[14] == ["ZZ-99887-Q"] and found[15] == []
+
+
 def test_rules_count_words_and_repeats(docs, none):
     for r in judge_texts(docs, docs.where("doc_id < 50")).collect():
         text = made_up()[r.doc_id] or ""
