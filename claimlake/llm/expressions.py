@@ -21,11 +21,6 @@ def words(text: Column) -> Column:
     return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, r"[\x20\x09-\x0D]+"))
 
 
-def bucket(value: Column, bits: int) -> Column:
-    """A hash of value in [0, 2^bits)."""
-    return F.shiftrightunsigned(F.xxhash64(value), 64 - bits).cast("int")
-
-
 def match_spans(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as structs (start, end, value), in code points.
 

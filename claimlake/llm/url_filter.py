@@ -8,16 +8,19 @@ that the labelled URLs hold.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.llm.expressions import bucket, let, lookup_table
+from claimlake.llm.expressions import let
+from claimlake.session import new_workspace
 
 ORDER = 4
-BITS = 16
 SMOOTHING = 2.0
+UNIT = 1e-6
 # Words of advertising, gambling and drug trade, whose URLs serve as rejected examples.
 REJECTED_WORDS = ("casino", "poker", "bets", "pills", "viagra", "ads", "track", "xxx")
 
@@ -66,12 +69,16 @@ def judge_urls(
     parts = parts.withColumn("rule", F.coalesce(*(F.when(fit, F.lit(r.host + r.path)) for fit, r in fits), F.lit(None).cast("string")))
     allowed = F.col("rule").isin([r.host + r.path for r in rules if r.allow])
 
-    characters = F.split(F.translate(F.concat("host", "path"), "123456789", "000000000"), "")
+    masked = F.translate(F.concat("host", "path"), "123456789", "000000000")
     unwanted = F.col("host").rlike("|".join(REJECTED_WORDS))
     sign = F.when(unwanted, False).when(F.col("rule").isNotNull(), allowed)
-    parts = parts.withColumns({"unwanted": unwanted, "accepted": sign, "characters": characters})
-    model = character_model(parts.where("accepted IS NOT NULL").select("accepted", "characters"))
-    scored = parts.withColumn("score", _score(F.col("characters"), model)).drop("characters").checkpoint()
+    parts = parts.withColumns({"unwanted": unwanted, "accepted": sign, "masked": masked})
+    spark = pages.sparkSession
+    home = new_workspace(spark, "urls")
+    urls = parts.groupBy("masked").agg(F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no"))
+    urls.withColumn("url", F.monotonically_increasing_id()).write.parquet(f"{home}/urls")
+    urls = spark.read.parquet(f"{home}/urls")
+    scored = parts.join(_scores(urls, character_model(urls), home), "masked").drop("masked").checkpoint()
     limits = scored.agg(
         F.percentile_approx(F.when(F.col("accepted"), F.col("score")), 1 - accepted_share, 10_000),
         F.percentile_approx(F.when(F.col("unwanted"), F.col("score")), accepted_share, 10_000),
@@ -86,15 +93,20 @@ def _contexts(characters: Column, at: Column) -> list[Column]:
     return [F.array_join(F.slice(characters, F.greatest(at - k, F.lit(1)), F.least(at, F.lit(k + 1))), "") for k in range(ORDER + 1)]
 
 
-def character_model(examples: DataFrame) -> list[Column]:
-    """Per order, a lookup table of log probability ratios by the hash of context and character.
+def _at_each_place(url: str, found: Callable[[Column, Column], Column]) -> Column:
+    return let(F.split(url, ""), lambda characters: F.transform(F.sequence(F.lit(1), F.size(characters)), lambda at: found(characters, at)))
 
-    Two contexts that share a place in the table share the mean of their ratios.
+
+def character_model(examples: DataFrame) -> DataFrame:
+    """(text, ratio) per context and character of the examples (masked, yes, no), which count as often as yes and no say.
+
+    ratio is the log of the character's probability in accepted URLs to that in rejected ones, in
+    whole UNITs, so that sums don't depend on their order.
     """
-    places = examples.select("accepted", "characters", F.explode(F.sequence(F.lit(1), F.size("characters"))).alias("at"))
-    texts = places.select("accepted", F.explode(F.array(*_contexts(F.col("characters"), F.col("at")))).alias("text"))
-    counts = texts.groupBy("text").agg(F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no")).checkpoint()
-    tables = []
+    texts = F.explode(F.flatten(_at_each_place("masked", lambda characters, at: F.array(*_contexts(characters, at)))))
+    texts = examples.where("yes + no > 0").select("yes", "no", texts.alias("text"))
+    counts = texts.groupBy("text").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")).checkpoint()
+    levels = []
     below = None
     for k in range(ORDER + 1):
         level = counts.where(F.length("text") == k + 1).withColumn("context", F.substring("text", 1, k))
@@ -108,18 +120,23 @@ def character_model(examples: DataFrame) -> list[Column]:
             level = level.withColumn(f"{side}_share", (F.col(side) + prior) / (F.sum(side).over(in_context) + SMOOTHING))
         level = level.select("text", "yes_share", "no_share").checkpoint()
         below = level.select(F.col("text").alias("tail"), F.col("yes_share").alias("yes_below"), F.col("no_share").alias("no_below"))
-        ratio = F.avg(F.log(F.col("yes_share") / F.col("no_share"))).alias("value")
-        tables.append(lookup_table(level.groupBy(bucket(F.col("text"), BITS).alias("place")).agg(ratio), BITS))
-    return tables
+        levels.append(level.select("text", F.round(F.log(F.col("yes_share") / F.col("no_share")) / UNIT).cast("long").alias("ratio")))
+    return reduce(DataFrame.unionByName, levels)
 
 
-def _score(characters: Column, model: list[Column]) -> Column:
-    """The mean over all characters of the log ratio in the longest known context."""
-    def total(tables: Column) -> Column:
-        def step(total: Column, at: Column) -> Column:
-            known = [F.nanvl(F.get(tables[k], bucket(text, BITS)), F.lit(None).cast("double")) for k, text in enumerate(_contexts(characters, at))]
-            return total + F.coalesce(*reversed(known), F.lit(0.0))
+def _scores(urls: DataFrame, model: DataFrame, home: str) -> DataFrame:
+    """(masked, score) per row of urls (url, masked): the mean over all characters of the log ratio in the longest known context.
 
-        return F.aggregate(F.sequence(F.lit(1), F.size(characters)), F.lit(0.0), step)
-
-    return let(F.array(*model), total) / F.size(characters)
+    Tables that are joined are written first, so that their sizes are known and frequent
+    contexts can be dealt to several tasks.
+    """
+    spark = urls.sparkSession
+    places = urls.select("url", F.explode(_at_each_place("masked", lambda characters, at: _contexts(characters, at)[ORDER])).alias("longest"))
+    tails = F.transform(F.sequence(F.lit(1), F.greatest(F.length("longest"), F.lit(1))), lambda n: F.substring("longest", n, F.lit(ORDER + 1)))
+    tails = places.select("longest").distinct().select("longest", F.explode(tails).alias("text"))
+    known = tails.join(model, "text").groupBy("longest").agg(F.max_by("ratio", F.length("text")).alias("ratio"))
+    known.write.parquet(f"{home}/known")
+    totals = places.join(spark.read.parquet(f"{home}/known"), "longest").groupBy("url").agg(F.sum("ratio").alias("total"))
+    score = F.coalesce("total", F.lit(0)) * UNIT / F.size(F.split("masked", ""))
+    urls.join(totals, "url", "left").select("masked", score.alias("score")).write.parquet(f"{home}/scores")
+    return spark.read.parquet(f"{home}/scores")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+import random
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from claimlake.llm.url_filter import judge_urls
+from claimlake.llm.url_filter import REJECTED_WORDS, Rule, judge_urls
 from claimlake.llm.vector_search import top_inner_products
 
 
@@ -24,6 +28,36 @@ def test_urls(spark):
     assert judge_urls(pages.where("false")).count() == 0
 
 
+def test_url_scores_use_every_context(spark):
+    rng = random.Random(2)
+    hosts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=40)) for _ in range(3000)]
+    hosts = [h + (".org", ".com", ".net")[i % 3] for i, h in enumerate(hosts)]
+    rules = (Rule("org", "/", True), Rule("com", "/", False))
+    pages = spark.createDataFrame([(i, f"x://{h}/") for i, h in enumerate(hosts)], "page_id long, url string")
+    counts, inside = Counter(), Counter()
+    unwanted = [any(w in h for w in REJECTED_WORDS) for h in hosts]
+    for i, h in enumerate(hosts):
+        if i % 3 < 2 or unwanted[i]:
+            side = i % 3 == 0 and not unwanted[i]
+            for at in range(len(h) + 1):
+                for k in range(5):
+                    counts[side, (h + "/")[max(at - k, 0) : at + 1]] += 1
+    for (side, text), n in counts.items():
+        inside[side, len(text), text[:-1]] += n
+
+    def share(side, text):
+        below = share(side, text[1:]) if len(text) > 1 else 1 / 64
+        return (counts[side, text] + 2 * below) / (inside[side, len(text), text[:-1]] + 2)
+
+    for r in judge_urls(pages, rules=rules).where("page_id % 50 = 2").collect():
+        url, total = hosts[r.page_id] + "/", 0
+        for at in range(len(url)):
+            texts = [url[k : at + 1] for k in range(max(at - 4, 0), at + 1)]
+            text = next(t for t in texts if counts[True, t] or counts[False, t])
+            total += math.log(share(True, text) / share(False, text))
+        assert abs(r.score - total / len(url)) < 1e-5
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = [v.tolist() for v in rng.normal(size=(3000, 8)).round(2)]
