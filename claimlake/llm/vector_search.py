@@ -35,8 +35,9 @@ def top_inner_products(
     Components count as floor(scale * x) and scores are their exact integer inner products.
     Queries are the rows of vectors for which is_query holds. Rows with a NULL id or vector,
     an empty vector, or a NULL or non-finite component take no part, and vectors of different
-    length aren't compared. A query with fewer than k other rows gets all of them. Rows that
-    share the query's id are left out of its result; other columns play no part. Queries meet
+    length aren't compared. A query with fewer than k other ids gets all of them. Rows that
+    share an id count as one: each query id has one result, which holds another id once, with
+    the greatest score among their rows. Other columns play no part. Queries meet
     shards in blocks of bounded size, so no task holds more than one of each.
     """
     parts = F.transform(vector_column, lambda x: F.floor(F.lit(scale) * x.cast("double")))
@@ -53,18 +54,24 @@ def top_inner_products(
     search = lambda asked, held: _search(asked, held, k)
     shard = ["length", "shard"]
     first = _grouped(queries, [*shard, "block"]).cogroup(_grouped(_for_blocks(rows, blocks), [*shard, "block"])).applyInArrow(search, FOUND)
+    first = _once(first)
     if shards > 1:
         first = first.checkpoint()
         full = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
         bounded = queries.drop("least").join(full, F.col("id") == F.col("query_id"), "left").withColumnRenamed("shard", "home")
         others = bounded.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where("shard != home")
         rest = _grouped(others, [*shard, "block"]).cogroup(_grouped(_for_blocks(rows, blocks), [*shard, "block"])).applyInArrow(search, FOUND)
-        first = first.unionByName(rest)
+        first = _once(first.unionByName(rest))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     best = first.withColumn("rank", rank).where(F.col("rank") <= k)
     return best.select("query_id", "rank", F.col("vec_id").alias(id_column), "score")
 
 
+def _once(found: DataFrame) -> DataFrame:
+    """Each pair of ids once, with its greatest score."""
+    return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+
+
 def _for_blocks(rows: DataFrame, blocks: int) -> DataFrame:
     """Every row once for each block of queries."""
     return rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -117,13 +124,14 @@ class Tree:
             order[start:end] = order[start:end][halves]
             waiting += [(2 * node + 1, start, start + middle), (2 * node + 2, start + middle, end)]
         self.vectors, self.ids = vectors[order], ids[order]
+        self.repeated = len(np.unique(ids)) < len(ids)
 
     def bound(self, node: int, query: np.ndarray):
         low, high = self.boxes[node]
         return np.maximum(query * low, query * high).sum()
 
     def best(self, query: np.ndarray, own: int, k: int, least: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """Scores and ids of up to k rows, none below `least`, by falling score and then id."""
+        """Scores and ids of up to k different ids, none below `least`."""
         scores, ids = np.zeros(0, query.dtype), np.zeros(0, self.ids.dtype)
         waiting = [(-self.bound(0, query), 0)]
         while waiting:
@@ -138,6 +146,10 @@ class Tree:
             new, named = self.vectors[rows] @ query, self.ids[rows]
             keep = named != own if least is None else (new >= least) & (named != own)
             scores, ids = np.concatenate([scores, new[keep]]), np.concatenate([ids, named[keep]])
+            if self.repeated:
+                order = np.lexsort((-scores, ids))
+                order = order[np.diff(ids[order], prepend=ids[order][:1] - 1) != 0]
+                scores, ids = scores[order], ids[order]
             if len(ids) > k:
                 order = np.lexsort((ids, -scores))[:k]
                 scores, ids = scores[order], ids[order]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -58,6 +59,23 @@ def test_url_scores_use_every_context(spark):
         assert abs(r.score - total / len(url)) < 1e-5
 
 
+def test_repeated_ids_have_one_result_of_different_neighbours(spark):
+    rng = np.random.default_rng(6)
+    ids = [*range(200), *range(0, 200, 20), *range(0, 200, 20), *range(1, 60)]
+    vectors = rng.normal(size=(len(ids), 6)).round(2)
+    vectors[200:210] = vectors[:200:20]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, vectors)], "vec_id long, embedding array<double>")
+    whole = np.floor(64 * vectors).astype(int)
+    scores = {}
+    for (a, x), (b, y) in product(zip(ids, whole), repeat=2):
+        if a % 20 == 0 and a != b:
+            scores.setdefault(a, {})[b] = max(int(x @ y), scores.get(a, {}).get(b, -(10**9)))
+    expected = {(a, rank, b, s) for a, found in scores.items() for rank, (b, s) in enumerate(sorted(found.items(), key=lambda f: (-f[1], f[0]))[:20], 1)}
+    for shard_rows in (20_000, 60):
+        found = top_inner_products(table, F.col("vec_id") % 20 == 0, shard_rows=shard_rows).collect()
+        assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = [v.tolist() for v in rng.normal(size=(3000, 8)).round(2)]
