@@ -1,7 +1,8 @@
 """Quality rules for whole texts: fixed counts, and likeness to trusted text.
 
-Likeness is the log-likelihood ratio of a text's words under two multinomial models over hash
-buckets, one counted from trusted texts and one from the raw corpus, per word. The same text gets the same verdict wherever it stands.
+Likeness is the log-likelihood ratio of a text's words and pairs of adjacent words under two
+multinomial models over hash buckets, one counted from trusted texts and one from the raw corpus,
+per word or pair. The same text gets the same verdict wherever it stands.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def judge_texts(
 
     A text fails the fixed rules with fewer than 20 words, or with over 30% of its words in
     8-word windows that occur twice or more in it. Others are kept when their likeness per
-    word is at least threshold. trusted names trusted documents by id; most_trusted
+    word or pair is at least threshold. trusted names trusted documents by id; most_trusted
     bounds how many of them are counted, chosen by a hash of the id, while the raw model
     covers every text. NULL and empty texts have no words and fail. Copies are judged alike,
     other columns are dropped, and with no trusted text at all only the fixed rules decide.
@@ -94,8 +95,8 @@ def repeated_words(hashes: Column) -> Column:
 
 def log_ratios(docs: DataFrame, text_column: str) -> Column:
     """The log ratio of each bucket's share in trusted texts (_trusted = 1) to its share in all texts."""
-    found = docs.select("_trusted", F.explode(words(F.col(text_column))).alias("word"))
-    places = found.select("_trusted", _place(F.xxhash64("word")).alias("place"))
+    hashes = F.transform(words(F.col(text_column)), lambda word: F.xxhash64(word))
+    places = docs.select("_trusted", F.explode(let(hashes, _grams)).alias("gram")).select("_trusted", _place(F.col("gram")).alias("place"))
     counts = places.groupBy("place").agg(F.count("*").alias("raw"), F.count("_trusted").alias("target")).checkpoint()
     total = counts.agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).first()
     if not total["target"]:
@@ -108,6 +109,11 @@ def _place(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 64 - BITS).cast("int")
 
 
+def _grams(hashes: Column) -> Column:
+    """The hashes of a text's words, and of its pairs of adjacent words."""
+    return F.concat(hashes, _joined(hashes, 1))
+
+
 def _likeness(hashes: Column, ratios: Column) -> Column:
-    total = let(ratios, lambda table: F.aggregate(hashes, F.lit(0.0), lambda total, word: total + F.get(table, _place(word))))
-    return F.when(F.size(hashes) > 0, total / F.size(hashes))
+    total = lambda table: F.aggregate(_grams(hashes), F.lit(0.0), lambda total, gram: total + F.get(table, _place(gram)))
+    return F.when(F.size(hashes) > 0, let(ratios, total) / (2 * F.size(hashes) - 1))

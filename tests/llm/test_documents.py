@@ -103,9 +103,6 @@ def test_secrets(spark, none):
     assert find_secrets(none, RANKS).count() == 0
 
 
-def test_personal_data(spark, none):
-    seeds = [f"write to reader{i}@mail.example now, member 1.2.3.{i} and member AB-{i}1734-X" for i in range(8)]
-    texts = [*seeds, "card 4111 1111 1111 1111, 999.1.1.1, +1 (555) 010-9999", "a@b.c.d_e@f.g", None, "", "9" * 30_000, "a" * 200_000, "a@b" + ".c" * 20_000]
 def test_random_keys_of_letters_only(spark):
     rng = random.Random(8)
     keys = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", k=32)) for _ in range(20)]
@@ -115,6 +112,9 @@ def test_random_keys_of_letters_only(spark):
     assert found == {i: [(4, 3, 36)] if i < 20 else [] for i in range(len(texts))}
 
 
+def test_personal_data(spark, none):
+    seeds = [f"write to reader{i}@mail.example now, member 1.2.3.{i} and member AB-{i}1734-X" for i in range(8)]
+    texts = [*seeds, "card 4111 1111 1111 1111, 999.1.1.1, +1 (555) 010-9999", "a@b.c.d_e@f.g", None, "", "9" * 30_000, "a" * 200_000, "a@b" + ".c" * 20_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: [(KINDS[s.kind], texts[r.doc_id][s.start : s.end]) for s in r.spans] for r in find_personal_data(docs).collect()}
     assert found[3] == [("email", "reader3@mail.example"), ("ip", "1.2.3.3"), ("context", "AB-31734-X")]
@@ -150,6 +150,16 @@ def test_rules_count_words_and_repeats(docs, none):
     assert judge_texts(none, none).count() == 0
 
 
+def test_word_order_counts(spark):
+    rng = random.Random(4)
+    ring = [f"word{i}" for i in range(60)]
+    prose = [" ".join((ring * 2)[i % 60 : i % 60 + 40]) for i in range(120)]
+    shuffled = [" ".join(rng.sample(t.split(), 40)) for t in prose]
+    docs = spark.createDataFrame(list(enumerate(prose + shuffled)), "doc_id long, text string")
+    found = {r.doc_id: r for r in judge_texts(docs, docs.where("doc_id < 100")).collect()}
+    assert all(found[i].likeness > found[i + 120].likeness + 0.2 for i in range(120))
+
+
 def test_mix_meets_targets(spark, docs, none):
     rng = random.Random(5)
     rows = [(i, "w " * rng.randint(0, 9), rng.choice(["a", "a", "a", "b", "c", "d", None])) for i in range(4000)]
