@@ -1,9 +1,17 @@
-"""Finding license notices: winnowed fingerprints pick candidates, a banded alignment confirms them."""
+"""Finding license notices and full license texts.
+
+Winnowed fingerprints pick candidates for short notices, and a banded alignment confirms them.
+Full texts are candidates where enough of their fingerprints occur, and are compared word by word.
+"""
 
 from __future__ import annotations
 
+import json
 import re
+from collections import Counter
 from collections.abc import Iterator
+from difflib import SequenceMatcher
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +21,13 @@ from pyspark.sql import functions as F
 from claimlake.llm.shingles import small_batches, text_chunks, word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "reserved": "All rights reserved.",
-}
+# Every license's usual wordings, from short notices to its full text.
+CATALOGUE: dict[str, list[str]] = json.loads(Path(__file__).with_name("licenses.json").read_text("utf-8"))
+TEMPLATES = {name: wordings[0] for name, wordings in CATALOGUE.items()}
 GRAM, WINDOW, BAND = 3, 2, 4
+SHORT = 60  # words of the longest notice that is aligned in a band
+MARKS = ".,;:!?()[]{}<>\"'`*#/|=_-"
+IS_MARK = np.isin(np.arange(256), list(MARKS.encode()))
 
 
 def _grams(words: np.ndarray) -> np.ndarray:
@@ -33,45 +41,84 @@ def _aligned(template: list[str], words: list[str], start: int) -> list[int]:
     for i, wanted in enumerate(template):
         longer = {}
         for j in range(max(start + i - BAND, 0), min(start + i + BAND + 1, len(words))):
-            if _plain(words[j]) == _plain(wanted):
+            if words[j] == wanted:
                 longer[j] = [*max((path for end, path in best.items() if end < j), key=len), j]
         best |= {j: path for j, path in longer.items() if len(path) >= len(best.get(j, []))}
     return max(best.values(), key=len)
 
 
 def _plain(word: str) -> str:
-    return word.lower().strip(".,;:")
+    return word.strip(MARKS).lower()
+
+
+def _without_marks(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The bytes of texts with spaces for the marks around words, as _plain takes them off."""
+    marks, at = IS_MARK[raw], np.arange(len(raw))
+    core = ~marks & (raw != 32) & ((raw < 9) | (raw > 13))
+    lengths = np.diff(offsets)
+    before = np.maximum.accumulate(np.where(marks, -1, at))
+    after = np.minimum.accumulate(np.where(marks, len(raw), at)[::-1])[::-1]
+    inside = (before >= np.repeat(offsets[:-1], lengths)) & (after < np.repeat(offsets[1:], lengths))
+    inside &= core[np.maximum(before, 0)] & core[np.minimum(after, len(raw) - 1)]
+    return np.where(marks & ~inside, np.uint8(32), raw)
+
+
+def _naming(template: list[str]) -> set[str]:
+    """The words that a notice can't do without: versions and abbreviations."""
+    return {_plain(w) for w in template if any(c.isdigit() for c in w) or (len(_plain(w)) > 1 and w.isupper())}
+
+
+def _whole_texts(template: list[str], words: list[str], hits: list[tuple[int, int]], least: float, coverage: float) -> Iterator[tuple[int, int, int]]:
+    """(first word, last word, matched words) of each copy of a long template; hits are places of equal grams in both."""
+    slack = int((1 - coverage) * len(template)) + BAND
+    while len({place for _, place in hits}) >= least:
+        start = Counter(hit - place for hit, place in hits).most_common(1)[0][0]
+        low, high = max(start - slack, 0), start + len(template) + slack
+        blocks = SequenceMatcher(None, template, words[low:high], autojunk=False).get_matching_blocks()[:-1]
+        solid = [k for k, block in enumerate(blocks) if block.size >= GRAM]
+        blocks = blocks[solid[0] : solid[-1] + 1]
+        matched, first, last = sum(b.size for b in blocks), low + blocks[0].b, low + blocks[-1].b + blocks[-1].size - 1
+        if matched >= coverage * len(template):
+            yield first, last, matched
+        hits = [h for h in hits if not first <= h[0] <= last and h[0] - h[1] != start]
 
 
 def _apart(notices: set[tuple]) -> list[tuple]:
-    """Notices (license, start, end, coverage) of one text, without those that overlap a better one of their license."""
+    """Notices (license, start, end, coverage, matched words) of one text, without those that overlap a longer match."""
     kept: list[tuple] = []
-    for notice in sorted(notices, key=lambda n: (-n[3], n)):
-        if all(notice[0] != k[0] or notice[2] <= k[1] or k[2] <= notice[1] for k in kept):
+    for notice in sorted(notices, key=lambda n: (-n[4], -n[3], n)):
+        if all(notice[2] <= k[1] or k[2] <= notice[1] for k in kept):
             kept.append(notice)
     return sorted(kept, key=lambda n: (n[1], n))
 
 
 def find_licenses(
     docs: DataFrame,
-    templates: dict[str, str] = TEMPLATES,
+    templates: dict[str, str | list[str]] = CATALOGUE,
     id_column: str = "doc_id",
     text_column: str = "text",
     coverage: float = 0.8,
 ) -> DataFrame:
     """(id, license, start, end, coverage) per notice that holds enough of a template's words in order.
 
-    Positions count code points. Of overlapping notices of one license, the one with the greatest
-    coverage counts. Repeated rows and rows with a NULL id give their notices too; NULL and empty
+    templates has one wording or several per license. Marks around words play no part, and
+    versions and abbreviations in a short notice must match. Positions count code points. Of
+    overlapping notices, the one that matches the most words counts. Repeated rows and rows with a NULL id give their notices too; NULL and empty
     texts and an empty table have none. Other columns are dropped.
     """
-    index: dict[int, list[tuple[str, int]]] = {}
-    for name, text in templates.items():
-        grams = _grams(next(word_hashes(raw, at)[0] for _, raw, at in text_chunks(pa.array([text])))).tolist()
-        for k in range(max(len(grams) - WINDOW + 1, 1)):
-            place = min(range(k, min(k + WINDOW, len(grams))), key=grams.__getitem__)
-            if (name, place) not in index.setdefault(grams[place], []):
-                index[grams[place]].append((name, place))
+    index: dict[int, list[tuple[int, int]]] = {}
+    wordings = [(name, text) for name, texts in templates.items() for text in ([texts] if isinstance(texts, str) else texts)]
+    split = [[_plain(w) for w in text.split() if _plain(w)] for _, text in wordings]
+    naming = [_naming(text.split()) for _, text in wordings]
+    # A word that is missing breaks up to GRAM grams.
+    least = [max((1 - GRAM * (1 - coverage)) * len(template) - GRAM, GRAM) for template in split]
+    for n, (_, text) in enumerate(wordings):
+        grams = _grams(next(word_hashes(_without_marks(raw, at), at)[0] for _, raw, at in text_chunks(pa.array([text])))).tolist()
+        window = WINDOW if len(split[n]) <= SHORT else 1
+        for k in range(max(len(grams) - window + 1, 1)):
+            place = min(range(k, min(k + window, len(grams))), key=grams.__getitem__)
+            if (n, place) not in index.setdefault(grams[place], []):
+                index[grams[place]].append((n, place))
     known = np.array(list(index), np.uint64)
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
@@ -79,22 +126,28 @@ def find_licenses(
         for batch in small_batches(batches):
             found = []
             for first, raw, offsets in text_chunks(batch["text"]):
-                hashes, at = word_hashes(raw, offsets)
+                hashes, at = word_hashes(_without_marks(raw, offsets), offsets)
                 grams = _grams(hashes)
                 hits = np.flatnonzero(np.isin(grams, known))
                 owners = np.searchsorted(at, hits, "right") - 1
                 for row in np.unique(owners).tolist():
                     text = batch["text"][first + row].as_py()
-                    spans = [m.span() for m in WORD.finditer(text)]
-                    words = [text[a:b] for a, b in spans]
-                    notices = set()
+                    spans = [m.span() for m in WORD.finditer(text) if _plain(m[0])]
+                    words = [_plain(text[a:b]) for a, b in spans]
+                    starts, long = set(), {}
                     for hit in hits[owners == row].tolist():
-                        for name, place in index[int(grams[hit])]:
-                            template = templates[name].split()
-                            path = _aligned(template, words, hit - int(at[row]) - place)
-                            if path and len(path) >= coverage * len(template):
-                                notices.add((name, spans[path[0]][0], spans[path[-1]][1], len(path) / len(template)))
-                    found += [(batch["id"][first + row].as_py(), *notice) for notice in _apart(notices)]
+                        for n, place in index[int(grams[hit])]:
+                            if len(split[n]) > SHORT:
+                                long.setdefault(n, []).append((hit - int(at[row]), place))
+                            else:
+                                starts.add((n, hit - int(at[row]) - place))
+                    matches = [(n, m) for n, pairs in long.items() for m in _whole_texts(split[n], words, pairs, least[n], coverage)]
+                    for n, start in starts:
+                        path = _aligned(split[n], words, start)
+                        if path and len(path) >= coverage * len(split[n]) and naming[n] <= {words[k] for k in path}:
+                            matches.append((n, (path[0], path[-1], len(path))))
+                    notices = {(wordings[n][0], spans[a][0], spans[b][1], size / len(split[n]), size) for n, (a, b, size) in matches}
+                    found += [(batch["id"][first + row].as_py(), *notice[:4]) for notice in _apart(notices)]
             columns = list(zip(*found)) or [()] * 5
             kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "license", "start", "end", "coverage"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from claimlake.llm.licenses import TEMPLATES, find_licenses
+from claimlake.llm.licenses import CATALOGUE, TEMPLATES, find_licenses
 
 SCHEMA = "doc_id long, text string, license string, row int"
 
@@ -42,6 +42,23 @@ def test_a_notice_in_a_very_long_text(spark):
     assert [(r["start"], r["end"]) for r in found] == [(1_500_000, len(text))]
 
 
+def test_every_wording_names_its_license(spark):
+    wordings = [(name, text) for name, texts in CATALOGUE.items() for text in texts]
+    texts = [f"some words\n# {text.rstrip('.')}\n\nmore of them" for _, text in wordings]
+    found = {}
+    for r in find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        found.setdefault(r.doc_id, []).append((r.license, r.coverage))
+    assert {i: [(name, 1.0)] for i, (name, _) in enumerate(wordings)} == found
+
+
+def test_full_texts_with_changes_and_copies(spark):
+    text = CATALOGUE["BSD-3-Clause"][-1]
+    changed = text.replace("copyright", "(c)").replace("\n", "\n * ")
+    texts = [f"{changed}\n\n{changed}", "Released under the MIT License", "all rights reserved", "under the Foo License", "released under the Foo License"]
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(0, "BSD-3-Clause")] * 2 + [(1, "MIT"), (2, "reserved")]
+
+
 def test_an_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
 
