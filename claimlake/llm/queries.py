@@ -11,13 +11,16 @@ from claimlake.llm import (
     corpus_rules,
     licenses,
     mixing,
+    neighbours,
     packing,
     parity_join,
     personal_data,
     quality,
+    repeats,
     secrets,
     url_filter,
     vector_search,
+    whitening,
 )
 from claimlake.llm.expressions import span_counts, span_text
 
@@ -106,3 +109,32 @@ def scan_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in every document, with their positions and matched share."""
     return licenses.find_licenses(table(spark, folder, "documents"))
+
+
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's whitened components, up to 32."""
+    whitened = whitening.whiten(table(spark, folder, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors found for every hundredth vector, among all others."""
+    return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest one, and checksums of all runs and of the text without repeats."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, -r.start, -r.period, r.start, r.period)))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    found = repeats.find_runs(docs).withColumns({"best": longest, "lines": F.array_join(lines, "")})
+    start, length, period = F.col("best.start"), F.col("best.length"), F.col("best.period")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
