@@ -1,9 +1,8 @@
-"""Upserts into bronze and silver, computed as the next state of a table.
+"""Upserts into bronze and silver.
 
 A merge here is a DataFrame expression: the target's rows that the batch does not
-touch, plus the batch's rows. The result is written as a new table version by the
-caller, so a merge never overwrites the files it reads and a replay of the same batch
-gives the same table.
+touch, plus the batch's rows. Jobs write only the latter (see sources/layers.py), for the
+claims that change, so a replay of the same batch gives the same table.
 """
 
 from __future__ import annotations
@@ -93,14 +92,13 @@ def _earliest_created(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def reopen_headers(headers: DataFrame, view: DataFrame, reopen: DataFrame, run_ts: datetime) -> DataFrame:
-    """Silver headers where each reopened claim key has exactly one row: the view's facts,
-    Pending, its earliest dateCreated kept, and the run clock as update and reopen time.
-    Other claims and NULL-key rows keep all their rows unchanged."""
+def reopened_headers(headers: DataFrame, view: DataFrame, reopen: DataFrame, run_ts: datetime) -> DataFrame:
+    """The one header row of each reopened claim key: the view's facts, Pending, its earliest
+    dateCreated kept, and the run clock as update and reopen time."""
     now = F.lit(clock_text(run_ts))
     keyed = headers.where(F.col(S.CLAIM_KEY).isNotNull())
     created = _earliest_created(keyed.join(reopen, S.CLAIM_KEY, "left_semi"), [S.CLAIM_KEY])
-    fresh = (
+    return (
         view.join(reopen, S.CLAIM_KEY, "left_semi")
         .join(created, S.CLAIM_KEY, "left")
         .select(
@@ -112,8 +110,19 @@ def reopen_headers(headers: DataFrame, view: DataFrame, reopen: DataFrame, run_t
             run_clock(run_ts).alias(S.REOPENED),
         )
     )
+
+
+def reopen_headers(headers: DataFrame, view: DataFrame, reopen: DataFrame, run_ts: datetime) -> DataFrame:
+    """Silver headers with each reopened claim's row in place of its old ones. Other claims and
+    NULL-key rows keep all their rows unchanged."""
     kept = headers.join(reopen, S.CLAIM_KEY, "left_anti")
-    return kept.unionByName(fresh).select(*headers.columns)
+    return kept.unionByName(reopened_headers(headers, view, reopen, run_ts)).select(*headers.columns)
+
+
+def repeated_items(items: DataFrame, view: DataFrame) -> DataFrame:
+    """Claim keys that hold several rows of one line of the view, which upsert_items makes one."""
+    repeated = without_null_keys(items, S.LINE_KEY).groupBy(*S.LINE_KEY).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return repeated.join(view.select(*S.LINE_KEY), S.LINE_KEY, "left_semi").select(S.CLAIM_KEY).distinct()
 
 
 def upsert_headers(headers: DataFrame, view: DataFrame, run_ts: datetime) -> DataFrame:

@@ -467,8 +467,7 @@ def claim_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Silver items after claiming the export batch (headers are claimed as well)."""
     inp = Inputs(spark, folder)
     layers = inp.layers("claim", "silver_header", "silver_item")
-    headers, items = ST.claim_batch(layers.read("silver_header"), layers.read("silver_item"), RUN_TS)
-    layers.replace({"silver_header": headers, "silver_item": items})
+    layers.change({"status_log": ST.claim_entries(ST.pending_claim_keys(layers.read("silver_header")), RUN_TS)})
     return layers.read("silver_item")
 
 
@@ -482,8 +481,7 @@ def settle_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Silver headers after settling the claimed batch (items are settled as well)."""
     inp = Inputs(spark, folder)
     layers = inp.layers("settle", "silver_header", "silver_item")
-    headers, items = ST.settle_batch(layers.read("silver_header"), layers.read("silver_item"), RUN_TS)
-    layers.replace({"silver_header": headers, "silver_item": items})
+    layers.change({"status_log": ST.settle_batch(layers.read("silver_header"), layers.read("silver_item"), RUN_TS)})
     return layers.read("silver_header")
 
 
@@ -491,12 +489,7 @@ def requeue_stuck(spark: SparkSession, folder: str) -> DataFrame:
     """Silver headers after returning leftovers to Pending (items as well)."""
     inp = Inputs(spark, folder)
     layers = inp.layers("requeue", "silver_header", "silver_item")
-    layers.replace(
-        {
-            "silver_header": ST.requeue_stuck(layers.read("silver_header"), RUN_TS),
-            "silver_item": ST.requeue_stuck(layers.read("silver_item"), RUN_TS),
-        }
-    )
+    layers.change({"status_log": ST.requeue_entries(layers.read("silver_header"), RUN_TS)}, requeued_at=RUN_TS)
     return layers.read("silver_header")
 
 
@@ -504,8 +497,7 @@ def reexport_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Silver headers after reopening the claims of the listed members (items as well)."""
     inp = Inputs(spark, folder)
     layers = inp.layers("reexport", "silver_header", "silver_item")
-    headers, items = ST.reexport_claims(layers.read("silver_header"), layers.read("silver_item"), inp.member_keys, RUN_TS)
-    layers.replace({"silver_header": headers, "silver_item": items})
+    layers.change({"status_log": ST.reexport_entries(layers.read("silver_header"), inp.member_keys, RUN_TS)})
     return layers.read("silver_header")
 
 
@@ -531,6 +523,15 @@ def queue_delivery_external(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.json(store)
 
 
+def status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every status change of each claim through a promotion and an export."""
+    inp = Inputs(spark, folder)
+    layers = inp.layers("history", "bronze_lines", "silver_header", "silver_item")
+    promote_to_silver(layers, RUN_TS)
+    export_to_queue(layers, inp.code_tables, EXPORT)
+    return ST.status_history(spark.table(layers.name("status_log")))
+
+
 def export_summary_q(spark: SparkSession, folder: str) -> DataFrame:
     """Processed and failed claims of one export run."""
     inp = Inputs(spark, folder)

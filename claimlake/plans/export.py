@@ -1,11 +1,11 @@
 """Export: silver claims to the outbound queue, with per-claim failure isolation.
 
 Order of work, so that no transaction is needed across the tables and the queue:
-requeue leftovers and claim the batch (one write of each silver table), deliver the
-documents of claims that did not fail (skipping message ids already delivered), then
-settle the claimed rows as Processed or Failed. The per-claim outcome (document or
-error) is written once before any table changes, and the header table names the open
-batch until it is settled. The next run finishes a stopped batch from these outcomes,
+requeue leftovers and claim the batch, deliver the documents of claims that did not fail
+(skipping message ids already delivered), then settle the claims as Processed or Failed.
+Status changes are appended to the status log; headers and items aren't written. The
+per-claim outcome (document or error) is written once before any of this, and the status
+log names the open batch until it is settled. The next run finishes a stopped batch from these outcomes,
 so its messages stay the same and none is sent twice.
 """
 
@@ -22,7 +22,7 @@ from claimlake.operators.codes import CodeIndex
 from claimlake.operators.documents import DocumentSettings, claim_documents
 from claimlake.operators.outbox import deliver_to_outbox, new_batch_id, queue_envelope
 from claimlake.operators.reduce import current_headers
-from claimlake.operators.status import claim, is_status, item_errors, requeue_stuck, settle
+from claimlake.operators.status import claim_entries, is_status, item_errors, requeue_entries, settle_entries
 from claimlake.sources.layers import Layers
 
 
@@ -94,7 +94,7 @@ class ExportReport:
 def export_to_queue(layers: Layers, codes: DataFrame, settings: ExportSettings, batch_id: str | None = None) -> ExportReport:
     """Finish a stopped export, if there is one; then requeue, claim, build, deliver and settle a new batch."""
     layers.finish_switch()
-    if stopped := layers.note("silver_header", OPEN_BATCH):
+    if stopped := layers.note("status_log", OPEN_BATCH):
         finish_batch(layers, settings, stopped)
     return finish_batch(layers, settings, start_batch(layers, codes, settings, batch_id))
 
@@ -106,16 +106,12 @@ def start_batch(
     them as Processing; returns the batch id, under which finish_batch finds the outcomes."""
     batch_id = batch_id or new_batch_id(settings.run_ts)
     headers, items = layers.read("silver_header"), layers.read("silver_item")
-    wanted = headers if claims is None else headers.join(claims.select(S.CLAIM_KEY), S.CLAIM_KEY, "left_semi")
-    claim_outcomes(wanted.select(headers.columns), items, CodeIndex(codes), settings).write.parquet(outcomes_path(layers, batch_id))
+    wanted = headers if claims is None else headers.join(claims.select(S.CLAIM_KEY), S.CLAIM_KEY, "left_semi").select(*headers.columns)
+    claim_outcomes(wanted, items, CodeIndex(codes), settings).write.parquet(outcomes_path(layers, batch_id))
     claimed = layers.spark.read.parquet(outcomes_path(layers, batch_id)).select(S.CLAIM_KEY)
-    run_ts = settings.run_ts
-    folders = {
-        "silver_header": layers.stage("silver_header", claim(requeue_stuck(headers, run_ts), claimed, run_ts)),
-        "silver_item": layers.stage("silver_item", claim(requeue_stuck(items, run_ts), claimed, run_ts)),
-    }
-    layers.set_note("silver_header", OPEN_BATCH, batch_id)
-    layers.commit(folders)
+    entries = requeue_entries(wanted, settings.run_ts).unionByName(claim_entries(claimed, settings.run_ts))
+    layers.set_note("status_log", OPEN_BATCH, batch_id)
+    layers.change({"status_log": entries}, requeued_at=settings.run_ts if claims is None else None)
     return batch_id
 
 
@@ -125,10 +121,8 @@ def finish_batch(layers: Layers, settings: ExportSettings, batch_id: str) -> Exp
     outcomes = spark.read.parquet(outcomes_path(layers, batch_id))
     records = queue_envelope(outcomes.where(~F.col("failed")), settings.documents, settings.feed, batch_id)
     deliver_to_outbox(spark, records, layers.outbox_path)
-
-    claimed, failed_keys = outcomes.select(S.CLAIM_KEY), outcomes.where("failed").select(S.CLAIM_KEY)
-    layers.replace({t: settle(layers.read(t), failed_keys, settings.run_ts, claimed) for t in ("silver_header", "silver_item")})
-    layers.set_note("silver_header", OPEN_BATCH, "")
+    layers.change({"status_log": settle_entries(outcomes, settings.run_ts)})
+    layers.set_note("status_log", OPEN_BATCH, "")
     counts = {r["failed"]: r["n"] for r in outcomes.groupBy("failed").agg(F.count(F.lit(1)).alias("n")).collect()}
     return ExportReport(batch_id, outcomes_path(layers, batch_id), counts.get(False, 0), counts.get(True, 0))
 

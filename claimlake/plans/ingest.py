@@ -9,7 +9,6 @@ that stopped after merging and before logging leaves nothing to undo.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
@@ -18,8 +17,7 @@ from pyspark.sql import functions as F
 
 from claimlake import schema as S
 from claimlake.functions.text import utc
-from claimlake.operators.merge import upsert_landing
-from claimlake.operators.reduce import null_key_rows, without_null_keys
+from claimlake.operators.reduce import latest_line_versions, null_key_rows, without_null_keys
 from claimlake.sources.extract import extract_by_keys, extract_changed, extract_incremental
 from claimlake.sources.layers import Layers
 from claimlake.sources.runlog import BACKFILL, BACKFILL_STEP, INCREMENTAL, KEYS, mark_of, run_row
@@ -63,7 +61,7 @@ def land(layers: Layers, batch: DataFrame) -> DataFrame:
     """Read the extract from the source once and keep it as a landing snapshot beside the
     tables, so counting, quarantining and merging all see the same rows and the source
     is queried only once. The snapshot is also exposed to SQL as `landing_batch`."""
-    folder = f"{layers.root}/landing/{uuid.uuid4().hex}"
+    folder = layers.new_folder(f"{layers.root}/landing")
     batch.write.parquet(folder)
     landed = layers.spark.read.parquet(folder)
     landed.createOrReplaceTempView("landing_batch")
@@ -83,7 +81,7 @@ def merge_landed(layers: Layers, landed: DataFrame) -> int:
         return 0
     # A repeated ingest finds its quarantined lines stored already.
     layers.append("quarantine", quarantine_null_keys(landed).exceptAll(layers.read("quarantine")))
-    layers.replace({"bronze_lines": upsert_landing(layers.read("bronze_lines"), landed)})
+    layers.change({"bronze_lines": latest_line_versions(landed)})
     return count
 
 
@@ -175,9 +173,5 @@ def reprocess_quarantine(layers: Layers, source: DataFrame) -> None:
     item = "CD_ITEM_UNICO"
     waiting = layers.read("quarantine")
     repaired = without_null_keys(source, S.LINE_KEY).join(waiting.select(item).distinct(), item, "left_semi").select(source.columns)
-    layers.replace(
-        {
-            "bronze_lines": upsert_landing(layers.read("bronze_lines"), repaired),
-            "quarantine": waiting.join(repaired.select(item).distinct(), item, "left_anti"),
-        }
-    )
+    left = waiting.join(repaired.select(item).distinct(), item, "left_anti")
+    layers.commit(layers.stages({"bronze_lines": latest_line_versions(repaired), "quarantine": left}))

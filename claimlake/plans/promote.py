@@ -9,14 +9,21 @@ the same bronze changes nothing.
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from claimlake import schema as S
-from claimlake.operators.merge import reopen_changed_claims, reopen_headers, reopen_items, upsert_items
+from claimlake.operators.merge import (
+    reopen_changed_claims,
+    reopen_headers,
+    reopen_items,
+    reopened_headers,
+    repeated_items,
+    upsert_items,
+)
 from claimlake.operators.projections import header_view, item_view
+from claimlake.operators.status import promotion_entries
 from claimlake.sources.layers import Layers
 
 
@@ -34,13 +41,13 @@ def promoted(bronze: DataFrame, headers: DataFrame, items: DataFrame, run_ts: da
 def promote_to_silver(layers: Layers, run_ts: datetime) -> int:
     """Run a promotion on the layers; returns the number of reopened claims.
 
-    The header and item views are reduced from bronze once and written beside the
-    tables, and so are the reopened keys; both silver tables are then derived from these
-    fixed inputs, and their two new versions are switched in together. A switch that an
-    earlier run left halfway is completed first."""
+    The header and item views are reduced from bronze once and written beside the tables, and
+    so are the claims to write: reopened ones, and those whose repeated items become one. Only
+    these claims' rows are written, as one change of both silver tables and the status log. A
+    switch that an earlier run left halfway is completed first."""
     layers.finish_switch()
     spark = layers.spark
-    work = f"{layers.root}/promotions/{run_ts:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    work = layers.new_folder(f"{layers.root}/promotions")
     bronze = layers.read("bronze_lines")
     header_view(bronze).write.parquet(f"{work}/header_view")
     item_view(bronze).write.parquet(f"{work}/item_view")
@@ -48,13 +55,19 @@ def promote_to_silver(layers: Layers, run_ts: datetime) -> int:
     iv = spark.read.parquet(f"{work}/item_view")
     headers = layers.read("silver_header")
     items = layers.read("silver_item")
-    reopen_changed_claims(hv, iv, headers, items).write.parquet(f"{work}/reopened")
-    reopened = spark.read.parquet(f"{work}/reopened")
-    keys = reopened.select(S.CLAIM_KEY)
-    layers.replace(
+    reopened = reopen_changed_claims(hv, iv, headers, items)
+    touched = reopened.join(repeated_items(items, iv), S.CLAIM_KEY, "full_outer")
+    touched.write.parquet(f"{work}/touched")
+    touched = spark.read.parquet(f"{work}/touched")
+    reopened = touched.where("reason IS NOT NULL").select(S.CLAIM_KEY)
+    if touched.isEmpty():
+        return 0
+    their = lambda rows: rows.join(touched.select(S.CLAIM_KEY), S.CLAIM_KEY, "left_semi").select(*rows.columns)
+    layers.change(
         {
-            "silver_header": reopen_headers(headers, hv, keys, run_ts),
-            "silver_item": reopen_items(upsert_items(items, iv, run_ts), keys, run_ts),
+            "silver_header": reopened_headers(headers, hv, reopened, run_ts),
+            "silver_item": reopen_items(upsert_items(their(items), their(iv), run_ts), reopened, run_ts),
+            "status_log": promotion_entries(reopened, headers, run_ts),
         }
     )
     return reopened.count()

@@ -172,6 +172,24 @@ def log_schema() -> T.StructType:
     return T.StructType.fromDDL(ddl(LOG_COLUMNS))
 
 
+# One status change of a claim's rows. part is 'header' or 'item', or NULL for both; from_status NULL
+# stands for any other status. step orders the changes of one job; reopens renews reopenedAt.
+STATUS_LOG_COLUMNS: list[tuple[str, str]] = [
+    ("CHAVE_NOTA", "string"),
+    ("part", "string"),
+    ("step", "int"),
+    ("from_status", "string"),
+    ("to_status", "string"),
+    ("changed_at", "timestamp"),
+    ("reopens", "boolean"),
+    ("cause", "string"),
+]
+
+
+def status_log_schema() -> T.StructType:
+    return T.StructType.fromDDL(ddl(STATUS_LOG_COLUMNS))
+
+
 OUTBOX_COLUMNS: list[tuple[str, str]] = [
     ("messageId", "string"),
     ("batchId", "string"),

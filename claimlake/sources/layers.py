@@ -1,15 +1,19 @@
-"""Bronze and silver layers as catalog tables over versioned Parquet folders.
-
-Spark's built-in Parquet tables cannot MERGE or UPDATE in place. Each change is
-therefore computed as the table's next state, written to a new folder beside the
-old one, and the table is pointed at it with `ALTER TABLE ... SET LOCATION`. Plans
-that are still reading keep reading the old folder, which is never overwritten, and
-a job that dies before the pointer moves leaves the table as it was.
-
-The claim tables are bucketed by claim key (`CLUSTERED BY ... INTO n BUCKETS`) and
-every version is written with the same bucketing, so grouping a claim's rows and
-joining headers, items and lines on the claim key read co-located buckets instead of
-shuffling the tables again.
+"""Bronze and silver layers as catalog tables that keep changes beside what they change.
+
+Spark's built-in Parquet tables cannot MERGE or UPDATE in place. A claim table is therefore
+partitioned by change number: its first partition holds the table as last compacted, and every
+job adds one partition with only the rows it writes. Reading merges them: of each key, the rows
+of the latest change count. Status changes aren't written to the claim tables at all. They are
+appended to a status log, and a row's current status is what the log made of the stored one.
+So a job writes in proportion to its batch, whatever the tables hold. `compact` folds all
+changes into a new first partition.
+
+Adding a partition is one catalog call, and folders are never written twice: plans that are
+still reading keep their files, and a job that stops before that call leaves the table as it was.
+
+The claim tables are bucketed by claim key and every change is written with the same bucketing,
+so merging changes, grouping a claim's rows and joining headers, items, lines and statuses on the
+claim key read co-located buckets instead of shuffling the tables.
 """
 
 from __future__ import annotations
@@ -17,12 +21,16 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlake import schema as S
+from claimlake.functions.text import from_micros, utc
 from claimlake.operators.outbox import create_outbox
+from claimlake.operators.status import HEADER, ITEM, with_statuses
 
 
 def quarantine_schema() -> T.StructType:
@@ -31,7 +39,7 @@ def quarantine_schema() -> T.StructType:
 
 class Layers:
     """The pipeline's tables: bronze lines, run log and quarantine in the bronze database;
-    claim headers and items in the silver database; the outbound queue as a folder."""
+    claim headers, items and their status log in the silver database; the outbound queue as a folder."""
 
     TABLES = {
         "bronze_lines": ("bronze", S.line_schema),
@@ -40,10 +48,18 @@ class Layers:
         "silver_header": ("silver", S.header_schema),
         "silver_item": ("silver", S.item_schema),
         "claim_documents": ("silver", S.document_schema),
+        "status_log": ("silver", S.status_log_schema),
     }
-    # Tables bucketed by claim key; the others are plain append tables.
-    BUCKETED = {"bronze_lines", "silver_header", "silver_item", "claim_documents"}
-    SWITCH = "claimlake.switch"
+    # The key whose rows a later change replaces. The other tables are appended to.
+    MERGED = {
+        "bronze_lines": S.LINE_KEY,
+        "silver_header": [S.CLAIM_KEY],
+        "silver_item": [S.CLAIM_KEY],
+        "claim_documents": [S.CLAIM_KEY],
+    }
+    CHANGED = [*MERGED, "status_log"]  # partitioned by change number and bucketed by claim key
+    PARTS = {"silver_header": HEADER, "silver_item": ITEM}
+    SWITCH, REQUEUED = "claimlake.switch", "claimlake.requeued"
     VIEWS = {
         "header_view": ("bronze", "bronze_lines", [S.CLAIM_KEY, *S.HEADER_FACTS]),
         "item_view": ("bronze", "bronze_lines", S.ITEM_PROJECTION),
@@ -56,6 +72,9 @@ class Layers:
         self.root = root.rstrip("/")
         self.databases = {"bronze": bronze_db, "silver": silver_db}
         self.buckets = buckets
+        self.made: list[str] = []
+        # Joins on claim key and line number may then use buckets of the claim key alone.
+        spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
 
     @property
     def outbox_path(self) -> str:
@@ -66,11 +85,16 @@ class Layers:
         return f"`{self.databases[layer]}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        layer = self.TABLES[table][0]
-        return self.spark.catalog.tableExists(f"`{self.databases[layer]}`.`{table}`")
+        return self.spark.catalog.tableExists(self.name(table))
+
+    def table_folder(self, table: str) -> str:
+        return f"{self.root}/{self.TABLES[table][0]}/{table}"
 
-    def _new_folder(self, table: str) -> str:
-        return f"{self.root}/{self.TABLES[table][0]}/{table}/v-{uuid.uuid4().hex}"
+    def new_folder(self, place: str) -> str:
+        """A folder under place that no other job uses; clear_old_versions may remove it."""
+        folder = f"{place}/v-{uuid.uuid4().hex}"
+        self.made.append(folder)
+        return folder
 
     def create(self, tables: Mapping[str, DataFrame] | None = None) -> None:
         """Create both databases and every missing table, empty or from the given contents."""
@@ -83,25 +107,70 @@ class Layers:
             content = tables.get(table)
             if content is None:
                 content = self.spark.createDataFrame([], schema())
-            folder = self._new_folder(table)
-            self._write(table, content, folder)
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema().fields)
-            layout = (
-                f"CLUSTERED BY (`{S.CLAIM_KEY}`) SORTED BY (`{S.CLAIM_KEY}`) INTO {self.buckets} BUCKETS "
-                if table in self.BUCKETED
-                else ""
-            )
-            self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet {layout}LOCATION '{folder}'")
+            folder = self.stage(table, content)
+            columns, place, layout = S.ddl([(f.name, f.dataType.simpleString()) for f in schema().fields]), folder, ""
+            if table in self.CHANGED:
+                columns, place = f"{columns}, _change bigint", self.table_folder(table)
+                layout = (
+                    f"PARTITIONED BY (_change) CLUSTERED BY (`{S.CLAIM_KEY}`) SORTED BY (`{S.CLAIM_KEY}`) "
+                    f"INTO {self.buckets} BUCKETS "
+                )
+            self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet {layout}LOCATION '{place}'")
+            if table in self.CHANGED:
+                self.switch(table, {"folder": folder, "change": 1, "whole": False})
         create_outbox(self.spark, self.outbox_path)
 
+    # --- reading ---------------------------------------------------------------------------
+
+    def changes(self, table: str) -> list[int]:
+        """The table's change numbers, the compacted rows' first."""
+        return sorted(int(r[0].split("=")[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect())
+
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.name(table))
+        """The table's current rows."""
+        columns = self.TABLES[table][1]().fieldNames()
+        if table not in self.MERGED:
+            return self.spark.table(self.name(table)).select(*columns)
+        changes = self.changes(table)
+        rows = self.spark.sql(self._current(table, [*columns, "_change"], changes[0], len(changes) > 1))
+        if table in self.PARTS:
+            later = [n for n in self.changes("status_log") if n > changes[0]]
+            if later:
+                log = self.spark.table(self.name("status_log")).where(F.col("_change") >= later[0])
+                requeued = [(n, from_micros(at)) for n, at in json.loads(self.note("status_log", self.REQUEUED) or "[]")]
+                rows = with_statuses(rows, log, self.PARTS[table], [r for r in requeued if r[0] > changes[0]])
+        return rows.select(*columns)
 
-    def _write(self, table: str, content: DataFrame, folder: str) -> None:
+    def _current(self, table: str, columns: list[str], first: int, changed: bool = True) -> str:
+        """SQL of the rows whose key no later change holds. Rows with a NULL key part all stay."""
+        name, keys = self.name(table), self.MERGED[table]
+        picked = ", ".join(f"t.`{c}`" for c in columns)
+        if not changed:
+            return f"SELECT {picked} FROM {name} t WHERE t._change >= {first}"
+        listed, same = ", ".join(f"`{k}`" for k in keys), " AND ".join(f"t.`{k}` = c.`{k}`" for k in keys)
+        latest = f"SELECT {listed}, max(_change) AS _latest FROM {name} WHERE _change > {first} GROUP BY {listed}"
+        return (
+            f"SELECT {picked} FROM {name} t LEFT JOIN ({latest}) c ON {same} "
+            f"WHERE t._change >= {first} AND (c._latest IS NULL OR t._change = c._latest)"
+        )
+
+    def register_views(self) -> list[str]:
+        """Create or replace the header and item projections of bronze as catalog views."""
+        names = []
+        for view, (_, table, columns) in self.VIEWS.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {self._current(table, columns, self.changes(table)[0])}")
+            names.append(view)
+        return names
+
+    # --- writing ---------------------------------------------------------------------------
+
+    def stage(self, table: str, content: DataFrame) -> str:
+        """Write rows of the table to a new folder and return it; the table is unchanged."""
+        folder = self.new_folder(self.table_folder(table))
         rows = content.select(*self.TABLES[table][1]().fieldNames())
-        if table not in self.BUCKETED:
+        if table not in self.CHANGED:
             rows.write.parquet(folder)
-            return
+            return folder
         staging = f"`{self.databases[self.TABLES[table][0]]}`.`_stage_{uuid.uuid4().hex}`"
         (
             rows.repartition(self.buckets, S.CLAIM_KEY)  # each task then writes one bucket's file
@@ -112,35 +181,66 @@ class Layers:
             .saveAsTable(staging)
         )
         self.spark.sql(f"DROP TABLE {staging}")
-
-    def stage(self, table: str, content: DataFrame) -> str:
-        """Write the table's next state to a new folder and return it; the table is unchanged."""
-        folder = self._new_folder(table)
-        self._write(table, content, folder)
         return folder
 
-    def commit(self, folders: Mapping[str, str]) -> None:
-        """Point each table at its staged folder.
+    def change(self, tables: Mapping[str, DataFrame], requeued_at: datetime | None = None) -> None:
+        """Add rows to several tables as one change. In a merged table they replace all rows of their keys.
 
-        While several tables are switched, the first one carries a note of all their folders;
-        finish_switch completes a switch that stopped halfway."""
-        first = next(iter(folders))
-        if len(folders) > 1:
-            self.set_note(first, self.SWITCH, json.dumps(dict(folders)))
-        for table, folder in folders.items():
-            self.switch(table, folder)
-        if len(folders) > 1:
-            self.set_note(first, self.SWITCH, "")
+        With requeued_at, all rows in status Processing return to Pending first."""
+        self.commit(self.stages(tables, requeued_at=requeued_at))
 
-    def switch(self, table: str, folder: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
-        self.spark.catalog.refreshTable(self.name(table))
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write every table's next state as a whole, then switch them together."""
+        self.commit(self.stages(tables, whole=True))
+
+    def compact(self, *tables: str) -> None:
+        """Fold all changes of the given tables, or of all merged ones, into new first partitions."""
+        self.finish_switch()
+        self.replace({t: self.read(t) for t in tables or self.MERGED})
+
+    def stages(self, tables: Mapping[str, DataFrame], whole: bool = False, requeued_at: datetime | None = None) -> dict[str, dict]:
+        """Write rows of several tables as one change, for commit to take in."""
+        number = 1 + max(n for t in self.CHANGED for n in self.changes(t)[-1:] or [0])
+        steps = {t: {"folder": self.stage(t, rows), "change": number, "whole": whole} for t, rows in tables.items()}
+        if requeued_at:
+            steps["status_log"]["requeued"] = (utc(requeued_at) - from_micros(0)) // timedelta(microseconds=1)
+        return steps
+
+    def commit(self, steps: Mapping[str, dict]) -> None:
+        """Make the staged folders part of their tables.
+
+        While there are several, the status log carries a note of them all; finish_switch
+        completes a switch that stopped halfway."""
+        if len(steps) > 1:
+            self.set_note("status_log", self.SWITCH, json.dumps(dict(steps)))
+        for table, step in steps.items():
+            self.switch(table, step)
+        if len(steps) > 1:
+            self.set_note("status_log", self.SWITCH, "")
+
+    def switch(self, table: str, step: dict) -> None:
+        """Take one staged folder into its table; repeating it changes nothing."""
+        name, folder, number = self.name(table), step["folder"], step["change"]
+        if table not in self.CHANGED:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        else:
+            if "requeued" in step:
+                requeued = json.loads(self.note(table, self.REQUEUED) or "[]")
+                if [number, step["requeued"]] not in requeued:
+                    self.set_note(table, self.REQUEUED, json.dumps([*requeued, [number, step["requeued"]]]))
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (_change={number}) LOCATION '{folder}'")
+            old = [f"PARTITION (_change={n})" for n in self.changes(table) if n < number] if step["whole"] else []
+            if old:
+                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(old)}")
+        self.spark.catalog.refreshTable(name)
 
     def finish_switch(self) -> None:
         """Complete a switch of several tables that stopped halfway; jobs start with this."""
-        for table in filter(self.exists, self.TABLES):
-            if folders := self.note(table, self.SWITCH):
-                self.commit(json.loads(folders))
+        if steps := self.note("status_log", self.SWITCH):
+            self.commit(json.loads(steps))
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        rows.select(*self.TABLES[table][1]().fieldNames()).write.insertInto(self.name(table))
 
     def note(self, table: str, key: str) -> str:
         """A short text kept with a table for the next job; empty if there is none."""
@@ -151,27 +251,10 @@ class Layers:
         escaped = text.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('{key}' = '{escaped}')")
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Stage every table's next state, then switch them together."""
-        self.commit({t: self.stage(t, df) for t, df in tables.items()})
-
-    def append(self, table: str, rows: DataFrame) -> None:
-        rows.select(*self.TABLES[table][1]().fieldNames()).write.insertInto(self.name(table))
-
-    def register_views(self) -> list[str]:
-        """Create or replace the header and item projections of bronze as catalog views."""
-        names = []
-        for view, (_, table, columns) in self.VIEWS.items():
-            cols = ", ".join(f"`{c}`" for c in columns)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS SELECT {cols} FROM {self.name(table)}")
-            names.append(view)
-        return names
-
     def drop(self) -> None:
         """Drop the views, tables and databases this object manages, and nothing else.
 
-        The tables are external, so their version folders stay on storage; retention of
-        old versions is left to the storage's own lifecycle rules."""
+        The tables are external, so their folders stay on storage."""
         for view in self.VIEWS:
             self.spark.sql(f"DROP VIEW IF EXISTS {self.name(view)}")
         for table in self.TABLES:

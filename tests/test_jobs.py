@@ -145,10 +145,7 @@ def test_restart_after_stop_delivers_each_claim_once(spark):
 
     stopped = inp.layers("stopped", "silver_header", "silver_item")
     keys = inp.silver_header.where("processStatus = 'Pending'").select(S.CLAIM_KEY).distinct().where(F.hash(S.CLAIM_KEY) % 5 == 0)
-    stopped.replace({
-        "silver_header": ST.claim(stopped.read("silver_header"), keys, K.RUN_TS),
-        "silver_item": ST.claim(stopped.read("silver_item"), keys, K.RUN_TS),
-    })
+    stopped.change({"status_log": ST.claim_entries(keys, K.RUN_TS)})
     export_to_queue(stopped, inp.code_tables, K.EXPORT)
     delivered = [r["messageId"] for r in read_outbox(spark, stopped.outbox_path).collect()]
     assert len(delivered) == len(set(delivered))
@@ -243,7 +240,7 @@ def test_export_stopped_before_settling_sends_each_claim_once(spark, monkeypatch
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(export, "settle", stop)
+        patch.setattr(export, "settle_entries", stop)
         export_to_queue(layers, inp.code_tables, K.EXPORT)
     export_to_queue(layers, inp.code_tables, K.EXPORT)
     sent = lambda x: Counter(r[0] for r in read_outbox(spark, x.outbox_path).select("jsonObject").collect())
