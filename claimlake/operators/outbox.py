@@ -53,7 +53,11 @@ def queue_envelope(docs: DataFrame, settings: DocumentSettings, feed: str, batch
 
 def create_outbox(spark: SparkSession, path: str) -> None:
     """Create an empty outbox folder, partitioned by batch."""
-    spark.createDataFrame([], S.outbox_schema()).write.mode("append").partitionBy("batchId").parquet(path)
+    append_records(spark.createDataFrame([], S.outbox_schema()), path)
+
+
+def append_records(records: DataFrame, path: str) -> None:
+    records.select(*S.outbox_schema().fieldNames()).write.mode("append").partitionBy("batchId").parquet(path)
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
@@ -65,7 +69,7 @@ def deliver_to_outbox(spark: SparkSession, records: DataFrame, path: str) -> Non
     """Append records whose messageId is not yet in the outbox; a replay adds nothing."""
     seen = read_outbox(spark, path).select("messageId")
     fresh = records.join(seen, "messageId", "left_anti")
-    fresh.select(*S.outbox_schema().fieldNames()).write.mode("append").partitionBy("batchId").parquet(path)
+    append_records(fresh, path)
 
 
 def store_documents(records: DataFrame) -> DataFrame:

@@ -185,16 +185,12 @@ def landing_change_summary(lines: DataFrame, bronze: DataFrame) -> DataFrame:
 
 def reconcile_layers(bronze: DataFrame, headers: DataFrame, items: DataFrame) -> DataFrame:
     """Claims whose bronze line count and silver item count differ, or that lack a header."""
-    b = without_null_keys(bronze.select(*S.LINE_KEY), S.LINE_KEY).distinct().groupBy(S.CLAIM_KEY).agg(
-        F.count(F.lit(1)).alias("bronze_lines")
-    )
-    i_keys = items.select(*S.LINE_KEY).where(F.col(S.CLAIM_KEY).isNotNull())
-    i = (
-        i_keys.where(F.col(S.LINE_NUMBER).isNotNull()).distinct().groupBy(S.CLAIM_KEY)
-        .agg(F.count(F.lit(1)).alias("silver_items"))
-        .unionByName(i_keys.select(S.CLAIM_KEY).distinct().withColumn("silver_items", F.lit(0).cast("bigint")))
-        .groupBy(S.CLAIM_KEY).agg(F.max("silver_items").alias("silver_items"))
+    # A claim whose lines all lack a number counts none, but is listed.
+    numbered = lambda rows, name: (
+        rows.select(*S.LINE_KEY).where(F.col(S.CLAIM_KEY).isNotNull()).distinct()
+        .groupBy(S.CLAIM_KEY).agg(F.count(S.LINE_NUMBER).alias(name))
     )
+    b, i = numbered(bronze, "bronze_lines"), numbered(items, "silver_items")
     h = headers.select(S.CLAIM_KEY).where(F.col(S.CLAIM_KEY).isNotNull()).distinct().withColumn("has_header", F.lit(True))
     joined = b.join(i, S.CLAIM_KEY, "full_outer").join(h, S.CLAIM_KEY, "full_outer")
     out = joined.select(

@@ -25,7 +25,7 @@ from claimlake.operators import documents as D
 from claimlake.operators import merge as M
 from claimlake.operators import reports as R
 from claimlake.operators import status as ST
-from claimlake.operators.outbox import deliver_to_store, new_batch_id, queue_envelope, read_outbox
+from claimlake.operators.outbox import append_records, deliver_to_store, new_batch_id, queue_envelope, read_outbox
 from claimlake.operators.projections import (
     header_view,
     item_view,
@@ -34,15 +34,20 @@ from claimlake.operators.projections import (
     stamp_control,
     stringify_silver,
 )
-from claimlake.operators.reduce import claim_representative, current_headers, repair_bronze_duplicates, repair_silver_items
-from claimlake.plans.export import ExportSettings, claim_outcomes, export_summary, export_to_queue
+from claimlake.operators.reduce import claim_representative, current_headers, repair_silver_items
+from claimlake.plans.erase import TABLES as ERASED_TABLES
+from claimlake.plans.erase import erase_members
+from claimlake.plans.export import ExportReport, ExportSettings, claim_outcomes, export_summary, export_to_queue
 from claimlake.plans.daily import run_chain
 from claimlake.plans.ingest import (
     IngestSettings,
     backfill_catch_up,
+    ingest_by_mode,
     ingest_incremental,
     ingest_keys,
+    merge_batch,
     quarantine_null_keys,
+    repair_bronze,
     reprocess_quarantine,
 )
 from claimlake.plans.promote import promote_to_silver, promoted
@@ -260,8 +265,10 @@ def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repair_bronze_duplicates_q(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze with one row per line key, the newest version."""
-    return repair_bronze_duplicates(Inputs(spark, folder).bronze_lines)
+    """Bronze with one row per line key, the newest version; rows without a whole key go to the quarantine."""
+    layers = Inputs(spark, folder).layers("repair", "bronze_lines")
+    repair_bronze(layers)
+    return layers.read("bronze_lines")
 
 
 def repair_silver_items_q(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,9 +288,11 @@ def quarantine_null_keys_q(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze after merging all source lines by line key."""
+    """Bronze after merging all source lines by line key; lines without a whole key go to the quarantine."""
     inp = Inputs(spark, folder)
-    return M.upsert_landing(inp.bronze_lines, inp.claim_lines)
+    layers = inp.layers("upsert", "bronze_lines")
+    merge_batch(layers, inp.claim_lines)
+    return layers.read("bronze_lines")
 
 
 def upsert_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -567,6 +576,21 @@ def backfill_catch_up_q(spark: SparkSession, folder: str) -> DataFrame:
     return layers.read("bronze_lines")
 
 
+def ingest_by_mode_q(spark: SparkSession, folder: str) -> DataFrame:
+    """Four ingest calls in a row, with the key list and backfill settings on or off: what each read and merged."""
+    inp = Inputs(spark, folder)
+    layers = inp.layers("modes", "bronze_lines", "ingest_log")
+    rows = []
+    for call, (by_keys, backfill) in enumerate([(True, True), (True, False), (False, True), (False, False)], 1):
+        r = ingest_by_mode(layers, inp.claim_lines, INGEST, inp.member_keys if by_keys else None, backfill)
+        rows.append((call, r.mode, r.lo, r.hi, r.count, r.outcome, r.inserted, r.replaced))
+    return spark.createDataFrame(
+        rows,
+        "call int, mode string, window_start timestamp, window_end timestamp, data_count bigint, outcome string, "
+        "inserted bigint, replaced bigint",
+    )
+
+
 def promote_to_silver_q(spark: SparkSession, folder: str) -> DataFrame:
     """Silver headers after one promotion of bronze (items are written as well)."""
     inp = Inputs(spark, folder)
@@ -583,17 +607,43 @@ def end_to_end_run(spark: SparkSession, folder: str) -> DataFrame:
     return read_outbox(spark, layers.outbox_path)
 
 
-def next_day_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The queue records that a second day's run adds, when the source holds later lines too."""
-    inp = Inputs(spark, folder)
+def two_days(inp: Inputs) -> tuple[Layers, ExportReport]:
+    """The chain run on two successive days; the source holds later lines too on the second."""
     layers = inp.layers("days", "bronze_lines", "ingest_log", "silver_header", "silver_item")
     run_chain(layers, inp.claim_lines, inp.code_tables, INGEST, EXPORT)
     next_day = RUN_TS + timedelta(days=1)
     source = inp.claim_lines.unionByName(inp.claim_lines_later)
-    second = run_chain(layers, source, inp.code_tables, replace(INGEST, run_ts=next_day), replace(EXPORT, run_ts=next_day))
+    return layers, run_chain(layers, source, inp.code_tables, replace(INGEST, run_ts=next_day), replace(EXPORT, run_ts=next_day))
+
+
+def next_day_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The queue records that a second day's run adds, when the source holds later lines too."""
+    layers, second = two_days(Inputs(spark, folder))
     return read_outbox(spark, layers.outbox_path).where(F.col("batchId") == second.batch_id)
 
 
+def clear_old_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Two days' runs, compacted; then, per table, how many files of earlier versions a clean-up deletes."""
+    layers, _ = two_days(Inputs(spark, folder))
+    layers.compact()
+    tables = ["bronze_lines", "silver_header", "silver_item", "ingest_log", "outbox"]
+    held = lambda t: (read_outbox(spark, layers.outbox_path) if t == "outbox" else layers.read(t)).count()
+    before = {t: held(t) for t in tables}
+    deleted = layers.clear_old_versions()
+    rows = [(t, before[t], held(t), sum(f"/{t}/" in path for path in deleted), layers.left_over(t)) for t in tables]
+    return spark.createDataFrame(
+        rows, "table_name string, rows_before bigint, rows_after bigint, files_deleted bigint, files_left_over bigint"
+    )
+
+
+def erase_members_q(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of each table go when the members on the key lists are erased."""
+    inp = Inputs(spark, folder)
+    layers = inp.layers("erase", *ERASED_TABLES[:3])
+    append_records(inp.table("outbox"), layers.outbox_path)
+    return erase_members(layers, inp.member_keys)
+
+
 def reprocess_quarantine_q(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze after merging the quarantined lines that a later extract holds with their keys."""
     inp = Inputs(spark, folder)

@@ -26,9 +26,6 @@ from claimlake.operators.status import claim_entries, is_status, item_errors, re
 from claimlake.sources.layers import Layers
 
 
-OPEN_BATCH = "claimlake.export"
-
-
 @dataclass(frozen=True)
 class ExportSettings:
     """Run clock, insurer name for claim identifiers, the queue feed name written as each
@@ -94,7 +91,7 @@ class ExportReport:
 def export_to_queue(layers: Layers, codes: DataFrame, settings: ExportSettings, batch_id: str | None = None) -> ExportReport:
     """Finish a stopped export, if there is one; then requeue, claim, build, deliver and settle a new batch."""
     layers.finish_switch()
-    if stopped := layers.note("status_log", OPEN_BATCH):
+    if stopped := layers.note("status_log", layers.OPEN_BATCH):
         finish_batch(layers, settings, stopped)
     return finish_batch(layers, settings, start_batch(layers, codes, settings, batch_id))
 
@@ -105,12 +102,13 @@ def start_batch(
     """Build the outcome of every claim to export (of those among claims, if given) and mark
     them as Processing; returns the batch id, under which finish_batch finds the outcomes."""
     batch_id = batch_id or new_batch_id(settings.run_ts)
+    layers.made.append(layers.export_folder(batch_id))
     headers, items = layers.read("silver_header"), layers.read("silver_item")
     wanted = headers if claims is None else headers.join(claims.select(S.CLAIM_KEY), S.CLAIM_KEY, "left_semi").select(*headers.columns)
     claim_outcomes(wanted, items, CodeIndex(codes), settings).write.parquet(outcomes_path(layers, batch_id))
     claimed = layers.spark.read.parquet(outcomes_path(layers, batch_id)).select(S.CLAIM_KEY)
     entries = requeue_entries(wanted, settings.run_ts).unionByName(claim_entries(claimed, settings.run_ts))
-    layers.set_note("status_log", OPEN_BATCH, batch_id)
+    layers.set_note("status_log", layers.OPEN_BATCH, batch_id)
     layers.change({"status_log": entries}, requeued_at=settings.run_ts if claims is None else None)
     return batch_id
 
@@ -122,13 +120,13 @@ def finish_batch(layers: Layers, settings: ExportSettings, batch_id: str) -> Exp
     records = queue_envelope(outcomes.where(~F.col("failed")), settings.documents, settings.feed, batch_id)
     deliver_to_outbox(spark, records, layers.outbox_path)
     layers.change({"status_log": settle_entries(outcomes, settings.run_ts)})
-    layers.set_note("status_log", OPEN_BATCH, "")
+    layers.set_note("status_log", layers.OPEN_BATCH, "")
     counts = {r["failed"]: r["n"] for r in outcomes.groupBy("failed").agg(F.count(F.lit(1)).alias("n")).collect()}
     return ExportReport(batch_id, outcomes_path(layers, batch_id), counts.get(False, 0), counts.get(True, 0))
 
 
 def outcomes_path(layers: Layers, batch_id: str) -> str:
-    return f"{layers.root}/exports/{batch_id}/outcomes"
+    return f"{layers.export_folder(batch_id)}/outcomes"
 
 
 def export_summary(outcomes: DataFrame) -> DataFrame:

@@ -12,13 +12,13 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimlake import schema as S
 from claimlake.functions.text import utc
 from claimlake.operators.reduce import latest_line_versions, null_key_rows, without_null_keys
-from claimlake.sources.extract import extract_by_keys, extract_changed, extract_incremental
+from claimlake.sources.extract import bronze_types, extract_by_keys, extract_changed, extract_incremental
 from claimlake.sources.layers import Layers
 from claimlake.sources.runlog import BACKFILL, BACKFILL_STEP, INCREMENTAL, KEYS, mark_of, run_row
 
@@ -37,7 +37,8 @@ class IngestSettings:
 
 @dataclass
 class RunReport:
-    """One logged extraction: mode, window, rows extracted and outcome."""
+    """One logged extraction: mode, window, rows extracted and outcome. ingest_by_mode also counts
+    the line keys that bronze lacked (inserted) or had (replaced) before."""
 
     mode: str
     lo: datetime | None
@@ -45,6 +46,8 @@ class RunReport:
     count: int
     outcome: str
     extra: dict = field(default_factory=dict)
+    inserted: int = 0
+    replaced: int = 0
 
 
 def quarantine_reason() -> F.Column:
@@ -57,32 +60,51 @@ def quarantine_null_keys(lines: DataFrame) -> DataFrame:
     return null_key_rows(lines, S.LINE_KEY).withColumn("reason", quarantine_reason())
 
 
-def land(layers: Layers, batch: DataFrame) -> DataFrame:
+def land(layers: Layers, batch: DataFrame) -> tuple[DataFrame, int]:
     """Read the extract from the source once and keep it as a landing snapshot beside the
-    tables, so counting, quarantining and merging all see the same rows and the source
-    is queried only once. The snapshot is also exposed to SQL as `landing_batch`."""
+    tables, in bronze types; returns it with its number of lines, counted while writing.
+
+    Quarantining and merging then see the same rows. The snapshot is also exposed to SQL as
+    `landing_batch`."""
     folder = layers.new_folder(f"{layers.root}/landing")
-    batch.write.parquet(folder)
-    landed = layers.spark.read.parquet(folder)
+    written = Observation()
+    bronze_types(batch).observe(written, F.count(F.lit(1)).alias("lines")).write.parquet(folder)
+    landed = layers.spark.read.schema(S.line_schema()).parquet(folder)
     landed.createOrReplaceTempView("landing_batch")
-    return landed
+    return landed, written.get["lines"]
 
 
 def merge_batch(layers: Layers, batch: DataFrame) -> int:
     """Land the extract, quarantine NULL-key lines and upsert the rest into bronze; returns
     the extract's row count."""
-    return merge_landed(layers, land(layers, batch))
+    landed, count = land(layers, batch)
+    if count:
+        merge_landed(layers, landed)
+    return count
 
 
-def merge_landed(layers: Layers, landed: DataFrame) -> int:
+def merge_landed(layers: Layers, landed: DataFrame) -> None:
     """Quarantine NULL-key lines of a landed extract and upsert the rest into bronze."""
-    count = landed.count()
-    if count == 0:
-        return 0
     # A repeated ingest finds its quarantined lines stored already.
     layers.append("quarantine", quarantine_null_keys(landed).exceptAll(layers.read("quarantine")))
     layers.change({"bronze_lines": latest_line_versions(landed)})
-    return count
+
+
+def repair_bronze(layers: Layers) -> None:
+    """Leave one row per line key in bronze, the newest version, and move rows with a NULL key
+    part to the quarantine."""
+    layers.finish_switch()
+    bronze = layers.read("bronze_lines")
+    set_aside = layers.read("quarantine").unionByName(quarantine_null_keys(bronze))
+    layers.replace({"bronze_lines": latest_line_versions(bronze), "quarantine": set_aside})
+
+
+def known_keys(lines: DataFrame, bronze: DataFrame) -> tuple[int, int]:
+    """How many of the lines' distinct keys bronze lacks, and how many it has."""
+    keys = without_null_keys(lines, S.LINE_KEY).select(*S.LINE_KEY).distinct()
+    held = bronze.select(*S.LINE_KEY).distinct().withColumn("_held", F.lit(True))
+    counts = keys.join(held, S.LINE_KEY, "left").agg(F.count(F.lit(1)).alias("all"), F.count("_held").alias("held")).first()
+    return counts["all"] - counts["held"], counts["held"]
 
 
 def _run(layers: Layers, mode: str, lo, hi, work) -> RunReport:
@@ -113,6 +135,38 @@ def ingest_keys(layers: Layers, source: DataFrame, keys: DataFrame) -> RunReport
     return _run(layers, KEYS, None, None, lambda: merge_batch(layers, extract_by_keys(source, keys)))
 
 
+def ingest_by_mode(
+    layers: Layers, source: DataFrame, settings: IngestSettings, keys: DataFrame | None = None, backfill: bool = False
+) -> RunReport:
+    """One ingest in the mode that the arguments ask for: the listed member cards if keys are
+    given; else the next slice of change time if backfill is set; else the lines loaded since the
+    last good run. The source is asked for that mode's lines only."""
+    log, run_ts = layers.read("ingest_log"), utc(settings.run_ts)
+    start = lambda mode: mark_of(log, mode) or utc(settings.initial_date)
+    if keys is not None:
+        mode, lo, hi, batch = KEYS, None, None, extract_by_keys(source, keys)
+    elif backfill:
+        mode, lo = BACKFILL, start(BACKFILL)
+        hi = max(lo, min(lo + settings.backfill_step, run_ts))
+        batch = extract_changed(source, lo, hi)
+    else:
+        mode, lo, hi = INCREMENTAL, start(INCREMENTAL), run_ts
+        batch = extract_incremental(source, lo, hi)
+    changed = (0, 0)
+
+    def work() -> int:
+        nonlocal changed
+        landed, count = land(layers, batch)
+        if count:
+            changed = known_keys(landed, layers.read("bronze_lines"))
+            merge_landed(layers, landed)
+        return count
+
+    report = _run(layers, mode, lo, hi, work)
+    report.inserted, report.replaced = changed
+    return report
+
+
 def backfill_catch_up(layers: Layers, source: DataFrame, settings: IngestSettings) -> list[RunReport]:
     """Catch the backfill up from its mark to run_ts in slices of change time.
 
@@ -140,8 +194,9 @@ def backfill_catch_up(layers: Layers, source: DataFrame, settings: IngestSetting
             reports.append(RunReport(BACKFILL, lo0, hi, 0, "missing_target"))
             break
         try:
-            landed = land(layers, batch)
-            count = merge_landed(layers, landed)
+            landed, count = land(layers, batch)
+            if count:
+                merge_landed(layers, landed)
             slice_no = F.floor((F.unix_micros(F.col(S.CHANGE_TIME)) - F.lit(lo_us)) / F.lit(step_us)).cast("bigint")
             counts = landed.groupBy(slice_no.alias("k")).agg(F.count(F.lit(1)).alias("data_count")) if count else None
             slices = spark.range(n).withColumnRenamed("id", "k")

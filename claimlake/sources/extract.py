@@ -60,8 +60,12 @@ def source_scan(
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet extract of claim lines, in source column order and bronze types."""
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(n).cast(k).alias(n) for n, k in S.LINE_COLUMNS])
+    return bronze_types(spark.read.parquet(path))
+
+
+def bronze_types(lines: DataFrame) -> DataFrame:
+    """The 49 source columns in their order, cast to bronze types."""
+    return lines.select(*[F.col(n).cast(k).alias(n) for n, k in S.LINE_COLUMNS])
 
 
 def _text_bound(ts: datetime) -> str:
@@ -79,11 +83,14 @@ def extract_by_keys(lines: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def extract_incremental(lines: DataFrame, lo: datetime, hi: datetime) -> DataFrame:
-    """Lines whose load time text, read as `yyyy-MM-dd HH:mm:ss`, lies in [lo, hi).
+    """Lines whose load time lies in [lo, hi); NULL or unreadable load times never qualify.
 
-    A text range on the raw column (a superset) is pushed into the scan; the exact
-    half-open test on the parsed clock follows. NULL or unreadable load times never qualify."""
+    Where the source holds load times as text, `yyyy-MM-dd HH:mm:ss`, a text range on the raw
+    column (a superset) is pushed into the scan, and the exact test on the parsed clock follows.
+    Where it holds timestamps, the window itself is pushed."""
     raw = F.col(S.LOAD_TIME)
+    if lines.schema[S.LOAD_TIME].dataType.typeName() != "string":
+        return lines.where((raw >= instant(lo)) & (raw < instant(hi)))
     t = parse_whole_clock(raw)
     return lines.where(
         (raw >= F.lit(_text_bound(lo)))

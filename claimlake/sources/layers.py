@@ -19,6 +19,7 @@ claim key read co-located buckets instead of shuffling the tables.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Mapping
 from datetime import datetime, timedelta
@@ -59,7 +60,7 @@ class Layers:
     }
     CHANGED = [*MERGED, "status_log"]  # partitioned by change number and bucketed by claim key
     PARTS = {"silver_header": HEADER, "silver_item": ITEM}
-    SWITCH, REQUEUED = "claimlake.switch", "claimlake.requeued"
+    SWITCH, REQUEUED, OUTBOX, OPEN_BATCH = (f"claimlake.{name}" for name in ("switch", "requeued", "outbox", "export"))
     VIEWS = {
         "header_view": ("bronze", "bronze_lines", [S.CLAIM_KEY, *S.HEADER_FACTS]),
         "item_view": ("bronze", "bronze_lines", S.ITEM_PROJECTION),
@@ -78,7 +79,8 @@ class Layers:
 
     @property
     def outbox_path(self) -> str:
-        return f"{self.root}/outbox"
+        """The outbox folder: the first one, unless a job wrote another in its place."""
+        return self.note("status_log", self.OUTBOX) or f"{self.root}/outbox/v-0"
 
     def name(self, table: str) -> str:
         layer = self.TABLES[table][0] if table in self.TABLES else self.VIEWS[table][0]
@@ -118,6 +120,7 @@ class Layers:
             self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet {layout}LOCATION '{place}'")
             if table in self.CHANGED:
                 self.switch(table, {"folder": folder, "change": 1, "whole": False})
+        self.made.append(self.outbox_path)
         create_outbox(self.spark, self.outbox_path)
 
     # --- reading ---------------------------------------------------------------------------
@@ -220,6 +223,8 @@ class Layers:
 
     def switch(self, table: str, step: dict) -> None:
         """Take one staged folder into its table; repeating it changes nothing."""
+        if table == "outbox":
+            return self.set_note("status_log", self.OUTBOX, step["folder"])
         name, folder, number = self.name(table), step["folder"], step["change"]
         if table not in self.CHANGED:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
@@ -251,6 +256,57 @@ class Layers:
         escaped = text.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('{key}' = '{escaped}')")
 
+    # --- storage ---------------------------------------------------------------------------
+
+    def needed_folders(self) -> set[str]:
+        """The folders of all current rows, of a stopped switch and of an open export."""
+        described = []
+        for table in self.TABLES:
+            parts = [f"PARTITION (_change={n})" for n in self.changes(table)] if table in self.CHANGED else [""]
+            described += [self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)} {part}").collect() for part in parts]
+        current = {next(r["data_type"] for r in rows if r["col_name"] == "Location") for rows in described}
+        stopped = json.loads(self.note("status_log", self.SWITCH) or "{}").values()
+        batch = self.note("status_log", self.OPEN_BATCH)
+        open_export = {self.export_folder(batch)} if batch else set()
+        return {_plain(f) for f in {*current, *(step["folder"] for step in stopped), self.outbox_path, *open_export}}
+
+    def export_folder(self, batch_id: str) -> str:
+        return f"{self.root}/exports/{batch_id}"
+
+    def clear_old_versions(self) -> list[str]:
+        """Delete the files that nothing needs any more, and return their paths.
+
+        Only folders that this object made are looked at, and in these only files that Spark wrote."""
+        needed = self.needed_folders()
+        old = [f for f in self.made if _plain(f) not in needed]
+        self.made = [f for f in self.made if _plain(f) in needed]
+        deleted = []
+        for folder in old:
+            for path, store in self._files(folder):
+                if path.getName().startswith(("part-", "_SUCCESS", ".part-", "._SUCCESS")):
+                    store.delete(path, False)
+                    deleted.append(_plain(path.toString()))
+        return deleted
+
+    def left_over(self, table: str) -> int:
+        """How many data files of a table are stored that nothing needs."""
+        needed = self.needed_folders()
+        place = f"{self.root}/outbox" if table == "outbox" else self.table_folder(table)
+        files = [_plain(path.toString()) for path, _ in self._files(place) if path.getName().startswith("part-")]
+        return sum(not any(file.startswith(f"{folder}/") for folder in needed) for file in files)
+
+    def _files(self, folder: str):
+        """Every file below a folder, with its file system."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        place = hadoop.Path(folder)
+        store = place.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        found = []
+        if store.exists(place):
+            listed = store.listFiles(place, True)
+            while listed.hasNext():
+                found.append((listed.next().getPath(), store))
+        return found
+
     def drop(self) -> None:
         """Drop the views, tables and databases this object manages, and nothing else.
 
@@ -261,3 +317,8 @@ class Layers:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         for db in self.databases.values():
             self.spark.sql(f"DROP DATABASE IF EXISTS `{db}`")
+
+
+def _plain(folder: str) -> str:
+    """A local path without its scheme, so that both spellings compare equal."""
+    return re.sub("^file:/+", "/", folder)
