@@ -45,7 +45,6 @@ from claimlake.plans.ingest import (
     ingest_by_mode,
     ingest_incremental,
     ingest_keys,
-    merge_batch,
     quarantine_null_keys,
     repair_bronze,
     reprocess_quarantine,
@@ -290,9 +289,8 @@ def quarantine_null_keys_q(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze after merging all source lines by line key; lines without a whole key go to the quarantine."""
     inp = Inputs(spark, folder)
-    layers = inp.layers("upsert", "bronze_lines")
-    merge_batch(layers, inp.claim_lines)
-    return layers.read("bronze_lines")
+    inp.layers("upsert").append("quarantine", quarantine_null_keys(inp.claim_lines))
+    return M.upsert_landing(inp.bronze_lines, inp.claim_lines)
 
 
 def upsert_headers(spark: SparkSession, folder: str) -> DataFrame:

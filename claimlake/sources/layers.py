@@ -106,10 +106,7 @@ class Layers:
         for table, (_, schema) in self.TABLES.items():
             if self.exists(table):
                 continue
-            content = tables.get(table)
-            if content is None:
-                content = self.spark.createDataFrame([], schema())
-            folder = self.stage(table, content)
+            folder = self.stage(table, tables[table]) if table in tables else self.new_folder(self.table_folder(table))
             columns, place, layout = S.ddl([(f.name, f.dataType.simpleString()) for f in schema().fields]), folder, ""
             if table in self.CHANGED:
                 columns, place = f"{columns}, _change bigint", self.table_folder(table)
@@ -118,7 +115,7 @@ class Layers:
                     f"INTO {self.buckets} BUCKETS "
                 )
             self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet {layout}LOCATION '{place}'")
-            if table in self.CHANGED:
+            if table in self.CHANGED and table in tables:
                 self.switch(table, {"folder": folder, "change": 1, "whole": False})
         self.made.append(self.outbox_path)
         create_outbox(self.spark, self.outbox_path)
@@ -134,7 +131,7 @@ class Layers:
         columns = self.TABLES[table][1]().fieldNames()
         if table not in self.MERGED:
             return self.spark.table(self.name(table)).select(*columns)
-        changes = self.changes(table)
+        changes = self.changes(table) or [0]
         rows = self.spark.sql(self._current(table, [*columns, "_change"], changes[0], len(changes) > 1))
         if table in self.PARTS:
             later = [n for n in self.changes("status_log") if n > changes[0]]
@@ -161,7 +158,7 @@ class Layers:
         """Create or replace the header and item projections of bronze as catalog views."""
         names = []
         for view, (_, table, columns) in self.VIEWS.items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {self._current(table, columns, self.changes(table)[0])}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {self._current(table, columns, min(self.changes(table), default=0))}")
             names.append(view)
         return names
 
