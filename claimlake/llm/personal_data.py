@@ -21,7 +21,7 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # A word with at least six characters and three digits, of letters, digits and separators.
-NUMBERED = r"(?<![^\x20\x09-\x0D(\x22'])(?=[A-Za-z./-]*+[0-9][A-Za-z./-]*+[0-9][A-Za-z./-]*+[0-9])[A-Za-z0-9][A-Za-z0-9./-]{4,62}[A-Za-z0-9](?![^\x20\x09-\x0D),.;:!?\x22'])"
+NUMBERED = r"(?<![^\x20\x09-\x0D(\x22'])(?=[A-Za-z./-]*+[0-9][A-Za-z./-]*+[0-9][A-Za-z./-]*+[0-9])(?=[A-Za-z0-9./-]{6})[A-Za-z0-9](?:[./-]*+[A-Za-z0-9])++(?![^\x20\x09-\x0D),.;:!?\x22'])"
 
 
 def find_personal_data(
@@ -90,15 +90,16 @@ def _of_kind(kind: int, spans: Column) -> Column:
 
 
 def _word_before(text: Column, start: Column) -> Column:
-    """The word before a position and any white space, or its last 60 characters; empty at the text's start."""
+    """The word before a position and any white space; empty at the text's start."""
     near = F.substring(text, F.greatest(start - 62, F.lit(0)) + 1, F.least(start, F.lit(62)))
     unquoted = lambda head: F.when(F.right(head, F.lit(1)).isin("(", '"', "'"), F.left(head, F.length(head) - 1)).otherwise(head)
-    word = lambda head: F.regexp_extract(F.right(F.rtrim(head, F.lit(" \t\n\v\f\r")), F.lit(60)), r"[^\x20\x09-\x0D]+$", 0)
-    # White space may be longer than what is near, so the whole text before is looked at.
+    spaces = " \t\n\v\f\r"
+    last = lambda head: F.substring_index(F.translate(F.rtrim(head, F.lit(spaces)), spaces, " " * len(spaces)), " ", -1)
+    word = lambda head: F.when(F.right(head, F.lit(1)).isin(*spaces), last(head)).otherwise("")
+    # The word or the white space may be longer than what is near; then the whole text before is looked at.
     far = let(let(F.substring(text, F.lit(1), start), unquoted), word)
-    return F.when(near.rlike(r"[\x20\x09-\x0D]{2}[(\x22']?$"), far).otherwise(
-        F.regexp_extract(near, r"([^\x20\x09-\x0D]{1,60})[\x20\x09-\x0D][(\x22']?$", 1)
-    )
+    whole = near.rlike(r"[\x20\x09-\x0D][^\x20\x09-\x0D]+[\x20\x09-\x0D][(\x22']?$")
+    return F.when(whole, F.regexp_extract(near, r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D][(\x22']?$", 1)).otherwise(far)
 
 
 def _known_formats(text: Column) -> list[Column]:

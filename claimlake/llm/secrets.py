@@ -26,9 +26,14 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# Hexadecimal digests (MD5, SHA-1, SHA-2), UUIDs, and numbers.
-DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.IGNORECASE)
-IDENTIFIER = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]*", re.IGNORECASE)
+# Parts of a string that are no secrets: hexadecimal digests (MD5, SHA-1, SHA-2), UUIDs, and numbers.
+KNOWN = re.compile(
+    r"""(?<![A-Za-z0-9])(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}
+    |[0-9a-f]{128}|[0-9a-f]{96}|[0-9a-f]{64}|[0-9a-f]{56}|[0-9a-f]{40}|[0-9a-f]{32}|[0-9]+)(?![A-Za-z0-9])""",
+    re.IGNORECASE | re.VERBOSE,
+)
+LEAST = 20  # characters of a random string, besides known parts
+FEW = 8  # different characters: with fewer, as in a DNA sequence, a string is no key
 
 
 def find_secrets(
@@ -66,13 +71,28 @@ def spans(text: str, count_tokens: Callable[[str], int], chars_per_token: float)
         at, string = m.start(), m[0]
         found += [(at + x.start(), 1, at + x.end()) for x in ACCESS.finditer(string) if len(x[0]) >= 20]
         found += [(at + x.start(), 2, at + x.end()) for x in HEX.finditer(string)]
-        if DIGEST.fullmatch(string) or IDENTIFIER.fullmatch(string):
-            continue
-        if len(string) < chars_per_token * count_tokens(string):
+        if is_random(string, count_tokens, chars_per_token):
             found.append((at, 3, m.end()))
     return [{"start": start, "kind": kind, "end": end} for start, kind, end in sorted(found)]
 
 
+def is_random(string: str, count_tokens: Callable[[str], int], chars_per_token: float) -> bool:
+    """Whether a string without spaces takes too many tokens for ordinary text.
+
+    Digests, identifiers and numbers between separators don't count, nor do separators, so that
+    a path or a name before a digest is judged by its words. Characters in alphabetical order
+    count as one."""
+    rest = "".join(b for a, b in zip(" " + string, string) if ord(b) - ord(a) != 1) if _in_order(string) else string
+    parts = [part for part in re.split(r"[+/_=-]+", KNOWN.sub("", rest)) if part]
+    size = sum(map(len, parts))
+    return size >= LEAST and len(set("".join(parts))) >= FEW and size < chars_per_token * sum(map(count_tokens, parts))
+
+
+def _in_order(string: str) -> bool:
+    """Whether half of a string's characters or more follow the one before in the alphabet."""
+    return 2 * sum(ord(b) - ord(a) == 1 for a, b in zip(string, string[1:])) >= len(string)
+
+
 def redact_secrets(docs: DataFrame, ranks_file: str, text_column: str = "text", mask: str = "[secret]") -> DataFrame:
     """docs with every secret in its text replaced by mask; overlapping secrets become one mask.
 

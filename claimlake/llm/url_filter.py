@@ -21,8 +21,7 @@ from claimlake.session import new_workspace
 ORDER = 4
 SMOOTHING = 2.0
 UNIT = 1e-6
-# Words of advertising, gambling and drug trade, whose URLs serve as rejected examples.
-REJECTED_WORDS = ("casino", "poker", "bets", "pills", "viagra", "ads", "track", "xxx")
+HELD_OUT = 5  # of this many examples one calibrates the models instead of teaching them
 
 
 @dataclass(frozen=True)
@@ -51,11 +50,11 @@ def judge_urls(
     """(id, host, path, rule, score, verdict) per row of pages; verdict is `allow` or `block`.
 
     The longest rule decides whose host is the URL's or a parent of it and whose path starts
-    the URL's. Examples are the URLs that rules decide, and as rejected ones all whose host has
-    a word of REJECTED_WORDS. Other URLs are blocked when they score below the middle between
-    accepted_share of the accepted examples and as many of those with such a word. Without
-    examples of either kind every other URL is allowed. A NULL URL or one without `://` has an empty host and path
-    and no rule. Repeated URLs get equal verdicts; other columns are dropped.
+    the URL's. URLs that rules decide are the examples: four fifths teach the two models, and the
+    rest, chosen by checksum, calibrate them. What the rule names isn't part of an example. Other URLs are blocked when they score lower than
+    accepted_share of the accepted examples held out, and nearer to as many of the rejected ones. Without examples of either kind every other
+    URL is allowed. A NULL URL or one without `://` has an empty host and path and no rule.
+    Repeated URLs get equal verdicts; other columns are dropped.
     """
     after = F.coalesce(F.regexp_extract(url_column, r"(?s)^.*?://(.*)$", 1), F.lit(""))
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -69,21 +68,26 @@ def judge_urls(
     parts = parts.withColumn("rule", F.coalesce(*(F.when(fit, F.lit(r.host + r.path)) for fit, r in fits), F.lit(None).cast("string")))
     allowed = F.col("rule").isin([r.host + r.path for r in rules if r.allow])
 
-    masked = F.translate(F.concat("host", "path"), "123456789", "000000000")
-    unwanted = F.col("host").rlike("|".join(REJECTED_WORDS))
-    sign = F.when(unwanted, False).when(F.col("rule").isNotNull(), allowed)
-    parts = parts.withColumns({"unwanted": unwanted, "accepted": sign, "masked": masked})
+    # The models don't see what a rule looks at, or every URL that resembles no rule would be unlike the accepted ones.
+    named = lambda size, other: F.coalesce(*(F.when(fit, F.lit(size(r))) for fit, r in fits), other)
+    host_end = named(lambda r: len(r.host), F.length(F.regexp_extract("host", r"[^.]*$", 0)))
+    path_start = named(lambda r: len(r.path), F.lit(1))
+    rest = F.concat(F.left("host", F.length("host") - host_end), F.lit("/"), F.substring("path", path_start + 1, F.length("path")))
+    masked = F.translate(rest, "123456789", "000000000")
+    parts = parts.withColumns({"accepted": F.when(F.col("rule").isNotNull(), allowed), "masked": masked})
     spark = pages.sparkSession
     home = new_workspace(spark, "urls")
     urls = parts.groupBy("masked").agg(F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no"))
     urls.withColumn("url", F.monotonically_increasing_id()).write.parquet(f"{home}/urls")
     urls = spark.read.parquet(f"{home}/urls")
-    scored = parts.join(_scores(urls, character_model(urls), home), "masked").drop("masked").checkpoint()
-    limits = scored.agg(
-        F.percentile_approx(F.when(F.col("accepted"), F.col("score")), 1 - accepted_share, 10_000),
-        F.percentile_approx(F.when(F.col("unwanted"), F.col("score")), accepted_share, 10_000),
-    ).first()
-    by_model = F.col("score") >= (sum(limits) / 2 if None not in tuple(limits) else float("-inf"))
+    held_out = F.crc32("masked") % HELD_OUT == 0
+    scores = _scores(urls, character_model(urls.where(~held_out)), home)
+    scored = parts.join(scores, "masked").withColumn("held_out", held_out).drop("masked").checkpoint()
+    bound = lambda side, share, chosen: F.percentile_approx(F.when(side & chosen, F.col("score")), share, 10_000)
+    either = lambda side, share: F.coalesce(bound(side, share, F.col("held_out")), bound(side, share, F.lit(True)))
+    lowest, highest = scored.agg(either(F.col("accepted"), 1 - accepted_share), either(~F.col("accepted"), accepted_share)).first()
+    limit = float("-inf") if None in (lowest, highest) else min(lowest, (lowest + highest) / 2)
+    by_model = F.col("score") >= limit
     verdict = F.when(F.when(F.col("rule").isNotNull(), allowed).otherwise(by_model), "allow").otherwise("block")
     return scored.select(id_column, "host", "path", "rule", "score", verdict.alias("verdict"))
 

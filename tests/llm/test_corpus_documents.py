@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -96,7 +97,7 @@ def test_secrets(spark, none):
     texts = [f'API_KEY: "{key}" end', f"é {digest} and AKIA{'Q7' * 8}", "a token = abc, secretary: internationalization", f"see {key}", None, ""]
     docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, secrets string")
     found = {r.doc_id: [(s.start, s.kind, s.end) for s in r.secrets] for r in find_secrets(docs, RANKS).collect()}
-    assert found == {0: [(0, 0, 38), (10, 3, 38)], 1: [(2, 2, 34), (39, 1, 59), (39, 3, 59)], 2: [], 3: [(4, 3, 32)], 4: [], 5: []}
+    assert found == {0: [(0, 0, 38), (10, 3, 38)], 1: [(2, 2, 34), (39, 1, 59)], 2: [], 3: [(4, 3, 32)], 4: [], 5: []}
     masked = {r.doc_id: (r.text, r.secrets) for r in redact_secrets(docs, RANKS).collect()}
     assert masked[0] == ('[secret]" end', "kept") and masked[1][0] == "é [secret] and [secret]"
     assert [masked[i][0] for i in (2, 4, 5)] == [texts[2], None, ""]
@@ -112,6 +113,29 @@ def test_random_keys_of_letters_only(spark):
     assert found == {i: [(4, 3, 36)] if i < 20 else [] for i in range(len(texts))}
 
 
+def test_ordinary_strings_are_no_secrets(spark):
+    rng = random.Random(9)
+    digest = "".join(rng.choices("0123456789abcdef", k=64))
+    ordinary = [
+        "/2023/05/12/how-to-bake-sourdough-bread", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+        "".join(rng.choices("ACGT", k=60)), f"sha256={digest}", f"commit_{digest[:40]}", "123e4567-e89b-12d3-a456-426614174000",
+        "2023-01-02_03-04-05-000001", "internationalization_of_user_interfaces", "=" * 40,
+    ]
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits + "+/", k=40)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate([*ordinary, *keys])), "doc_id long, text string")
+    random_kind = lambda r: [s for s in r.secrets if s.kind == 3]
+    found = [bool(random_kind(r)) for r in find_secrets(docs, RANKS).orderBy("doc_id").collect()]
+    assert not any(found[: len(ordinary)]) and sum(found[len(ordinary) :]) >= 195
+
+
+def test_long_identifiers_and_context_words(spark):
+    word = "member" * 20
+    texts = [f"x {word} +49 30 {i:07d}" for i in range(1000000, 1000006)] + [f"and {word}  {'A1-' * 30}77"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    last = find_personal_data(docs).where("doc_id = 6").first().spans
+    assert [texts[6][s.start : s.end] for s in last] == ["A1-" * 30 + "77"]
+
+
 def test_personal_data(spark, none):
     seeds = [f"write to reader{i}@mail.example now, member 1.2.3.{i} and member AB-{i}1734-X" for i in range(8)]
     texts = [*seeds, "card 4111 1111 1111 1111, 999.1.1.1, +1 (555) 010-9999", "a@b.c.d_e@f.g", None, "", "9" * 30_000, "a" * 200_000, "a@b" + ".c" * 20_000]

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import Counter
 from itertools import product
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from claimlake.llm.url_filter import REJECTED_WORDS, Rule, judge_urls
+from claimlake.llm.url_filter import HELD_OUT, Rule, judge_urls
 from claimlake.llm.vector_search import top_inner_products
 
 
@@ -29,6 +30,22 @@ def test_urls(spark):
     assert judge_urls(pages.where("false")).count() == 0
 
 
+def test_urls_without_a_rule_follow_the_examples(spark):
+    """Made-up sites: those in one style are allowed by rule, those in another blocked; ordinary names are left alone."""
+    rng = random.Random(4)
+    words = "garden music road lead up down load race track alphabet beta city river recipe school report travel history".split()
+    fine = lambda: "-".join(rng.choices(words, k=2))
+    spam = lambda: "".join(rng.choices("xzqkw0", k=12))
+    hosts = [f"{fine()}.org" for _ in range(600)] + [f"{spam()}.com" for _ in range(600)]
+    named = ["downloads", "uploads", "leads", "racetrack", "alphabets", "roads-and-rails"]
+    hosts += [f"{n}.net" for n in named] + [f"{fine()}.net" for _ in range(200)] + [f"{spam()}.net" for _ in range(200)]
+    pages = spark.createDataFrame([(i, f"https://{h}/") for i, h in enumerate(hosts)], "page_id long, url string")
+    rules = (Rule("org", "/", True), Rule("com", "/", False))
+    found = [r.verdict for r in judge_urls(pages, rules=rules).orderBy("page_id").collect()]
+    assert found[1200:1206] == ["allow"] * 6
+    assert found[1206:1406].count("allow") >= 190 and found[1406:].count("block") >= 190
+
+
 def test_url_scores_use_every_context(spark):
     rng = random.Random(2)
     hosts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=40)) for _ in range(3000)]
@@ -36,13 +53,12 @@ def test_url_scores_use_every_context(spark):
     rules = (Rule("org", "/", True), Rule("com", "/", False))
     pages = spark.createDataFrame([(i, f"x://{h}/") for i, h in enumerate(hosts)], "page_id long, url string")
     counts, inside = Counter(), Counter()
-    unwanted = [any(w in h for w in REJECTED_WORDS) for h in hosts]
     for i, h in enumerate(hosts):
-        if i % 3 < 2 or unwanted[i]:
-            side = i % 3 == 0 and not unwanted[i]
-            for at in range(len(h) + 1):
+        if i % 3 < 2 and zlib.crc32(f"{h[:-3]}/".encode()) % HELD_OUT:
+            side = i % 3 == 0
+            for at in range(len(h) - 2):
                 for k in range(5):
-                    counts[side, (h + "/")[max(at - k, 0) : at + 1]] += 1
+                    counts[side, (h[:-3] + "/")[max(at - k, 0) : at + 1]] += 1
     for (side, text), n in counts.items():
         inside[side, len(text), text[:-1]] += n
 
@@ -51,7 +67,7 @@ def test_url_scores_use_every_context(spark):
         return (counts[side, text] + 2 * below) / (inside[side, len(text), text[:-1]] + 2)
 
     for r in judge_urls(pages, rules=rules).where("page_id % 50 = 2").collect():
-        url, total = hosts[r.page_id] + "/", 0
+        url, total = hosts[r.page_id][:-3] + "/", 0
         for at in range(len(url)):
             texts = [url[k : at + 1] for k in range(max(at - 4, 0), at + 1)]
             text = next(t for t in texts if counts[True, t] or counts[False, t])
