@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake import schema as S
+from claimlake.functions.text import parse_whole_clock
 from claimlake.operators.reduce import current_headers
+from claimlake.sources.extract import number_within
 
 CLAIM = "$.ExplanationOfBenefit"
 
@@ -84,6 +86,25 @@ def load_sent_documents(outbox: DataFrame) -> DataFrame:
     )
 
 
+def delivery_delay(lines: DataFrame, outbox: DataFrame) -> DataFrame:
+    """Per month of claims' first load: how many were delivered or still wait, and the hours from
+    load to first document that half and 95% of the delivered ones don't exceed.
+
+    Delays are numbered within their month without gathering a month in one task."""
+    loaded = lines.where(F.col(S.CLAIM_KEY).isNotNull()).groupBy(S.CLAIM_KEY).agg(F.min(parse_whole_clock(S.LOAD_TIME)).alias("loaded"))
+    sent = sent_documents(outbox).groupBy(S.CLAIM_KEY).agg(F.min("dateCreated").alias("sent"))
+    hours = (F.unix_micros("sent") - F.unix_micros("loaded")) / 3_600_000_000
+    claims = loaded.where("loaded IS NOT NULL").join(sent, S.CLAIM_KEY, "left").select(
+        F.trunc("loaded", "month").alias("load_month"), hours.alias("hours")
+    )
+    placed = number_within(claims, ["load_month"], [F.col("hours").asc_nulls_last()], "place")
+    months = claims.groupBy("load_month").agg(F.count(F.lit(1)).alias("claims"), F.count("hours").alias("delivered"))
+    at = lambda share: F.max(F.when(F.col("place") == F.ceil(F.col("delivered") * share / 100), F.col("hours")))
+    return placed.join(months, "load_month").groupBy("load_month", "claims", "delivered").agg(
+        at(50).alias("median_hours"), at(95).alias("p95_hours")
+    ).select("load_month", "claims", "delivered", (F.col("claims") - F.col("delivered")).alias("waiting"), "median_hours", "p95_hours")
+
+
 def delivery_audit(headers: DataFrame, items: DataFrame, outbox: DataFrame) -> DataFrame:
     """Claims marked Processed but never sent or sent without all their items, and sent ones without a header."""
     listed = F.coalesce(F.size(_at("claim", "$.item", "array<variant>")), F.lit(0))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake import schema as S
@@ -59,6 +59,18 @@ def latest_line_versions(lines: DataFrame) -> DataFrame:
     )
 
 
+def change_versions(lines: DataFrame) -> DataFrame:
+    """One row per line key and change time (NULL equal to NULL), NULL key parts set aside: the
+    greatest load time (NULL lowest), then greatest row."""
+    return pick_greatest(without_null_keys(lines, S.LINE_KEY), [*S.LINE_KEY, S.CHANGE_TIME], [F.col(S.LOAD_TIME)])
+
+
+def with_validity(versions: DataFrame) -> DataFrame:
+    """Each line's versions numbered from 1 by change time (NULL first), with the next one's as valid_to."""
+    in_order = Window.partitionBy(*S.LINE_KEY).orderBy(F.col(S.CHANGE_TIME).asc_nulls_first())
+    return versions.withColumns({"version": F.row_number().over(in_order), "valid_to": F.lead(S.CHANGE_TIME).over(in_order)})
+
+
 def claim_representative(lines: DataFrame) -> DataFrame:
     """One line per non-NULL claim key: the most recently changed (NULL lowest), then the
     lowest line number (NULL last), then the greatest row. All columns come from that line."""
@@ -85,8 +97,3 @@ def repair_silver_items(items: DataFrame) -> DataFrame:
     keyed = pick_greatest(without_null_keys(items, S.LINE_KEY), S.LINE_KEY, [parse_clock(S.UPDATED)])
     loose = null_key_rows(items, S.LINE_KEY).dropDuplicates()
     return keyed.unionByName(loose)
-
-
-def repair_bronze_duplicates(bronze: DataFrame) -> DataFrame:
-    """Bronze with one row per line key, the newest version; NULL-key rows are set aside."""
-    return latest_line_versions(bronze)

@@ -45,7 +45,9 @@ from claimlake.plans.ingest import (
     ingest_by_mode,
     ingest_incremental,
     ingest_keys,
+    keep_versions,
     quarantine_null_keys,
+    read_versions,
     repair_bronze,
     reprocess_quarantine,
 )
@@ -589,6 +591,15 @@ def ingest_by_mode_q(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def keep_line_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each claim line with its period of validity, after two runs."""
+    inp = Inputs(spark, folder)
+    layers = inp.layers("versions")
+    keep_versions(layers, inp.claim_lines)
+    keep_versions(layers, inp.claim_lines_later)
+    return read_versions(layers)
+
+
 def promote_to_silver_q(spark: SparkSession, folder: str) -> DataFrame:
     """Silver headers after one promotion of bronze (items are written as well)."""
     inp = Inputs(spark, folder)
@@ -746,6 +757,12 @@ def load_sent_documents(spark: SparkSession, folder: str) -> DataFrame:
     return V.load_sent_documents(Inputs(spark, folder).table("outbox"))
 
 
+def delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, how long claims wait from their first load to their first document."""
+    inp = Inputs(spark, folder)
+    return V.delivery_delay(inp.claim_lines, inp.table("outbox"))
+
+
 def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Claims whose delivery disagrees with silver."""
     inp = Inputs(spark, folder)

@@ -9,6 +9,7 @@ that stopped after merging and before logging leaves nothing to undo.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
@@ -17,10 +18,17 @@ from pyspark.sql import functions as F
 
 from claimlake import schema as S
 from claimlake.functions.text import utc
-from claimlake.operators.reduce import latest_line_versions, null_key_rows, without_null_keys
-from claimlake.sources.extract import bronze_types, extract_by_keys, extract_changed, extract_incremental
+from claimlake.operators.reduce import (
+    change_versions,
+    latest_line_versions,
+    null_key_rows,
+    pick_greatest,
+    with_validity,
+    without_null_keys,
+)
+from claimlake.sources.extract import bronze_types, extract_by_keys, extract_changed, extract_incremental, match_layout
 from claimlake.sources.layers import Layers
-from claimlake.sources.runlog import BACKFILL, BACKFILL_STEP, INCREMENTAL, KEYS, mark_of, run_row
+from claimlake.sources.runlog import BACKFILL, BACKFILL_STEP, EXTRACT, INCREMENTAL, KEYS, mark_of, run_row
 
 
 @dataclass(frozen=True)
@@ -83,11 +91,59 @@ def merge_batch(layers: Layers, batch: DataFrame) -> int:
     return count
 
 
-def merge_landed(layers: Layers, landed: DataFrame) -> None:
-    """Quarantine NULL-key lines of a landed extract and upsert the rest into bronze."""
-    # A repeated ingest finds its quarantined lines stored already.
+def merge_landed(layers: Layers, landed: DataFrame, missing: Sequence[str] = ()) -> None:
+    """Quarantine NULL-key lines of a landed extract and upsert the rest into bronze.
+
+    In a column that the extract is missing, a replaced line keeps its newest stored value."""
+    set_aside(layers, landed)
+    lines = latest_line_versions(landed)
+    if missing:
+        bronze = layers.read("bronze_lines")
+        replaced = bronze.join(lines.select(*S.LINE_KEY), S.LINE_KEY, "left_semi").select(*bronze.columns)
+        stored = pick_greatest(replaced, S.LINE_KEY, [F.col(S.CHANGE_TIME)]).select(*S.LINE_KEY, *missing)
+        lines = lines.drop(*missing).join(stored, S.LINE_KEY, "left")
+    layers.change({"bronze_lines": lines})
+
+
+def set_aside(layers: Layers, landed: DataFrame) -> None:
+    """Keep lines with a NULL key part in the quarantine; a repeated run finds them stored already."""
     layers.append("quarantine", quarantine_null_keys(landed).exceptAll(layers.read("quarantine")))
-    layers.change({"bronze_lines": latest_line_versions(landed)})
+
+
+def ingest_extract(layers: Layers, extract: DataFrame) -> RunReport:
+    """Merge an extract whose columns may have moved, changed case, gone or been added at the source.
+
+    The report names the missing and the new columns. An extract without a line key column changes
+    no table and is logged as an error."""
+    lines, missing, new = match_layout(extract)
+
+    def work() -> int:
+        if lost := [c for c in S.LINE_KEY if c in missing]:
+            raise ValueError(f"the extract has no column {', '.join(lost)}")
+        landed, count = land(layers, lines)
+        if count:
+            merge_landed(layers, landed, missing)
+        return count
+
+    report = _run(layers, EXTRACT, None, None, work)
+    report.extra = {"missing": missing, "new": new}
+    return report
+
+
+def keep_versions(layers: Layers, lines: DataFrame) -> None:
+    """Add an extract to the history of line versions, which read_versions reads back.
+
+    Nothing stored is altered: a version that arrives late, or again, finds its place on reading."""
+    layers.finish_switch()
+    landed, count = land(layers, lines)
+    if count:
+        set_aside(layers, landed)
+        layers.change({"line_versions": change_versions(landed)})
+
+
+def read_versions(layers: Layers) -> DataFrame:
+    """Every version of each line with its number and the time until which it was valid."""
+    return with_validity(change_versions(layers.read("line_versions")))
 
 
 def repair_bronze(layers: Layers) -> None:

@@ -68,6 +68,18 @@ def bronze_types(lines: DataFrame) -> DataFrame:
     return lines.select(*[F.col(n).cast(k).alias(n) for n, k in S.LINE_COLUMNS])
 
 
+def match_layout(extract: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
+    """An extract's columns matched to the source columns by name, whatever their order and case.
+
+    Returns the lines in bronze types, with NULL for columns that the extract lacks, and the names
+    of the missing and the new columns. New columns are left out."""
+    given = {c.upper(): c for c in extract.columns}
+    missing = [n for n in S.LINE_NAMES if n not in given]
+    column = lambda n: F.lit(None) if n in missing else F.col(f"`{given[n]}`")
+    lines = extract.select(*[column(n).cast(k).alias(n) for n, k in S.LINE_COLUMNS])
+    return lines, missing, [c for name, c in given.items() if name not in S.LINE_NAMES]
+
+
 def _text_bound(ts: datetime) -> str:
     return utc(ts).strftime("%Y-%m-%d %H:%M:%S")
 

@@ -46,6 +46,7 @@ class Layers:
         "bronze_lines": ("bronze", S.line_schema),
         "ingest_log": ("bronze", S.log_schema),
         "quarantine": ("bronze", quarantine_schema),
+        "line_versions": ("bronze", S.line_schema),
         "silver_header": ("silver", S.header_schema),
         "silver_item": ("silver", S.item_schema),
         "claim_documents": ("silver", S.document_schema),
@@ -58,7 +59,7 @@ class Layers:
         "silver_item": [S.CLAIM_KEY],
         "claim_documents": [S.CLAIM_KEY],
     }
-    CHANGED = [*MERGED, "status_log"]  # partitioned by change number and bucketed by claim key
+    CHANGED = [*MERGED, "line_versions", "status_log"]  # partitioned by change number and bucketed by claim key
     PARTS = {"silver_header": HEADER, "silver_item": ITEM}
     SWITCH, REQUEUED, OUTBOX, OPEN_BATCH = (f"claimlake.{name}" for name in ("switch", "requeued", "outbox", "export"))
     VIEWS = {

@@ -19,6 +19,7 @@ from claimlake.session import shared_folder
 INCREMENTAL = "incremental"
 BACKFILL = "backfill"
 KEYS = "keys"
+EXTRACT = "extract"  # a given extract, merged as a whole
 WINDOWED_MODES = [INCREMENTAL, BACKFILL]
 GOOD_OUTCOMES = ["ok", "empty"]
 BACKFILL_STEP = timedelta(hours=8)
