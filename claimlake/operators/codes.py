@@ -1,8 +1,7 @@
 """Decoding coded claim values against caller-supplied code tables.
 
-The code tables are a (domain, code, display) DataFrame. They stay small and do not
-grow with claim volume, so lookups are broadcast hash joins once their size is
-checked; above the limit Spark plans ordinary shuffled joins instead.
+The code tables are a (domain, code, display) DataFrame. Every lookup is one join whose side
+Spark broadcasts or shuffles by its size; the plan is otherwise the same for any table.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlake import schema as S
 from claimlake.functions.text import lookup_key, silver_text
 
 # Claim-level coded columns: (column, code-table domain, key clean-up). Both
@@ -41,72 +41,48 @@ ITEM_LOOKUPS: list[tuple[str, str, str]] = [
 ]
 ALL_LOOKUPS = HEADER_LOOKUPS + ITEM_LOOKUPS
 
-# Largest code table that is kept as a local relation in the plan.
-LOCAL_ROW_LIMIT = 20_000
 _SEP = "\u0000"
 
 
-def _inline_table(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:
-    """A small table built from rows already read on the driver."""
-    return spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
-
-
 def label_col(column: str) -> str:
     return f"label__{column}"
 
 
 class CodeIndex:
-    """Code tables unique on (domain, code), with the join strategy chosen once.
-
-    Code tables are configuration: a few hundred entries that do not grow with claim
-    volume. An index of at most LOCAL_ROW_LIMIT entries (read with a bounded limit,
-    never the whole table) is kept as a local relation, so every lookup is a broadcast
-    hash join whose build side needs no shuffle or scan. A larger index is
-    joined without a hint. Entries without a domain or code match nothing and are left out."""
-
-    def __init__(self, codes: DataFrame, local_limit: int = LOCAL_ROW_LIMIT):
-        unique = codes.where("domain IS NOT NULL AND code IS NOT NULL").select("domain", "code", "display").dropDuplicates(["domain", "code"])
-        head = unique.limit(local_limit + 1).collect()
-        self.keyed = None
-        if len(head) <= local_limit:
-            spark = codes.sparkSession
-            self.df = _inline_table(spark, [(r["domain"], r["code"], r["display"]) for r in head], ["domain", "code", "display"])
-            self.keyed = _inline_table(
-                spark, [(r["domain"] + _SEP + r["code"], r["display"]) for r in head], ["_entry", "_display"]
-            )
-            self.small = True
-        else:
-            self.df = unique
-            self.small = False
-
-    def side(self, frame: DataFrame) -> DataFrame:
-        return F.broadcast(frame) if self.small else frame
+    """Code tables unique on (domain, code). Entries without a domain or code match nothing and are left out."""
+
+    def __init__(self, codes: DataFrame):
+        known = codes.where("domain IS NOT NULL AND code IS NOT NULL")
+        self.df = known.select("domain", "code", "display").dropDuplicates(["domain", "code"])
 
     def domain(self, domain: str, key_name: str, label_name: str) -> DataFrame:
-        frame = self.df.where(F.col("domain") == domain).select(
-            F.col("code").alias(key_name), F.col("display").alias(label_name)
-        )
-        return self.side(frame)
-
-
-def add_labels(df: DataFrame, index: CodeIndex, lookups: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """Append label__<column> for each lookup: the display of the cleaned-up code, or NULL
-    when the code is unknown or NULL. Raw columns are left as they are.
-
-    With a local index every lookup probes the same broadcast relation on one combined
-    (domain, code) key, so Spark broadcasts it once and reuses it for all columns."""
-    if index.keyed is not None:
-        columns = list(df.columns)
-        for i, (column, domain, cleanup) in enumerate(lookups):
-            side = F.broadcast(index.keyed.toDF(f"_entry{i}", label_col(column)))
-            probe = F.concat(F.lit(domain + _SEP), lookup_key(F.col(column), cleanup))
-            df = df.join(side, probe == F.col(f"_entry{i}"), "left")
-        return df.select(*columns, *[label_col(c) for c, _, _ in lookups])
-    for i, (column, domain, cleanup) in enumerate(lookups):
-        key_name = f"_code{i}"
-        side = index.domain(domain, key_name, label_col(column))
-        df = df.join(side, lookup_key(F.col(column), cleanup) == F.col(key_name), "left").drop(key_name)
-    return df
+        return self.df.where(F.col("domain") == domain).select(F.col("code").alias(key_name), F.col("display").alias(label_name))
+
+
+def add_label(df: DataFrame, index: CodeIndex, column: str, domain: str, cleanup: str) -> DataFrame:
+    """Append label__<column>: the display of the cleaned-up code, or NULL when it is unknown or NULL."""
+    side = index.domain(domain, "_code", label_col(column))
+    return df.join(side, lookup_key(column, cleanup) == F.col("_code"), "left").drop("_code")
+
+
+def add_claim_labels(claims: DataFrame, index: CodeIndex, lookups: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """add_label for many columns of a table with one row per claim key, by a single join.
+
+    Each claim becomes one narrow row per code, and one that carries the claim itself under an
+    entry that no code table has. After the join they are put together again by claim key, which
+    needs no shuffle where the table is dealt by that key. Raw columns are left as they are."""
+    whole = F.struct(*claims.columns)
+    no_row = F.when(F.lit(False), whole)
+    entry = lambda column, name, row: F.struct(F.lit(column).cast("string").alias("column"), name.alias("entry"), row.alias("row"))
+    coded = [entry(c, F.concat(F.lit(domain + _SEP), lookup_key(c, cleanup)), no_row) for c, domain, cleanup in lookups]
+    carrier = entry(None, F.concat(F.lit(_SEP), F.col(S.CLAIM_KEY)), whole)
+    long = claims.select(S.CLAIM_KEY, F.inline(F.filter(F.array(carrier, *coded), lambda x: x["entry"].isNotNull())))
+    known = index.df.select(F.concat("domain", F.lit(_SEP), "code").alias("entry"), "display")
+    found = F.when(F.col("column").isNotNull() & F.col("display").isNotNull(), F.struct("column", "display"))
+    labelled = long.join(known, "entry", "left").groupBy(S.CLAIM_KEY).agg(
+        F.first("row", ignorenulls=True).alias("row"), F.map_from_entries(F.collect_list(found)).alias("labels")
+    )
+    return labelled.select("row.*", *[F.col("labels")[c].alias(label_col(c)) for c, _, _ in lookups])
 
 
 def lookup_spec(spark: SparkSession, lookups: Sequence[tuple[str, str, str]]) -> DataFrame:
@@ -148,11 +124,26 @@ def normalize_codes(spark: SparkSession, headers: DataFrame, items: DataFrame) -
     return with_lookup_keys(spark, raw, ALL_LOOKUPS).select("column_name", "raw", "code")
 
 
+def changed_entries(before: CodeIndex, after: CodeIndex) -> DataFrame:
+    """(domain, code) of the entries whose label differs between two versions of the code tables, or that only one has."""
+    both = before.df.withColumnRenamed("display", "old").join(after.df, ["domain", "code"], "full_outer")
+    return both.where("old IS DISTINCT FROM display").select("domain", "code")
+
+
+def claims_with_codes(headers: DataFrame, items: DataFrame, entries: DataFrame) -> DataFrame:
+    """The distinct keys of claims whose headers or items hold one of the (domain, code) entries."""
+    found = []
+    for rows, lookups in ((headers, HEADER_LOOKUPS), (items, ITEM_LOOKUPS)):
+        long = long_codes(rows.select(S.CLAIM_KEY, *[c for c, _, _ in lookups]), lookups)
+        keyed = with_lookup_keys(rows.sparkSession, long.where("raw IS NOT NULL"), lookups)
+        found.append(keyed.join(entries, ["domain", "code"], "left_semi").select(S.CLAIM_KEY))
+    return found[0].unionByName(found[1]).where(F.col(S.CLAIM_KEY).isNotNull()).distinct()
+
+
 def decode_codes(spark: SparkSession, headers: DataFrame, items: DataFrame, index: CodeIndex) -> DataFrame:
     """Each column's distinct non-NULL raw values with their label ('' when unknown)."""
     keyed = normalize_codes(spark, headers, items).join(F.broadcast(lookup_spec(spark, ALL_LOOKUPS)), "column_name")
-    labels = index.side(index.df)
-    return keyed.join(labels, ["domain", "code"], "left").select(
+    return keyed.join(index.df, ["domain", "code"], "left").select(
         "column_name", "raw", F.coalesce(F.col("display"), F.lit("")).alias("label")
     )
 
@@ -163,8 +154,7 @@ def unknown_code_report(spark: SparkSession, lines: DataFrame, index: CodeIndex)
     long = long_codes(lines.select(*columns), ALL_LOOKUPS).where(F.col("raw").isNotNull())
     counted = long.groupBy("column_name", "raw").agg(F.count(F.lit(1)).alias("line_count"))
     keyed = with_lookup_keys(spark, counted, ALL_LOOKUPS)
-    known = index.side(index.df.select("domain", "code"))
-    return keyed.join(known, ["domain", "code"], "left_anti").select("column_name", "raw", "line_count")
+    return keyed.join(index.df, ["domain", "code"], "left_anti").select("column_name", "raw", "line_count")
 
 
 # Supporting-information slots: (slot, column, category name, coding carries system "").
@@ -192,8 +182,7 @@ def keep_known_codes(spark: SparkSession, headers: DataFrame, index: CodeIndex)
     )
     long = long_codes(headers.select("CHAVE_NOTA", *[c for c, _, _ in lookups]), lookups).where(F.col("raw").isNotNull())
     keyed = with_lookup_keys(spark, long, lookups).join(slots, "column_name")
-    labels = index.side(index.df)
-    return keyed.join(labels, ["domain", "code"], "inner").select(
+    return keyed.join(index.df, ["domain", "code"], "inner").select(
         "CHAVE_NOTA", "slot", "raw", F.col("display").alias("label")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake import schema as S
-from claimlake.functions.text import parse_whole_clock
+from claimlake.functions.text import parse_clock, parse_whole_clock
 from claimlake.operators.reduce import current_headers
 from claimlake.sources.extract import number_within
 
@@ -86,6 +86,23 @@ def load_sent_documents(outbox: DataFrame) -> DataFrame:
     )
 
 
+def delivered_claims(headers: DataFrame, items: DataFrame, outbox: DataFrame) -> DataFrame:
+    """Keys of the claims whose newest document has the member card, form type, diagnosis and items of silver.
+
+    Items compare by service, time in whole seconds, facility and care type, in any order and with
+    repeats counted. NULL equals NULL. A document without items never counts.
+
+    Silver items count up and sent ones down, so no claim's items are gathered in one row."""
+    claim_facts, item_facts = [S.MEMBER_CARD, "TP_GUIA", "CD_CID"], ["CD_SERVICO", "CNPJ_CONTRATADO_EXECUTANTE", "TIPO_ATENDIMENTO"]
+    served = F.date_trunc("second", parse_clock(S.SERVICE_TIME)).alias(S.SERVICE_TIME)
+    facts = [S.CLAIM_KEY, *claim_facts, *item_facts, S.SERVICE_TIME]
+    held = current_headers(headers).select(S.CLAIM_KEY, *claim_facts).join(items.select(S.CLAIM_KEY, *item_facts, served), S.CLAIM_KEY)
+    sent = load_sent_documents(outbox).where("sequence IS NOT NULL")
+    signed = held.select(*facts, F.lit(1).alias("n")).unionByName(sent.select(*facts, F.lit(-1).alias("n")))
+    surplus = signed.groupBy(*facts).agg(F.sum("n").alias("surplus"))
+    return surplus.groupBy(S.CLAIM_KEY).agg(F.max(F.abs("surplus")).alias("most")).where("most = 0").select(S.CLAIM_KEY)
+
+
 def delivery_delay(lines: DataFrame, outbox: DataFrame) -> DataFrame:
     """Per month of claims' first load: how many were delivered or still wait, and the hours from
     load to first document that half and 95% of the delivered ones don't exceed.

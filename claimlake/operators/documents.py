@@ -23,7 +23,8 @@ from claimlake.operators.codes import (
     ITEM_LOOKUPS,
     SUPPORTING_SLOTS,
     CodeIndex,
-    add_labels,
+    add_claim_labels,
+    add_label,
     label_col,
 )
 
@@ -226,8 +227,8 @@ def section_expressions(spark, settings: DocumentSettings) -> dict[str, Column]:
 
 
 def header_sections(headers: DataFrame, index: CodeIndex, settings: DocumentSettings) -> DataFrame:
-    """Claim key plus every header-derived section as a nested column (items excluded)."""
-    decoded = add_labels(headers, index, HEADER_LOOKUPS)
+    """Claim key plus every header-derived section as a nested column (items excluded); headers are one per claim key."""
+    decoded = add_claim_labels(headers, index, HEADER_LOOKUPS)
     sections = section_expressions(headers.sparkSession, settings)
     council_known = F.col(label_col("SG_CONSELHO_PROFISSIONAL_SOLICITANTE")).isNotNull()
     extra = [F.col(S.REOPENED)] if S.REOPENED in headers.columns else []
@@ -255,7 +256,7 @@ def nulls_last(columns: list[str], source=F.col) -> list[Column]:
 def nested_items(items: DataFrame, index: CodeIndex) -> DataFrame:
     """Per claim key, its distinct item rows (exact repeats once) as one list sorted by
     line number, NULL last, then by the remaining columns; care types are decoded first."""
-    labeled = add_labels(items.where(F.col(S.CLAIM_KEY).isNotNull()), index, ITEM_LOOKUPS)
+    labeled = add_label(items.where(F.col(S.CLAIM_KEY).isNotNull()), index, *ITEM_LOOKUPS[0])
     for c in _ITEM_ORDER:
         if c not in labeled.columns:
             labeled = labeled.withColumn(c, F.lit(None).cast("string"))

@@ -117,9 +117,14 @@ def reexport_entries(headers: DataFrame, cards: DataFrame, run_ts: datetime) ->
     back to Pending with a new reopenedAt, and all their items to Pending."""
     listed = cards.select(S.MEMBER_CARD).where(F.col(S.MEMBER_CARD).isNotNull()).distinct()
     members = headers.join(listed, S.MEMBER_CARD, "left_semi").where(F.col(S.CLAIM_KEY).isNotNull()).select(S.CLAIM_KEY).distinct()
-    settled = headers.where(F.col(S.STATUS).isin(S.PROCESSED, S.FAILED)).select(S.CLAIM_KEY, S.STATUS).distinct()
-    moved = status_entries(settled.join(members, S.CLAIM_KEY, "left_semi"), F.col(S.STATUS), S.PENDING, run_ts, HEADER, reopens=True)
-    return moved.unionByName(status_entries(members, None, S.PENDING, run_ts, ITEM))
+    return reopen_entries(members, headers, [S.PROCESSED, S.FAILED], run_ts)
+
+
+def reopen_entries(claims: DataFrame, headers: DataFrame, statuses: list[str], run_ts: datetime) -> DataFrame:
+    """The claims' header rows in one of the statuses go back to Pending with a new reopenedAt, and all their items to Pending."""
+    settled = headers.where(F.col(S.STATUS).isin(statuses)).select(S.CLAIM_KEY, S.STATUS).distinct()
+    moved = status_entries(settled.join(claims, S.CLAIM_KEY, "left_semi"), F.col(S.STATUS), S.PENDING, run_ts, HEADER, reopens=True)
+    return moved.unionByName(status_entries(claims, None, S.PENDING, run_ts, ITEM))
 
 
 def status_transition(df: DataFrame, expected: str, new_status: str, keys: DataFrame, run_ts: datetime) -> DataFrame:

@@ -52,6 +52,8 @@ from claimlake.plans.ingest import (
     reprocess_quarantine,
 )
 from claimlake.plans.promote import promote_to_silver, promoted
+from claimlake.plans.rebuild import rebuild_layers
+from claimlake.plans.relabel import resend_relabelled_claims, without_stray_spaces
 from claimlake.session import new_workspace, use_utc
 from claimlake.sources import extract as X
 from claimlake.sources import runlog as L
@@ -653,6 +655,26 @@ def erase_members_q(spark: SparkSession, folder: str) -> DataFrame:
     return erase_members(layers, inp.member_keys)
 
 
+def resend_relabelled_claims_q(spark: SparkSession, folder: str) -> DataFrame:
+    """The new documents of delivered claims that show a label with stray spaces; they are reopened."""
+    inp = Inputs(spark, folder)
+    layers = inp.layers("relabel", "silver_header", "silver_item")
+    corrected = without_stray_spaces(inp.code_tables)
+    return resend_relabelled_claims(layers, inp.code_tables, corrected, f"{layers.root}/code_tables", EXPORT)
+
+
+def rebuild_after_reset(spark: SparkSession, folder: str) -> DataFrame:
+    """Each claim's status and number of items after rebuilding empty tables from the source and the outbox."""
+    inp = Inputs(spark, folder)
+    layers = inp.layers("rebuild")
+    append_records(inp.table("outbox"), layers.outbox_path)
+    rebuild_layers(layers, inp.claim_lines, INGEST)
+    items = layers.read("silver_item").groupBy(S.CLAIM_KEY).agg(F.count(F.lit(1)).alias("items"))
+    return layers.read("silver_header").join(items, S.CLAIM_KEY, "left").select(
+        S.CLAIM_KEY, S.STATUS, F.coalesce("items", F.lit(0)).cast("long").alias("item_count")
+    )
+
+
 def reprocess_quarantine_q(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze after merging the quarantined lines that a later extract holds with their keys."""
     inp = Inputs(spark, folder)

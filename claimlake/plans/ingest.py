@@ -125,7 +125,7 @@ def ingest_extract(layers: Layers, extract: DataFrame) -> RunReport:
             merge_landed(layers, landed, missing)
         return count
 
-    report = _run(layers, EXTRACT, None, None, work)
+    report = logged_run(layers, EXTRACT, None, None, work)
     report.extra = {"missing": missing, "new": new}
     return report
 
@@ -163,7 +163,8 @@ def known_keys(lines: DataFrame, bronze: DataFrame) -> tuple[int, int]:
     return counts["all"] - counts["held"], counts["held"]
 
 
-def _run(layers: Layers, mode: str, lo, hi, work) -> RunReport:
+def logged_run(layers: Layers, mode: str, lo, hi, work) -> RunReport:
+    """Run work, which returns its number of lines, and log the outcome with its window."""
     spark = layers.spark
     if not layers.exists("bronze_lines"):
         layers.append("ingest_log", run_row(spark, lo, hi, None, "bronze table is missing", mode, "missing_target"))
@@ -182,13 +183,13 @@ def ingest_incremental(layers: Layers, source: DataFrame, settings: IngestSettin
     """Extract lines loaded in [mark, run_ts) and merge them into bronze."""
     lo = mark_of(layers.read("ingest_log"), INCREMENTAL) or utc(settings.initial_date)
     hi = utc(settings.run_ts)
-    return _run(layers, INCREMENTAL, lo, hi, lambda: merge_batch(layers, extract_incremental(source, lo, hi)))
+    return logged_run(layers, INCREMENTAL, lo, hi, lambda: merge_batch(layers, extract_incremental(source, lo, hi)))
 
 
 def ingest_keys(layers: Layers, source: DataFrame, keys: DataFrame) -> RunReport:
     """Extract every line of the listed member cards and merge them into bronze; the
     windowed marks are untouched."""
-    return _run(layers, KEYS, None, None, lambda: merge_batch(layers, extract_by_keys(source, keys)))
+    return logged_run(layers, KEYS, None, None, lambda: merge_batch(layers, extract_by_keys(source, keys)))
 
 
 def ingest_by_mode(
@@ -218,7 +219,7 @@ def ingest_by_mode(
             merge_landed(layers, landed)
         return count
 
-    report = _run(layers, mode, lo, hi, work)
+    report = logged_run(layers, mode, lo, hi, work)
     report.inserted, report.replaced = changed
     return report
 

@@ -33,6 +33,19 @@ def conform_lines(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
+def key_ranges(keys: DataFrame, column: str, count: int) -> list[str]:
+    """SQL conditions that cut a whole-number column into up to count ranges of about as many rows each.
+
+    The cuts are approximate quantiles of the given keys, so gaps and dense stretches don't matter.
+    Together the ranges hold every value; NULLs are in the first."""
+    steps = [i / count for i in range(1, count)]
+    cuts = sorted({int(cut) for cut in keys.approxQuantile(column, steps, 1 / (20 * count))}) if steps else []
+    if not cuts:
+        return ["1 = 1"]
+    between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
+
+
 def source_scan(
     spark: SparkSession,
     url: str,
@@ -43,17 +56,21 @@ def source_scan(
     num_partitions: int,
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Read the claim-line source over JDBC in num_partitions parallel range queries on a
-    numeric column, typed as bronze. Later filters are pushed into the source's SQL."""
-    df = spark.read.jdbc(
+    """Read the claim-line source over JDBC in up to num_partitions parallel range queries on a
+    whole-number column, typed as bronze. Later filters are pushed into the source's SQL.
+
+    The column alone is read first, in equal widths between the bounds, to balance the ranges."""
+    properties = properties or {}
+    keys = spark.read.jdbc(
         url,
-        table,
+        f"(SELECT {partition_column} FROM {table}) source_keys",
         column=partition_column,
         lowerBound=lower_bound,
         upperBound=upper_bound,
         numPartitions=num_partitions,
-        properties=properties or {},
+        properties=properties,
     )
+    df = spark.read.jdbc(url, table, predicates=key_ranges(keys, partition_column, num_partitions), properties=properties)
     names = {c.upper(): c for c in df.columns}
     return conform_lines(df.select(*[F.col(f"`{names[n.upper()]}`") for n in S.LINE_NAMES]))
 

@@ -52,3 +52,12 @@ def test_window_filter_reaches_the_source_sql(spark):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "*GreaterThanOrEqual(DT_ALTERACAO," in plan and "*LessThan(DT_ALTERACAO," in plan
     assert spark_rows(window)[1] == spark_rows(X.extract_changed(lines, lo_ts, hi_ts))[1]
+
+
+def test_ranges_of_a_skewed_key_hold_equal_shares(spark):
+    keys = spark.range(10_000).select(F.when(F.col("id") < 9_000, F.col("id")).otherwise(F.col("id") * 1_000_000).alias("k"))
+    keys = keys.unionByName(spark.sql("SELECT CAST(NULL AS bigint) AS k"))
+    sizes = sorted(keys.where(r).count() for r in X.key_ranges(keys, "k", 8))
+    assert len(sizes) == 8 and sum(sizes) == 10_001
+    assert sizes[-1] <= 2 * sizes[4]
+    assert X.key_ranges(keys.where("false"), "k", 8) == X.key_ranges(keys, "k", 1) == ["1 = 1"]
