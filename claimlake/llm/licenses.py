@@ -1,16 +1,16 @@
 """Finding license notices and full license texts.
 
-Winnowed fingerprints pick candidates for short notices, and a banded alignment confirms them.
-Full texts are candidates where enough of their fingerprints occur, and are compared word by word.
+Winnowed fingerprints of every wording stand in an inverted index. Texts that share enough of
+them are candidates, and a banded alignment tells how much of the wording a text holds, and where.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections import Counter
+from bisect import bisect
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +25,6 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 CATALOGUE: dict[str, list[str]] = json.loads(Path(__file__).with_name("licenses.json").read_text("utf-8"))
 TEMPLATES = {name: wordings[0] for name, wordings in CATALOGUE.items()}
 GRAM, WINDOW, BAND = 3, 2, 4
-SHORT = 60  # words of the longest notice that is aligned in a band
 MARKS = ".,;:!?()[]{}<>\"'`*#/|=_-"
 IS_MARK = np.isin(np.arange(256), list(MARKS.encode()))
 
@@ -35,16 +34,17 @@ def _grams(words: np.ndarray) -> np.ndarray:
     return sum((words[k : k + n] * np.uint64(2 * k + 3) for k in range(GRAM)), np.zeros(n, np.uint64))
 
 
-def _aligned(template: list[str], words: list[str], start: int) -> list[int]:
-    """Places of the words that match the template in order, at most BAND from the diagonal at start."""
-    best: dict[int, list[int]] = {-1: []}  # the longest match so far that ends at a place
+def _aligned(template: np.ndarray, words: np.ndarray, start: int, band: int) -> tuple[int, int]:
+    """(matched, last): how many words match the template in order, at most band from the diagonal at
+    start, and the first place by which all of them have."""
+    low, width = start - band, 2 * band + 1
+    lane = np.zeros(len(template) + 2 * band, np.uint64)
+    part = words[max(low, 0) : max(low + len(lane), 0)]
+    lane[max(-low, 0) :][: len(part)] = part
+    best = np.zeros(width + 1, np.int32)
     for i, wanted in enumerate(template):
-        longer = {}
-        for j in range(max(start + i - BAND, 0), min(start + i + BAND + 1, len(words))):
-            if words[j] == wanted:
-                longer[j] = [*max((path for end, path in best.items() if end < j), key=len), j]
-        best |= {j: path for j, path in longer.items() if len(path) >= len(best.get(j, []))}
-    return max(best.values(), key=len)
+        best[:width] = np.maximum.accumulate(np.maximum(best[:-1] + (lane[i : i + width] == wanted), best[1:]))
+    return int(best[width - 1]), low + len(template) - 1 + int(np.argmax(best == best[width - 1]))
 
 
 def _plain(word: str) -> str:
@@ -63,33 +63,74 @@ def _without_marks(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.where(marks & ~inside, np.uint8(32), raw)
 
 
-def _naming(template: list[str]) -> set[str]:
-    """The words that a notice can't do without: versions and abbreviations."""
-    return {_plain(w) for w in template if any(c.isdigit() for c in w) or (len(_plain(w)) > 1 and w.isupper())}
-
-
-def _whole_texts(template: list[str], words: list[str], hits: list[tuple[int, int]], least: float, coverage: float) -> Iterator[tuple[int, int, int]]:
-    """(first word, last word, matched words) of each copy of a long template; hits are places of equal grams in both."""
-    slack = int((1 - coverage) * len(template)) + BAND
-    while len({place for _, place in hits}) >= least:
-        start = Counter(hit - place for hit, place in hits).most_common(1)[0][0]
-        low, high = max(start - slack, 0), start + len(template) + slack
-        blocks = SequenceMatcher(None, template, words[low:high], autojunk=False).get_matching_blocks()[:-1]
-        solid = [k for k, block in enumerate(blocks) if block.size >= GRAM]
-        blocks = blocks[solid[0] : solid[-1] + 1]
-        matched, first, last = sum(b.size for b in blocks), low + blocks[0].b, low + blocks[-1].b + blocks[-1].size - 1
-        if matched >= coverage * len(template):
-            yield first, last, matched
-        hits = [h for h in hits if not first <= h[0] <= last and h[0] - h[1] != start]
+def _hashes(text: str) -> np.ndarray:
+    return next(word_hashes(_without_marks(raw, at), at)[0] for _, raw, at in text_chunks(pa.array([text])))
+
+
+@dataclass(frozen=True)
+class Wording:
+    """One wording of a license: its words' hashes, and those of versions and abbreviations, which name the license."""
+
+    license: str
+    words: np.ndarray
+    names: np.ndarray
+    coverage: float
+
+    @classmethod
+    def of(cls, name: str, text: str, coverage: float) -> Wording:
+        words = [w for w in text.split() if _plain(w)]
+        naming = [any(c.isdigit() for c in w) or (len(_plain(w)) > 1 and w.isupper()) for w in words]
+        hashes = _hashes(text)
+        return cls(name, hashes, np.unique(hashes[np.array(naming, bool)]), coverage)
+
+    def fingerprints(self) -> dict[int, int]:
+        """The places whose gram is the smallest of a window, with that gram."""
+        grams = _grams(self.words).tolist()
+        starts = range(max(len(grams) - WINDOW + 1, min(len(grams), 1)))
+        places = {min(range(k, min(k + WINDOW, len(grams))), key=grams.__getitem__) for k in starts}
+        return {place: grams[place] for place in sorted(places)}
+
+    def copies(self, words: np.ndarray, hits: np.ndarray, places: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
+        """(first word, last word, matched words) of each copy in a text; hits are the places of the
+        text's grams that equal the wording's at places. Diagonals with the most hits come first.
+
+        A copy strays from its main diagonal by no more than the words it may lack. So where an
+        alignment finds none, the diagonals within the rest of its band need none of their own."""
+        size = len(self.words)
+        slack = int((1 - self.coverage) * size)
+        band = max(BAND, 2 * slack)
+        words = words.copy()
+        order = np.argsort(hits - places, kind="stable")
+        ranked, left = (hits - places)[order], np.ones(len(hits), bool)
+        diagonals, begins, counts = np.unique(ranked, return_index=True, return_counts=True)
+        barren = np.zeros(len(diagonals), bool)
+        for k in np.argsort(-counts, kind="stable").tolist():
+            start = int(diagonals[k])
+            low, high = np.searchsorted(ranked, [start - band, start + band + 1])
+            near = order[low:high]
+            if barren[k] or not left[order[begins[k] : begins[k] + counts[k]]].any() or len(np.unique(places[near[left[near]]])) < least:
+                continue
+            matched, last = _aligned(self.words, words, start, band)
+            if matched < self.coverage * size:
+                barren[slice(*np.searchsorted(diagonals, [start - band + slack, start + band - slack + 1]))] = True
+                continue
+            # Read backwards from there, the first place by which all have matched is the latest start.
+            first = last - _aligned(self.words[::-1], words[last::-1], last - size + 1 - start, band)[1]
+            named = np.isin(self.names, words[first : last + 1]).sum() >= self.coverage * len(self.names)
+            left[slice(*np.searchsorted(hits, [first, last + 1]))] = False
+            words[first : last + 1] = 0
+            if named:
+                yield first, last, matched
 
 
 def _apart(notices: set[tuple]) -> list[tuple]:
     """Notices (license, start, end, coverage, matched words) of one text, without those that overlap a longer match."""
     kept: list[tuple] = []
     for notice in sorted(notices, key=lambda n: (-n[4], -n[3], n)):
-        if all(notice[2] <= k[1] or k[2] <= notice[1] for k in kept):
-            kept.append(notice)
-    return sorted(kept, key=lambda n: (n[1], n))
+        place = bisect(kept, notice[1], key=lambda n: n[1])
+        if (not place or kept[place - 1][2] <= notice[1]) and (place == len(kept) or notice[2] <= kept[place][1]):
+            kept.insert(place, notice)
+    return kept
 
 
 def find_licenses(
@@ -101,27 +142,34 @@ def find_licenses(
 ) -> DataFrame:
     """(id, license, start, end, coverage) per notice that holds enough of a template's words in order.
 
-    templates has one wording or several per license. Marks around words play no part, and
-    versions and abbreviations in a short notice must match. Positions count code points. Of
-    overlapping notices, the one that matches the most words counts. Repeated rows and rows with a NULL id give their notices too; NULL and empty
-    texts and an empty table have none. Other columns are dropped.
+    templates has one wording or several per license. Marks around words play no part. Of the
+    versions and abbreviations in a wording, the same share must occur. Positions count code points.
+    Of overlapping notices, the one that matches the most words counts. ids are whole numbers.
+    Repeated rows and rows with a NULL id give their notices too; NULL and empty texts and an empty
+    table have none. Other columns are dropped.
     """
+    wordings = [Wording.of(name, text, coverage) for name, texts in templates.items() for text in ([texts] if isinstance(texts, str) else texts)]
     index: dict[int, list[tuple[int, int]]] = {}
-    wordings = [(name, text) for name, texts in templates.items() for text in ([texts] if isinstance(texts, str) else texts)]
-    split = [[_plain(w) for w in text.split() if _plain(w)] for _, text in wordings]
-    naming = [_naming(text.split()) for _, text in wordings]
-    # A word that is missing breaks up to GRAM grams.
-    least = [max((1 - GRAM * (1 - coverage)) * len(template) - GRAM, GRAM) for template in split]
-    for n, (_, text) in enumerate(wordings):
-        grams = _grams(next(word_hashes(_without_marks(raw, at), at)[0] for _, raw, at in text_chunks(pa.array([text])))).tolist()
-        window = WINDOW if len(split[n]) <= SHORT else 1
-        for k in range(max(len(grams) - window + 1, 1)):
-            place = min(range(k, min(k + window, len(grams))), key=grams.__getitem__)
-            if (n, place) not in index.setdefault(grams[place], []):
-                index[grams[place]].append((n, place))
+    least = []
+    for n, wording in enumerate(wordings):
+        prints = wording.fingerprints()
+        for place, gram in prints.items():
+            index.setdefault(gram, []).append((n, place))
+        # A word that is missing breaks up to GRAM grams, and with them the same share of fingerprints.
+        least.append(max(int((1 - GRAM * (1 - coverage)) * len(prints)) - GRAM, 1))
     known = np.array(list(index), np.uint64)
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
+    def notices(text: str, words: np.ndarray, grams: dict[int, int]) -> list[tuple]:
+        """The notices in one text, given the places and values of its known grams."""
+        shared: dict[int, list[tuple[int, int]]] = {}
+        for hit, gram in grams.items():
+            for n, place in index[gram]:
+                shared.setdefault(n, []).append((hit, place))
+        found = [(wordings[n], copy) for n, pairs in shared.items() for copy in wordings[n].copies(words, *np.array(pairs).T, least[n])]
+        spans = [m.span() for m in WORD.finditer(text) if _plain(m[0])] if found else []
+        return _apart({(w.license, spans[a][0], spans[b][1], size / len(w.words), size) for w, (a, b, size) in found})
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = []
@@ -131,23 +179,11 @@ def find_licenses(
                 hits = np.flatnonzero(np.isin(grams, known))
                 owners = np.searchsorted(at, hits, "right") - 1
                 for row in np.unique(owners).tolist():
-                    text = batch["text"][first + row].as_py()
-                    spans = [m.span() for m in WORD.finditer(text) if _plain(m[0])]
-                    words = [_plain(text[a:b]) for a, b in spans]
-                    starts, long = set(), {}
-                    for hit in hits[owners == row].tolist():
-                        for n, place in index[int(grams[hit])]:
-                            if len(split[n]) > SHORT:
-                                long.setdefault(n, []).append((hit - int(at[row]), place))
-                            else:
-                                starts.add((n, hit - int(at[row]) - place))
-                    matches = [(n, m) for n, pairs in long.items() for m in _whole_texts(split[n], words, pairs, least[n], coverage)]
-                    for n, start in starts:
-                        path = _aligned(split[n], words, start)
-                        if path and len(path) >= coverage * len(split[n]) and naming[n] <= {words[k] for k in path}:
-                            matches.append((n, (path[0], path[-1], len(path))))
-                    notices = {(wordings[n][0], spans[a][0], spans[b][1], size / len(split[n]), size) for n, (a, b, size) in matches}
-                    found += [(batch["id"][first + row].as_py(), *notice[:4]) for notice in _apart(notices)]
+                    own = hits[owners == row]
+                    listed = dict(zip((own - at[row]).tolist(), grams[own].tolist()))
+                    end = at[row + 1] if row + 1 < len(at) else len(hashes)
+                    its = notices(batch["text"][first + row].as_py(), hashes[at[row] : end], listed)
+                    found += [(batch["id"][first + row].as_py(), *notice[:4]) for notice in its]
             columns = list(zip(*found)) or [()] * 5
             kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "license", "start", "end", "coverage"])

@@ -59,6 +59,19 @@ def test_full_texts_with_changes_and_copies(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(0, "BSD-3-Clause")] * 2 + [(1, "MIT"), (2, "reserved")]
 
 
+def test_long_texts_may_lack_words_and_notices_may_repeat(spark):
+    words = CATALOGUE["GPL-3.0"][-1].split()
+    changed = ["other" if k % 8 == 4 else w for k, w in enumerate(words)]
+    half = " ".join(words[: len(words) // 2])
+    texts = ["before " + " ".join(changed) + " after", half, "All rights reserved. " * 20_000]
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    whole = [r for r in found if r.doc_id == 0]
+    assert [(r.license, r.start, r.end) for r in whole] == [("GPL-3.0", 7, len(texts[0]) - 6)]
+    assert 0.87 < whole[0].coverage < 0.89
+    assert not any(r.license == "GPL-3.0" and r.end - r.start > 1000 for r in found if r.doc_id == 1)
+    assert sorted(r.start for r in found if r.doc_id == 2) == list(range(0, 21 * 20_000, 21))
+
+
 def test_an_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
 
