@@ -82,7 +82,9 @@ def add_claim_labels(claims: DataFrame, index: CodeIndex, lookups: Sequence[tupl
     labelled = long.join(known, "entry", "left").groupBy(S.CLAIM_KEY).agg(
         F.first("row", ignorenulls=True).alias("row"), F.map_from_entries(F.collect_list(found)).alias("labels")
     )
-    return labelled.select("row.*", *[F.col("labels")[c].alias(label_col(c)) for c, _, _ in lookups])
+    # The key is the one grouped by, so that later joins on it find the claims dealt already.
+    own = [S.CLAIM_KEY if c == S.CLAIM_KEY else F.col("row")[c].alias(c) for c in claims.columns]
+    return labelled.select(*own, *[F.col("labels")[c].alias(label_col(c)) for c, _, _ in lookups])
 
 
 def lookup_spec(spark: SparkSession, lookups: Sequence[tuple[str, str, str]]) -> DataFrame:

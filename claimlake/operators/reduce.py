@@ -20,13 +20,16 @@ from claimlake.functions.text import parse_clock
 
 def pick_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep, per key, the row with the greatest `order` values (NULL lowest), then the
-    greatest whole row in column order. Column order and types are unchanged."""
+    greatest whole row in column order. Column order and types are unchanged.
+
+    Keys are the columns grouped by, so later steps on them reuse their partitioning."""
     cols = df.columns
     packed = F.struct(
         *[o.alias(f"_o{i}") for i, o in enumerate(order)],
         F.struct(*[F.col(c) for c in cols]).alias("_row"),
     )
-    return df.groupBy(*keys).agg(F.max(packed).alias("_best")).select("_best._row.*")
+    best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
+    return best.select(*[F.col(c) if c in keys else F.col("_best._row")[c].alias(c) for c in cols])
 
 
 def smallest_first(c: str | Column) -> Column:

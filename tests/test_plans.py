@@ -55,13 +55,15 @@ def test_projection_reads_only_its_columns(spark):
     assert schema.count(":") == 7, schema
 
 
-def test_code_lookups_are_broadcast(spark):
+def test_all_codes_are_decoded_by_one_broadcast_join_per_table(spark):
     text = plan(K.claim_document(spark, data("sf0.001")))
-    assert text.count("BroadcastHashJoin") >= 18
+    assert text.count("BroadcastHashJoin") == 2
+    assert text.count("SortMergeJoin") <= 1  # headers with their items
 
 
 def _shuffles(df) -> int:
-    text = plan(df)
+    """Shuffles of claim tables; the code tables, made unique by (domain, code), don't count."""
+    text = plan(df).replace("Exchange hashpartitioning(domain", "")
     return sum(text.count(f"Exchange {kind}") for kind in ("hashpartitioning", "rangepartitioning", "SinglePartition"))
 
 
