@@ -17,17 +17,22 @@ def _at(value: Column | str, path: str, kind: str = "string") -> Column:
     return F.try_variant_get(value, path, kind)
 
 
-def sent_documents(outbox: DataFrame) -> DataFrame:
-    """(CHAVE_NOTA, dateCreated, jsonObject, parsed, deliveries) of readable records.
-
-    Equal records count as one row with several deliveries. A record is unreadable, and left
-    out, if its text is not one complete JSON value or names no claim."""
+def readable_records(outbox: DataFrame) -> DataFrame:
+    """Outbox records whose text is one complete JSON value that names a claim, with CHAVE_NOTA and the parsed document."""
     # As the only element of a list, a value with more text behind it does not parse or has company.
     parsed = F.try_parse_json(F.concat(F.lit("["), F.col("jsonObject"), F.lit("]")))
-    records = outbox.groupBy("dateCreated", "jsonObject").agg(F.count(F.lit(1)).alias("deliveries")).withColumn("list", parsed)
+    records = outbox.withColumn("list", parsed)
     alone = records.where(_at("list", "$[1]", "variant").isNull()).withColumn("parsed", _at("list", "$[0]", "variant"))
     key = _at("parsed", f"{CLAIM}.identifier[0].value.value")
-    return alone.select(key.alias(S.CLAIM_KEY), "dateCreated", "jsonObject", "parsed", "deliveries").where(F.col(S.CLAIM_KEY).isNotNull())
+    return alone.drop("list").withColumn(S.CLAIM_KEY, key).where(F.col(S.CLAIM_KEY).isNotNull())
+
+
+def sent_documents(outbox: DataFrame) -> DataFrame:
+    """(CHAVE_NOTA, dateCreated, jsonObject, parsed, deliveries) of readable records.
+
+    Equal records count as one row with several deliveries."""
+    records = outbox.groupBy("dateCreated", "jsonObject").agg(F.count(F.lit(1)).alias("deliveries"))
+    return readable_records(records).select(S.CLAIM_KEY, "dateCreated", "jsonObject", "parsed", "deliveries")
 
 
 def latest_documents(outbox: DataFrame) -> DataFrame:

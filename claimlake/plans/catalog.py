@@ -51,6 +51,7 @@ from claimlake.plans.ingest import (
     repair_bronze,
     reprocess_quarantine,
 )
+from claimlake.plans.masked_copy import copy_masked
 from claimlake.plans.promote import promote_to_silver, promoted
 from claimlake.plans.rebuild import rebuild_layers
 from claimlake.plans.relabel import resend_relabelled_claims, without_stray_spaces
@@ -655,6 +656,15 @@ def erase_members_q(spark: SparkSession, folder: str) -> DataFrame:
     return erase_members(layers, inp.member_keys)
 
 
+def masked_test_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """The bronze lines of a copy of the lake that has stand-ins for members and practitioners."""
+    inp = Inputs(spark, folder)
+    copy = new_workspace(spark, "masked")
+    own = {t: getattr(inp, t) for t in ("bronze_lines", "silver_header", "silver_item", "member_keys")}
+    copy_masked({**own, "outbox": inp.table("outbox")}, copy)
+    return Inputs(spark, copy).bronze_lines
+
+
 def resend_relabelled_claims_q(spark: SparkSession, folder: str) -> DataFrame:
     """The new documents of delivered claims that show a label with stray spaces; they are reopened."""
     inp = Inputs(spark, folder)
