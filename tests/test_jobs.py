@@ -180,7 +180,7 @@ def test_stream_ingest_equals_batch_upsert(spark, tmp_path):
     assert quarantined == inp.claim_lines.where("CHAVE_NOTA IS NULL OR NR_SEQ_ITEM IS NULL").count()
 
 
-def test_stream_stopped_before_compaction_loses_nothing(spark, tmp_path, monkeypatch):
+def test_stream_stopped_before_merging_loses_nothing(spark, tmp_path, monkeypatch):
     inp = K.Inputs(spark, data(ODD))
     src = str(tmp_path / "lines")
     inp.claim_lines.repartition(4).write.parquet(src)
@@ -190,12 +190,31 @@ def test_stream_stopped_before_compaction_loses_nothing(spark, tmp_path, monkeyp
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(streams, "compact_changes", stop)
+        patch.setattr(streams, "merge_changes", stop)
         streams.ingest_stream(layers, streams.line_stream(spark, src), str(tmp_path / "ck"))
     streams.ingest_stream(layers, streams.line_stream(spark, src), str(tmp_path / "ck"))
     assert rows(layers.read("bronze_lines")) == rows(upsert_landing(inp.bronze_lines, inp.claim_lines))
 
 
+def test_late_versions_never_replace_newer_ones(spark, tmp_path):
+    """Newer versions come first, then older ones in a later run; each run ends with current tables."""
+    inp = K.Inputs(spark, data(ODD))
+    src = str(tmp_path / "lines")
+    layers = inp.layers("late_stream")
+    middle = inp.claim_lines.agg(F.expr("percentile_approx(DT_ALTERACAO, 0.5)")).first()[0]
+    newer = F.coalesce(F.col(S.CHANGE_TIME) > F.lit(middle), F.lit(False))
+    empty = spark.createDataFrame([], S.line_schema())
+    for part, seen in ((newer, inp.claim_lines.where(newer)), (~newer, inp.claim_lines)):
+        inp.claim_lines.where(part).repartition(3).write.mode("append").parquet(src)
+        lines = streams.line_stream(spark, src, files_per_batch=2)
+        streams.documents_stream(layers, lines, inp.code_tables, K.DOCS, str(tmp_path / "ck"))
+        current = upsert_landing(empty, seen)
+        assert rows(layers.read("bronze_lines")) == rows(current)
+        assert layers.read("claim_documents").count() == current.select(S.CLAIM_KEY).distinct().count()
+    expected = streams.claim_documents_from_lines(current, K.C.CodeIndex(inp.code_tables), K.DOCS)
+    assert rows(layers.read("claim_documents")) == rows(expected)
+
+
 def test_stream_documents_are_current(spark, tmp_path):
     inp = K.Inputs(spark, data(ODD))
     src = str(tmp_path / "lines")
