@@ -140,11 +140,13 @@ def header_conflicts(lines: DataFrame) -> DataFrame:
 
 def late_line_sweep(lines: DataFrame, bronze: DataFrame, mark: datetime) -> DataFrame:
     """Source lines loaded before the mark for which bronze holds no version of the same
-    line changed at the same time or later."""
+    line changed at the same time or later.
+
+    The join hashes bronze's short rows, so the source's long ones are never sorted or spilled."""
     loaded = parse_whole_clock(S.LOAD_TIME)
     candidates = without_null_keys(lines, S.LINE_KEY).where(loaded < instant(mark))
     newest = without_null_keys(bronze, S.LINE_KEY).groupBy(*S.LINE_KEY).agg(F.max(S.CHANGE_TIME).alias("_newest"))
-    joined = candidates.join(newest, S.LINE_KEY, "left")
+    joined = candidates.join(newest.hint("shuffle_hash"), S.LINE_KEY, "left")
     covered = F.coalesce(F.col("_newest") >= F.col(S.CHANGE_TIME), F.lit(False))
     return joined.where(~covered).select(*lines.columns)
 

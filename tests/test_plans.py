@@ -79,3 +79,14 @@ def test_bucketed_layers_avoid_shuffles(spark):
     assert _shuffles(reopen_changed_claims(header_view(bronze), item_view(bronze), headers, items)) <= 2
     plain = claim_outcomes(inp.silver_header, inp.silver_item, inp.codes(), K.EXPORT)
     assert _shuffles(plain) > 1
+
+
+def test_late_lines_are_joined_without_sorting_them(spark):
+    """Long source lines would spill when sorted; bronze's keys are hashed instead."""
+    key, limit = "spark.sql.autoBroadcastJoinThreshold", spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set(key, "-1")
+    try:
+        text = plan(K.late_line_sweep(spark, data("sf0.001")))
+    finally:
+        spark.conf.set(key, limit)
+    assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
