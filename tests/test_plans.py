@@ -90,3 +90,9 @@ def test_late_lines_are_joined_without_sorting_them(spark):
     finally:
         spark.conf.set(key, limit)
     assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_newest_rows_are_picked_before_the_shuffle(spark):
+    """One row per key and task crosses the network, and no row is copied into a struct to compare it."""
+    text = plan(K.latest_per_key(spark, data("sf0.001")))
+    assert text.count("WindowGroupLimit") == 2 and "SortAggregate" not in text, text
