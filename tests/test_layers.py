@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlake import schema as S
 from claimlake.plans import catalog as K
-from claimlake.sources.layers import Layers
+from claimlake.sources.layers import Layers, bucket_count
 
 
 def test_empty_bucketed_tables_group_by_claim(spark):
@@ -38,3 +38,10 @@ def test_full_write_gives_one_file_per_bucket(spark, tmp_path):
     files = layers.read("bronze_lines").inputFiles()
     assert 0 < len(files) <= 4
     layers.drop()
+
+
+def test_buckets_grow_with_the_tables(spark):
+    """A task handles one bucket, so a bucket's rows must not grow with the table."""
+    small, large = spark.range(1000), spark.range(60_000 * 40 + 1)
+    assert bucket_count() == bucket_count(small) == 16
+    assert bucket_count(small, large) == 41
