@@ -70,3 +70,12 @@ def test_corrected_labels_reopen_the_claims_that_show_them(spark):
     written = spark.read.parquet(f"{layers.root}/codes-1")
     again = resend_relabelled_claims(layers, written, without_stray_spaces(written), f"{layers.root}/codes-2", K.EXPORT)
     assert again.isEmpty()
+
+
+def test_rebuilt_tables_get_buckets_for_the_source(spark, monkeypatch):
+    """Tables that start empty are as large as the source after a rebuild."""
+    made = []
+    monkeypatch.setattr(K, "rebuild_layers", lambda layers, source, settings: made.append(layers.buckets))
+    monkeypatch.setattr(K, "bucket_count", lambda *tables: sum(table.count() for table in tables[:1]) and 17)
+    K.rebuild_after_reset(spark, data("sf0.001"))
+    assert made == [17]
