@@ -41,31 +41,21 @@ def same_facts(left: DataFrame, right: DataFrame, keys: Sequence[str], facts: Se
     return fold(lambda a, b: a & b, conds)
 
 
-def _unchanged_keys(view: DataFrame, current: DataFrame, keys: Sequence[str], facts: Sequence[str]) -> DataFrame:
-    """Keys of the view that have a current row with equal facts."""
+def _changed_keys(view: DataFrame, current: DataFrame, keys: Sequence[str], facts: Sequence[str]) -> DataFrame:
+    """Keys of the view, which is unique on them, that have no current row with equal facts."""
     v = view.select(*keys, *facts).alias("v")
     c = current.select(*keys, *facts).alias("c")
-    return v.join(c, same_facts(v, c, keys, facts), "left_semi").select(*[F.col(f"v.{k}") for k in keys])
+    return v.join(c, same_facts(v, c, keys, facts), "left_anti").select(*[F.col(f"v.{k}") for k in keys])
 
 
 def changed_headers(view: DataFrame, headers: DataFrame) -> DataFrame:
-    """Claim keys of the header view with no silver header row of equal facts, and whether
-    the key has any header row at all (is_new)."""
-    unchanged = _unchanged_keys(view, headers.where(F.col(S.CLAIM_KEY).isNotNull()), [S.CLAIM_KEY], S.HEADER_FACTS)
-    known = headers.where(F.col(S.CLAIM_KEY).isNotNull()).select(S.CLAIM_KEY).distinct().withColumn("_known", F.lit(True))
-    return (
-        view.select(S.CLAIM_KEY)
-        .join(unchanged, S.CLAIM_KEY, "left_anti")
-        .join(known, S.CLAIM_KEY, "left")
-        .select(S.CLAIM_KEY, F.col("_known").isNull().alias("is_new"))
-    )
+    """Claim keys of the header view with no silver header row of equal facts."""
+    return _changed_keys(view, headers.where(F.col(S.CLAIM_KEY).isNotNull()), [S.CLAIM_KEY], S.HEADER_FACTS)
 
 
 def changed_item_claims(view: DataFrame, items: DataFrame) -> DataFrame:
     """Claim keys with a view item that has no silver item of the same line key and facts."""
-    current = without_null_keys(items, S.LINE_KEY)
-    unchanged = _unchanged_keys(view, current, S.LINE_KEY, S.ITEM_FACTS)
-    return view.select(*S.LINE_KEY).join(unchanged, S.LINE_KEY, "left_anti").select(S.CLAIM_KEY).distinct()
+    return _changed_keys(view, without_null_keys(items, S.LINE_KEY), S.LINE_KEY, S.ITEM_FACTS).select(S.CLAIM_KEY).distinct()
 
 
 def reopen_changed_claims(header_v: DataFrame, item_v: DataFrame, headers: DataFrame, items: DataFrame) -> DataFrame:
@@ -127,7 +117,7 @@ def repeated_items(items: DataFrame, view: DataFrame) -> DataFrame:
 
 def upsert_headers(headers: DataFrame, view: DataFrame, run_ts: datetime) -> DataFrame:
     """Merge the header view into silver headers, reopening only claims whose facts changed."""
-    return reopen_headers(headers, view, changed_headers(view, headers).select(S.CLAIM_KEY), run_ts)
+    return reopen_headers(headers, view, changed_headers(view, headers), run_ts)
 
 
 def upsert_items(items: DataFrame, view: DataFrame, run_ts: datetime) -> DataFrame:
@@ -144,7 +134,7 @@ def upsert_items(items: DataFrame, view: DataFrame, run_ts: datetime) -> DataFra
     kept = pick_greatest(matching, S.LINE_KEY, [parse_clock(S.UPDATED)])
     created = _earliest_created(keyed.join(view.select(*S.LINE_KEY), S.LINE_KEY, "left_semi"), S.LINE_KEY)
     fresh = (
-        view.join(kept.select(*S.LINE_KEY), S.LINE_KEY, "left_anti")
+        v.join(c, same_facts(v, c, S.LINE_KEY, S.ITEM_FACTS), "left_anti")
         .join(created, S.LINE_KEY, "left")
         .select(
             S.CLAIM_KEY,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimlake import schema as S
 from claimlake.functions.text import instant, silver_text, utc
-from claimlake.operators.reduce import claim_representative, latest_line_versions
+from claimlake.operators.reduce import claim_representative, latest_line_versions, place_in_key, representative_order, version_order
 
 
 def clock_text(run_ts: datetime) -> str:
@@ -67,3 +67,31 @@ def item_view(bronze: DataFrame) -> DataFrame:
         *[silver_text(c).alias(c) for c in S.ITEM_FACTS],
         S.LINE_NUMBER,
     )
+
+
+def view_lines(bronze: DataFrame) -> DataFrame:
+    """The lines of header_view and item_view together, reading bronze once; split_views takes them apart.
+
+    Lines that stand for their claim carry its facts, the others NULL."""
+    lines = bronze.where(F.col(S.CLAIM_KEY).isNotNull())
+    for_claim = place_in_key(lines, [S.CLAIM_KEY], representative_order()) == 1
+    newest = F.col(S.LINE_NUMBER).isNotNull() & (place_in_key(lines, S.LINE_KEY, version_order()) == 1)
+    return (
+        lines.select("*", for_claim.alias("_header"), newest.alias("_item"))
+        .where("_header OR _item")
+        .select(
+            *S.LINE_KEY,
+            "_header",
+            "_item",
+            *[F.when(F.col("_header"), silver_text(c)).alias(c) for c in S.HEADER_FACTS],
+            *[silver_text(c).alias(c) for c in S.ITEM_FACTS],
+        )
+    )
+
+
+def split_views(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The header view and the item view of view_lines."""
+    return (
+        lines.where("_header").select(S.CLAIM_KEY, *S.HEADER_FACTS),
+        lines.where("_item").select(S.CLAIM_KEY, *S.ITEM_FACTS, S.LINE_NUMBER),
+    )

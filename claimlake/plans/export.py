@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from claimlake import schema as S
 from claimlake.operators.codes import CodeIndex
-from claimlake.operators.documents import DocumentSettings, claim_documents
+from claimlake.operators.documents import DocumentSettings, assemble, header_sections, nested_items
 from claimlake.operators.outbox import deliver_to_outbox, new_batch_id, queue_envelope
 from claimlake.operators.reduce import current_headers
-from claimlake.operators.status import claim_entries, is_status, item_errors, requeue_entries, settle_entries
+from claimlake.operators.status import claim_entries, error_severity, error_text, is_status, requeue_entries, settle_entries
 from claimlake.sources.layers import Layers
 
 
@@ -45,30 +45,23 @@ def claimable(headers: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFram
     """The claims an export takes, after leftovers count as Pending again.
 
     A claim is taken when any of its headers is Pending, with the current one of these
-    (greatest lastUpdated, then greatest row). Its items are its Pending rows."""
+    (greatest lastUpdated, then greatest row). Its items are its Pending rows, repeats included."""
     as_pending = F.when(is_status(S.PROCESSING), F.lit(S.PENDING)).otherwise(F.col(S.STATUS))
-    taken = current_headers(headers.withColumn(S.STATUS, as_pending).where(is_status(S.PENDING)))
-    its_items = (
-        items.withColumn(S.STATUS, as_pending)
-        .where(is_status(S.PENDING))
-        .join(taken.select(S.CLAIM_KEY), S.CLAIM_KEY, "left_semi")
-        .dropDuplicates()
-    )
-    return taken, its_items
+    pending, its_items = (rows.withColumn(S.STATUS, as_pending).where(is_status(S.PENDING)) for rows in (headers, items))
+    return current_headers(pending), its_items.join(pending.select(S.CLAIM_KEY), S.CLAIM_KEY, "left_semi")
 
 
 def claim_outcomes(headers: DataFrame, items: DataFrame, index: CodeIndex, settings: ExportSettings) -> DataFrame:
-    """Per claimed claim: CHAVE_NOTA, reopenedAt, failed, error and document (NULL when failed)."""
+    """Per claimed claim: CHAVE_NOTA, reopenedAt, failed, error and document (NULL when failed).
+
+    Items are gathered once, for the document and for their errors."""
     taken, its_items = claimable(headers, items)
-    docs = claim_documents(taken, its_items, index, settings.documents)
-    errors = item_errors(its_items).select(
-        S.CLAIM_KEY, F.col("failed").alias("items_failed"), F.col("error").alias("items_error")
-    )
-    joined = docs.join(errors, S.CLAIM_KEY, "left")
-    items_failed = F.coalesce(F.col("items_failed"), F.lit(False))
+    nested = nested_items(its_items, index, F.max(error_severity()).alias("_severity"))
+    docs = assemble(header_sections(taken, index, settings.documents), nested, settings.documents)
+    items_failed = F.coalesce(F.col("_severity") > 0, F.lit(False))
     failed = F.col("failed") | items_failed
-    error = F.when(items_failed, F.col("items_error")).when(F.col("failed"), F.lit("requester council"))
-    return joined.select(
+    error = F.when(items_failed, error_text("_severity")).when(F.col("failed"), F.lit("requester council"))
+    return docs.select(
         S.CLAIM_KEY,
         S.REOPENED,
         failed.alias("failed"),

@@ -22,7 +22,7 @@ from claimlake.operators.merge import (
     repeated_items,
     upsert_items,
 )
-from claimlake.operators.projections import header_view, item_view
+from claimlake.operators.projections import header_view, item_view, split_views, view_lines
 from claimlake.operators.status import promotion_entries
 from claimlake.sources.layers import Layers
 
@@ -48,11 +48,8 @@ def promote_to_silver(layers: Layers, run_ts: datetime) -> int:
     layers.finish_switch()
     spark = layers.spark
     work = layers.new_folder(f"{layers.root}/promotions")
-    bronze = layers.read("bronze_lines")
-    header_view(bronze).write.parquet(f"{work}/header_view")
-    item_view(bronze).write.parquet(f"{work}/item_view")
-    hv = spark.read.parquet(f"{work}/header_view")
-    iv = spark.read.parquet(f"{work}/item_view")
+    view_lines(layers.read("bronze_lines")).write.parquet(f"{work}/views")
+    hv, iv = split_views(spark.read.parquet(f"{work}/views"))
     headers = layers.read("silver_header")
     items = layers.read("silver_item")
     reopened = reopen_changed_claims(hv, iv, headers, items)

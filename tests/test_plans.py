@@ -3,9 +3,13 @@ pruning pushed into the scans."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from conftest import data
 
+from claimlake import schema as S
+from claimlake.operators.projections import header_view, item_view, split_views, view_lines
 from claimlake.plans import catalog as K
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -69,7 +73,6 @@ def _shuffles(df) -> int:
 
 def test_bucketed_layers_avoid_shuffles(spark):
     from claimlake.operators.merge import reopen_changed_claims
-    from claimlake.operators.projections import header_view, item_view
     from claimlake.plans.export import claim_outcomes
 
     inp = K.Inputs(spark, data("sf0.001"))
@@ -96,3 +99,28 @@ def test_newest_rows_are_picked_before_the_shuffle(spark):
     """One row per key and task crosses the network, and no row is copied into a struct to compare it."""
     text = plan(K.latest_per_key(spark, data("sf0.001")))
     assert text.count("WindowGroupLimit") == 2 and "SortAggregate" not in text, text
+
+
+def test_export_reads_items_once(spark):
+    text = plan(K.export_preview(spark, data("sf0.001")))
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line]
+    assert sum("silver_item.parquet" in line for line in scans) == 1, text
+    assert sum("silver_header.parquet" in line for line in scans) == 2, text
+
+
+def test_both_views_come_from_one_scan_of_bronze(spark, tmp_path):
+    """Made-up lines: several versions, equal times, repeats and NULL keys."""
+    day = lambda n: n and datetime(2024, 1, n)
+    rows = [
+        ("a", 1, 2, 3, "x"), ("a", 1, 2, 3, "y"), ("a", 1, 3, None, "z"), ("a", 2, 3, 1, "w"), ("a", 2, 3, 1, "w"),
+        ("a", None, 9, 9, "n"), ("b", 7, None, 4, "p"), ("b", 7, None, None, "q"), ("c", None, 1, 1, "r"), (None, 1, 5, 5, "s"),
+    ]
+    names = [*S.LINE_KEY, S.CHANGE_TIME, S.LOAD_TIME, "CD_CID"]
+    lines = [dict.fromkeys(S.LINE_NAMES) | dict(zip(names, (k, n, day(c), day(l), t))) | {"CD_SERVICO": t} for k, n, c, l, t in rows]
+    spark.createDataFrame([tuple(line[c] for c in S.LINE_NAMES) for line in lines], S.line_schema()).write.parquet(f"{tmp_path}/bronze")
+    bronze = spark.read.parquet(f"{tmp_path}/bronze")
+    both = view_lines(bronze)
+    assert plan(both).count("FileScan parquet") == 1
+    for found, wanted in zip(split_views(both), (header_view(bronze), item_view(bronze))):
+        assert found.columns == wanted.columns
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, wanted.collect()))
